@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import duck, pandas_rows, rows, same_rows
 from tidemark.plans import oracles
+from tidemark.plans import dimension as D
 from tidemark.plans import sessions as S
 
 JOBS = {
@@ -29,6 +30,16 @@ JOBS = {
     "events_deduplicate": S.events_deduplicate,
     "events_validate_quarantine": S.events_validate_quarantine,
     "events_ingest": S.events_ingest,
+    "scd_merge": D.scd_merge,
+    "scd_merge_null_safe": D.scd_merge_null_safe,
+    "scd_change_report": D.scd_change_report,
+    "staging_check_keys": D.staging_check_keys,
+    "dim_current_rows": D.dim_current_rows,
+    "dim_as_of": D.dim_as_of,
+    "dim_check_surrogate_keys": D.dim_check_surrogate_keys,
+    "dim_check_current_unique": D.dim_check_current_unique,
+    "dim_check_intervals": D.dim_check_intervals,
+    "dim_changes_by_month": D.dim_changes_by_month,
 }
 
 ORDERED = {"daily_session_hours", "daily_session_hours_whole_seconds", "top_users_by_hours"}

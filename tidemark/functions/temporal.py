@@ -40,8 +40,12 @@ def as_date(value: str | dt.date) -> dt.date:
 
 
 def ntz(value: str | dt.datetime | dt.date) -> Column:
-    """A ``timestamp_ntz`` literal."""
-    return F.lit(as_datetime(value)).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal.
+
+    Built from text, which Spark reads in the proleptic Gregorian calendar, so
+    sentinels such as year 1000 keep their exact value.
+    """
+    return F.lit(as_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def trailing_days(as_of: str | dt.datetime, days: int = 10) -> tuple[dt.datetime, dt.datetime]:
