@@ -10,6 +10,7 @@ import pytest
 from tests.support import duck, pandas_rows, rows, same_rows
 from tidemark.plans import oracles
 from tidemark.plans import dimension as D
+from tidemark.plans import rates as RT
 from tidemark.plans import sessions as S
 
 JOBS = {
@@ -40,6 +41,23 @@ JOBS = {
     "dim_check_current_unique": D.dim_check_current_unique,
     "dim_check_intervals": D.dim_check_intervals,
     "dim_changes_by_month": D.dim_changes_by_month,
+    "rates_etl": RT.rates_etl,
+    "rates_backfill": RT.rates_backfill,
+    "rates_rerun_day": RT.rates_rerun_day,
+    "rates_plan": RT.rates_plan,
+    "rates_fetch_outcomes": RT.rates_fetch_outcomes,
+    "rates_latest_response": RT.rates_latest_response,
+    "rates_normalize": RT.rates_normalize,
+    "rates_rejected_days": RT.rates_rejected_days,
+    "rates_row_counts": RT.rates_row_counts,
+    "rates_stale_days": RT.rates_stale_days,
+    "rates_lake_read": RT.rates_lake_read,
+    "cross_rates": RT.cross_rates,
+    "rates_calendar_fill": RT.rates_calendar_fill,
+    "rates_day_over_day": RT.rates_day_over_day,
+    "rates_monthly_average": RT.rates_monthly_average,
+    "rate_trend_regression": RT.rate_trend_regression,
+    "rates_reconcile_lake": RT.rates_reconcile_lake,
 }
 
 ORDERED = {"daily_session_hours", "daily_session_hours_whole_seconds", "top_users_by_hours"}
