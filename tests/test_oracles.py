@@ -31,6 +31,8 @@ JOBS = {
     "events_deduplicate": S.events_deduplicate,
     "events_validate_quarantine": S.events_validate_quarantine,
     "events_ingest": S.events_ingest,
+    "user_hours_with_profile": S.user_hours_with_profile,
+    "session_hours_by_location": S.session_hours_by_location,
     "scd_merge": D.scd_merge,
     "scd_merge_null_safe": D.scd_merge_null_safe,
     "scd_change_report": D.scd_change_report,

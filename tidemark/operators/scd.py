@@ -244,7 +244,6 @@ def point_in_time(
     facts: DataFrame,
     fact_key: Column,
     fact_ts: str,
-    fact_id: str,
     dim: DataFrame,
     attrs: Sequence[str],
     spec: DimensionSpec = USER_DIM,
@@ -253,28 +252,25 @@ def point_in_time(
     ``fact_ts`` (``_valid_from <= ts < _valid_to``); NULL attributes when no
     version or more than one version matches.
 
-    An equi-join on the business key with the interval as a join condition,
-    then one partial aggregation per fact id.  Adaptive execution splits a key
-    with very many facts across tasks (skew join).
+    ``facts`` must have a unique key among its columns (one row per fact).  An
+    equi-join on the business key with the interval as a join condition, then
+    one partial aggregation per fact.  Adaptive execution splits a key with
+    very many facts across tasks (skew join) and broadcasts the versions when
+    they are measured small.
     """
     versions = dim.where(
         F.col(spec.key).isNotNull() & F.col(spec.valid_from).isNotNull() & F.col(spec.valid_to).isNotNull()
-    ).select(F.col(spec.key).alias("_dk"), spec.valid_from, spec.valid_to, *attrs)
+    ).select(F.col(spec.key).alias("_dk"), F.col(spec.valid_from).alias("_vf"), F.col(spec.valid_to).alias("_vt"),
+             *[F.col(a).alias("_a_" + a) for a in attrs])
+    fact_cols = facts.columns
     f = facts.withColumn("_fk", fact_key)
-    cond = (
-        (F.col("_fk") == F.col("_dk"))
-        & (F.col(spec.valid_from) <= F.col(fact_ts))
-        & (F.col(fact_ts) < F.col(spec.valid_to))
-    )
+    cond = (F.col("_fk") == F.col("_dk")) & (F.col("_vf") <= F.col(fact_ts)) & (F.col(fact_ts) < F.col("_vt"))
     j = f.join(versions, cond, "left")
-    m = F.col("_dk").isNotNull().cast("int")
-    agg = j.groupBy(fact_id).agg(F.sum(m).alias("_m"), F.min(F.struct(*attrs)).alias("_row"))
-    base = f.drop("_fk")
-    return base.join(
-        agg.select(fact_id, *[F.when(F.col("_m") == 1, F.col("_row." + a)).alias(a) for a in attrs]),
-        fact_id,
-        "left",
+    agg = j.groupBy(*fact_cols).agg(
+        F.sum(F.col("_dk").isNotNull().cast("int")).alias("_m"),
+        F.min(F.struct(*[F.col("_a_" + a).alias(a) for a in attrs])).alias("_row"),
     )
+    return agg.select(*fact_cols, *[F.when(F.col("_m") == 1, F.col("_row." + a)).alias(a) for a in attrs])
 
 
 # -------------------------------------------------------------------- checks

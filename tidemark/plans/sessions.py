@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import activity, quality
+from tidemark.functions import temporal as tm
+from tidemark.operators import activity, quality, scd
 from tidemark.operators import sessions as ss
 from tidemark.sources import sinks, storage
-from tidemark.sources.tables import SESSION_EVENTS, read_session_events
+from tidemark.sources.tables import SESSION_EVENTS, read_dim_user, read_session_events
 
 AS_OF = "2026-10-24 12:00:00"
 HISTORY_AS_OF = "2026-11-02 00:00:00"
@@ -191,3 +192,31 @@ def events_ingest(spark: SparkSession, root: str, out: str | None = None) -> Dat
     out = out or storage.fresh_dir(spark, "events_ingest")
     clean, _ = ingest_events(read_session_events(spark, root), out, sinks.default_buckets(spark))
     return spark.read.parquet(clean).select(*CLEAN_COLUMNS)
+
+
+# ------------------------------------------------------------- with the dimension
+
+PROFILE = ["name", "country", "city"]
+
+
+def user_hours_with_profile(spark: SparkSession, root: str, as_of=AS_OF, days: int = DAYS, **split) -> DataFrame:
+    """Per user: hours and sessions of the last ``days`` days with the user's
+    current name, country and city (NULL unless exactly one current row)."""
+    totals = ss.user_totals(_window_pairs(spark, root, as_of, days, **split))
+    profile = scd.single_current_profile(read_dim_user(spark, root), PROFILE)
+    keyed = totals.withColumn("user_bk", F.col("id_user").cast("string"))
+    return keyed.join(profile, "user_bk", "left").select("id_user", "total_hours", "n_sessions", *PROFILE)
+
+
+def session_hours_by_location(spark: SparkSession, root: str, as_of=AS_OF, days: int = DAYS, **split) -> DataFrame:
+    """Hours per day by the country and city each user had when the session opened."""
+    pairs = _window_pairs(spark, root, as_of, days, **split).select(
+        "id", "id_user", "open_time", "session_date", "duration_micros"
+    )
+    located = scd.point_in_time(
+        pairs, F.col("id_user").cast("string"), "open_time", read_dim_user(spark, root), ["country", "city"]
+    )
+    return located.groupBy("session_date", "country", "city").agg(
+        tm.micros_to_hours(F.sum("duration_micros")).alias("total_hours"),
+        F.countDistinct("id_user").alias("n_users"),
+    )
