@@ -1,0 +1,72 @@
+"""Fetching with retries through a fake in-process transport, and catalog
+helpers.  The answers below are made up for the tests; nothing touches a
+network."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import types as T
+
+from tidemark.plans import rates as RP
+from tidemark.sources import catalog, lake
+from tidemark.sources.fetch import HttpTransport, fetch_answers
+
+
+class FlakyTransport:
+    """Fails a set number of times per request, then answers; picklable."""
+
+    def __init__(self, failures: dict[str, int], status_when_failing=None):
+        self.failures = failures
+        self.status_when_failing = status_when_failing
+        self.calls: dict = {}
+
+    def __call__(self, day: dt.date, base: str):
+        n = self.failures.get(base, 0)
+        key = (day, base)
+        seen = self.calls.get(key, 0)
+        self.calls[key] = seen + 1
+        # Each task gets its own copy of the transport; attempts of one request
+        # run in one task, so the counter is per request as intended.
+        if seen < n:
+            if self.status_when_failing is None:
+                raise OSError("connection reset")
+            return self.status_when_failing, '{"message":"nope"}'
+        return 200, '{"date":"%s","rates":{"AUD":1.5}}' % day.isoformat()
+
+
+def requests(spark, bases):
+    return spark.createDataFrame([(dt.date(2025, 7, 1), b) for b in bases], "logical_date date, base_currency string")
+
+
+def test_retries_until_success(spark):
+    got = fetch_answers(requests(spark, ["USD", "EUR"]), FlakyTransport({"USD": 5}), retry_delay=0).collect()
+    usd = sorted(r["attempt"] for r in got if r["base_currency"] == "USD")
+    assert usd == [1, 2, 3, 4, 5, 6]
+    assert [r["status"] for r in got if r["base_currency"] == "EUR"] == [200]
+    assert all(r["status"] is None for r in got if r["base_currency"] == "USD" and r["attempt"] < 6)
+
+
+def test_gives_up_after_six_attempts_then_ingest_rejects(spark, scratch_dir):
+    answers = fetch_answers(requests(spark, ["USD", "EUR"]), FlakyTransport({"USD": 99}, 404), retry_delay=0)
+    landed = f"{scratch_dir}/answers"
+    answers.write.parquet(landed)  # land once: the fetch is not repeated by later actions
+    got = spark.read.parquet(landed)
+    assert got.where("base_currency = 'USD'").count() == 6
+    report = RP.ingest(spark, got, f"{scratch_dir}/lake", "*")
+    assert [r["reason"] for r in spark.read.parquet(report.rejected).collect()] == ["fetch_failed"]
+    assert [r["base_currency"] for r in lake.read(spark, f"{scratch_dir}/lake").collect()] == ["EUR"]
+
+
+def test_request_url():
+    t = HttpTransport("https://rates.example/api/")
+    assert t.url(dt.date(2025, 7, 1), "USD") == "https://rates.example/api/2025-07-01?base=USD"
+
+
+def test_catalog_reset_and_append(spark):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    catalog.reset_table(spark, "tidemark_test.people", schema)
+    catalog.append_rows(catalog.rows(spark, [("a",), ("b",)], T.StructType([schema[1]]), id_col="id"), "tidemark_test.people")
+    catalog.reset_table(spark, "tidemark_test.people", schema)
+    catalog.append_rows(catalog.rows(spark, [(7, "c")], schema), "tidemark_test.people")
+    assert [tuple(r) for r in spark.table("tidemark_test.people").collect()] == [(7, "c")]

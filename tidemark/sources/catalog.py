@@ -1,0 +1,40 @@
+"""Catalog tables: setup, literal rows and appends.
+
+For jobs that keep their tables in the session catalog rather than in bare
+folders.  Tables are Parquet; Spark enforces no keys or checks on them, which
+is why the jobs run their constraint checks explicitly
+(``tidemark.operators.quality``).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def reset_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
+    """Create the namespace if needed, then drop and recreate an empty table."""
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, schema=schema, source="parquet")
+
+
+def rows(spark: SparkSession, data: Iterable[tuple], schema: T.StructType, id_col: str | None = None) -> DataFrame:
+    """Literal rows; ``id_col``, if given and absent from ``data``, gets a unique id."""
+    df = spark.createDataFrame(list(data), schema)
+    return with_row_id(df, id_col) if id_col else df
+
+
+def with_row_id(df: DataFrame, col: str) -> DataFrame:
+    """A unique (not gap-free) 64-bit id per row, computed without a shuffle."""
+    return df.select(F.monotonically_increasing_id().alias(col), *[c for c in df.columns if c != col])
+
+
+def append_rows(df: DataFrame, table: str) -> None:
+    """Append a query result to a catalog table, matching columns by name."""
+    target = df.sparkSession.table(table).columns
+    df.select(*target).write.mode("append").insertInto(table)
