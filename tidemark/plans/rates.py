@@ -85,16 +85,17 @@ def ingest(
         responses = responses.join(requests.select(*R.REQUEST), R.REQUEST, "left_semi")
     report_path = report_path or f"{lake_path}.reports"
 
-    judged = R.judged_runs(responses)
-    rows = R.lake_rows(R.accepted_runs(judged))
-    lake.write(rows, lake_path)
-
-    rejected_root = f"{report_path}/rejected"
-    rejected = snapshots.publish(R.rejected_runs(judged), rejected_root, 0)
-    counts = lake.read(spark, lake_path).join(
-        rows.select(*lake.PARTITIONS).distinct(), lake.PARTITIONS, "left_semi"
-    ).groupBy(*lake.PARTITIONS).agg(F.count(F.lit(1)).alias("n_rows"))
-    counts_path = snapshots.publish(counts, f"{report_path}/counts", 0)
+    # Judged once, used three times (lake rows, rejections, counts).  Cached,
+    # not checkpointed: a lost block is recomputed from the fetch log.
+    judged = R.judged_runs(responses).persist()
+    try:
+        rows = R.lake_rows(R.accepted_runs(judged))
+        lake.write(rows, lake_path)
+        rejected = snapshots.publish(R.rejected_runs(judged), f"{report_path}/rejected", 0)
+        counts = rows.groupBy(*lake.PARTITIONS).agg(F.count(F.lit(1)).alias("n_rows"))
+        counts_path = snapshots.publish(counts, f"{report_path}/counts", 0)
+    finally:
+        judged.unpersist()
     summary = spark.read.parquet(counts_path).agg(F.count(F.lit(1)), F.sum("n_rows")).first()
     log.info("rate ingest wrote %s partitions, %s rows", summary[0], summary[1])
     return IngestReport(lake_path, rejected, counts_path)

@@ -7,7 +7,10 @@ name, so reading the partition column cannot shadow a file column.
 Writes use dynamic partition overwrite: a run replaces exactly the partitions
 it produces rows for and leaves every other partition as it was.  Before the
 write, rows are shuffled on the partition columns, so each partition is
-written by one task as one file.
+written by one task as one file.  The shuffle has an explicit width (the
+session's shuffle partitions by default): left to adaptive coalescing, the
+small rows of many partitions would be packed into one task that writes every
+file in turn.
 """
 
 from __future__ import annotations
@@ -31,13 +34,14 @@ SCHEMA = T.StructType(
 )
 
 
-def write(rows: DataFrame, path: str) -> None:
+def write(rows: DataFrame, path: str, writers: int | None = None) -> None:
     """Replace the partitions present in ``rows``; keep all others."""
     if not path:
         raise ValueError("the lake path is not set")
+    n = writers or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     (
         rows.select(*COLUMNS)
-        .repartition(*[F.col(c) for c in PARTITIONS])
+        .repartition(n, *[F.col(c) for c in PARTITIONS])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")

@@ -22,9 +22,15 @@ def default_buckets(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame, partition_cols: Sequence[str], by: Sequence[str], buckets: int) -> DataFrame:
-    """Hash-partition on the partition columns plus a bucket of ``by``."""
+    """Hash-partition on the partition columns plus a bucket of ``by``.
+
+    The shuffle width is the session's shuffle partitions, set explicitly so
+    that adaptive coalescing does not pack many small partitions into one
+    writing task.
+    """
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in by]), F.lit(buckets))
-    return df.withColumn(BUCKET, bucket).repartition(*[F.col(c) for c in partition_cols], F.col(BUCKET))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.withColumn(BUCKET, bucket).repartition(n, *[F.col(c) for c in partition_cols], F.col(BUCKET))
 
 
 def write_partitioned(
