@@ -262,3 +262,28 @@ def test_missing_settings_fail_before_reading(spark):
         RP.ingest(spark, None, "", "*")
     with pytest.raises(ValueError):
         RP.ingest(spark, None, "/nowhere", [])
+
+
+def test_time_helpers(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.functions import temporal as tm
+
+    df = spark.createDataFrame([(ts("10-30 12:00"),)], "t timestamp_ntz")
+    r = df.select(
+        tm.shift("t", days=-1, hours=2, minutes=30, seconds=1.5).alias("s"),
+        tm.elapsed_micros(tm.ntz("2025-10-30 11:59:58.5"), F.col("t")).alias("m"),
+    ).first()
+    assert r["s"] == dt.datetime(2025, 10, 29, 14, 30, 1, 500000)
+    assert r["m"] == 1_500_000
+    assert abs((tm.as_datetime("now") - tm.run_clock()).total_seconds()) < 5
+
+
+def test_random_surrogate_keys_are_unique(spark):
+    dim, stg = seed_dimension(spark)
+    out = scd.merge(dim, stg, L, keys="random").dimension.collect()
+    assert len({r["user_sk"] for r in out}) == 8
+
+
+def test_partition_path():
+    assert lake.partition_path("/lake", "USD", dt.date(2025, 7, 6)) == "/lake/base_currency=USD/date=2025-07-06"

@@ -22,8 +22,23 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
 
-def as_datetime(value: str | dt.datetime | dt.date) -> dt.datetime:
-    """Parse ``YYYY-MM-DD[ HH:MM:SS[.ffffff]]`` (or pass a datetime through)."""
+def run_clock() -> dt.datetime:
+    """"Now" for one run: the current UTC wall-clock time, read once.
+
+    Jobs take their clock as an argument and turn it into a literal, so every
+    task of a run sees the same instant and a rerun with the same clock gives
+    the same result.
+    """
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def as_datetime(value: str | dt.datetime | dt.date | None) -> dt.datetime:
+    """Parse ``YYYY-MM-DD[ HH:MM:SS[.ffffff]]`` (or pass a datetime through).
+
+    ``None`` or ``"now"`` is the run clock.
+    """
+    if value is None or value == "now":
+        return run_clock()
     if isinstance(value, dt.datetime):
         return value
     if isinstance(value, dt.date):
@@ -69,6 +84,12 @@ def in_range(ts: str | Column, lo: dt.datetime, hi: dt.datetime) -> Column:
     return (c >= ntz(lo)) & (c < ntz(hi))
 
 
+def shift(ts: str | Column, days: int = 0, hours: int = 0, minutes: int = 0, seconds: float = 0) -> Column:
+    """``ts`` moved by a day-time interval (negative values move it back)."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return c + F.make_dt_interval(F.lit(days), F.lit(hours), F.lit(minutes), F.lit(seconds).cast("decimal(18,6)"))
+
+
 def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
     """Exact seconds from ``start`` to ``end`` as ``decimal(20,6)``."""
     s = F.col(start) if isinstance(start, str) else start

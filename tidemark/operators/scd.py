@@ -149,11 +149,20 @@ def split_staging(staging: DataFrame, spec: DimensionSpec = USER_DIM) -> Staging
     return StagingSplit(accepted, rejected)
 
 
-def surrogate_key(key: Column, load_ts: dt.datetime) -> Column:
-    """A new surrogate key in UUID text form, derived from the business key and
-    the load time.  Deterministic, so a retried task or a rerun of the same
-    batch produces the same key; unique because a key gets at most one new
-    version per load time."""
+def surrogate_key(key: Column, load_ts: dt.datetime, method: str = "hash") -> Column:
+    """A new surrogate key in UUID text form.
+
+    ``method="hash"`` (the default) derives it from the business key and the
+    load time: deterministic, so a retried task or a rerun of the same batch
+    produces the same key, and unique because a key gets at most one new
+    version per load time.  ``method="random"`` draws a random UUID; such keys
+    differ between reruns, so a job that uses them must write its result once
+    and read it back rather than recompute it.
+    """
+    if method == "random":
+        return F.expr("uuid()")
+    if method != "hash":
+        raise ValueError(f"method must be 'hash' or 'random', not {method!r}")
     stamp = load_ts.strftime("%Y-%m-%d %H:%M:%S.%f")
     h = F.sha2(F.concat_ws("|", key, F.lit(stamp)), 256)
     return F.concat_ws(
@@ -176,8 +185,12 @@ def merge(
     load_ts,
     spec: DimensionSpec = USER_DIM,
     null_safe: bool = False,
+    keys: str = "hash",
 ) -> MergeResult:
-    """Apply one staging batch at load time ``load_ts``; return the next dimension."""
+    """Apply one staging batch at load time ``load_ts``; return the next dimension.
+
+    ``keys`` chooses how new surrogate keys are made (see ``surrogate_key``).
+    """
     L = tm.as_datetime(load_ts)
     lit_l = tm.ntz(L)
     split = split_staging(staging, spec)
@@ -202,7 +215,7 @@ def merge(
 
     still_current = updated.where(is_current(spec)).select(spec.key)
     inserted = split.accepted.join(still_current, spec.key, "left_anti").select(
-        surrogate_key(F.col(spec.key), L).alias(spec.surrogate),
+        surrogate_key(F.col(spec.key), L, keys).alias(spec.surrogate),
         F.col(spec.key),
         *[F.col(c) for c in spec.attributes],
         lit_l.alias(spec.valid_from),

@@ -34,6 +34,11 @@ SCHEMA = T.StructType(
 )
 
 
+def partition_path(root: str, base: str, day) -> str:
+    """Folder of one partition, as the writer lays it out."""
+    return f"{root}/base_currency={base}/date={day:%Y-%m-%d}"
+
+
 def write(rows: DataFrame, path: str, writers: int | None = None) -> None:
     """Replace the partitions present in ``rows``; keep all others."""
     if not path:
