@@ -72,3 +72,41 @@ def test_neighbors_match_brute_force(spark, opts):
             (p["date_action"], p["id"], p["action"]) if p else None,
         )
     assert out == _brute(data)
+
+
+def _intervals(seed=3):
+    rnd = random.Random(seed)
+    t0 = dt.datetime(2024, 1, 1)
+    rows = []
+    for k in range(30):
+        n = 120 if k == 0 else rnd.randint(1, 6)  # key 0 holds most versions
+        for i in range(n):
+            start = t0 + dt.timedelta(hours=rnd.randint(0, 2000))
+            length = dt.timedelta(hours=rnd.choice([0, 1, 5, 50, 400]))
+            rows.append((f"sk{k}-{i}", f"k{k}", start, start + length))
+    rows.append(("touch-a", "k1", t0, t0 + dt.timedelta(hours=1)))
+    rows.append(("touch-b", "k1", t0 + dt.timedelta(hours=1), t0 + dt.timedelta(hours=2)))
+    return rows
+
+
+def _brute_overlaps(rows):
+    out = set()
+    for a in rows:
+        for b in rows:
+            if a is not b and a[1] == b[1] and a[2] < a[3] and b[2] < b[3] and a[2] < b[3] and b[2] < a[3]:
+                out.add(a[0])
+    return out
+
+
+@pytest.mark.parametrize("opts", [{}, {"split_rows": 9}, {"split_rows": 2, "max_split_keys": 2}])
+def test_interval_overlaps_match_brute_force(spark, opts):
+    from tidemark.operators import scd
+
+    rows = _intervals()
+    dim = spark.createDataFrame(
+        [(sk, k, None, None, None, f, t) for sk, k, f, t in rows],
+        "user_sk string, user_bk string, name string, country string, city string, "
+        "_valid_from timestamp_ntz, _valid_to timestamp_ntz",
+    )
+    got = {r["user_sk"] for r in scd.check_intervals(dim, **opts).where("problem = 'overlap'").collect()}
+    assert got == _brute_overlaps(rows)

@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import temporal as tm
+from tidemark.operators.sequence import PIECE, SPLIT, assign_pieces
 
 KEY = "user_bk"
 SK = "user_sk"
@@ -300,14 +301,17 @@ def check_current_unique(dim: DataFrame, spec: DimensionSpec = USER_DIM) -> Data
     return g.where(F.col("n_current") >= 2)
 
 
-def check_intervals(dim: DataFrame, spec: DimensionSpec = USER_DIM) -> DataFrame:
+def check_intervals(dim: DataFrame, spec: DimensionSpec = USER_DIM, **split) -> DataFrame:
     """Rows with a NULL key, a NULL bound, an empty interval, or an interval that
     intersects another version of the same key: ``user_sk, user_bk, problem``.
 
     Overlaps are found with a sweep, not by pairing rows: with a key's
     non-empty intervals sorted by start, a row meets a later one exactly when
     the next start is before its end, and an earlier one exactly when the
-    largest earlier end is after its start.
+    largest earlier end is after its start.  A key with very many versions is
+    cut into start-time pieces (``tidemark.operators.sequence.assign_pieces``);
+    the sweep runs per piece and each piece takes the next piece's first start
+    and the largest end of all earlier pieces from a small per-piece table.
     """
     f, t = F.col(spec.valid_from), F.col(spec.valid_to)
     sk, key = spec.surrogate, spec.key
@@ -320,16 +324,34 @@ def check_intervals(dim: DataFrame, spec: DimensionSpec = USER_DIM) -> DataFrame
         sk, key, F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in simple]), lambda x: x.isNotNull()).alias("_p")
     ).select(sk, key, F.explode("_p").alias("problem"))
 
-    sweepable = dim.where(F.col(key).isNotNull() & f.isNotNull() & t.isNotNull() & (f < t))
-    w = Window.partitionBy(key).orderBy(spec.valid_from, spec.valid_to, sk)
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    swept = sweepable.select(
-        sk,
-        key,
-        (F.coalesce(F.lead(spec.valid_from).over(w) < t, F.lit(False))
-         | F.coalesce(F.max(spec.valid_to).over(earlier) > f, F.lit(False))).alias("_o"),
+    sweepable = dim.where(F.col(key).isNotNull() & f.isNotNull() & t.isNotNull() & (f < t)).select(
+        sk, key, spec.valid_from, spec.valid_to
     )
-    overlaps = swept.where("_o").select(sk, key, F.lit("overlap").alias("problem"))
+    pieced, was_split = assign_pieces(sweepable, key, spec.valid_from, **split)
+    w = Window.partitionBy(key, PIECE).orderBy(spec.valid_from, spec.valid_to, sk)
+    swept = pieced.select(
+        "*",
+        F.lead(spec.valid_from).over(w).alias("_next_start"),
+        F.max(spec.valid_to).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_end"),
+    )
+    if was_split:
+        pieces = swept.where(F.col(SPLIT)).groupBy(key, PIECE).agg(
+            F.min(spec.valid_from).alias("_pmin"), F.max(spec.valid_to).alias("_pmax")
+        )
+        wk = Window.partitionBy(key).orderBy(PIECE)
+        links = pieces.select(
+            key,
+            PIECE,
+            F.lead("_pmin").over(wk).alias("_nmin"),
+            F.max("_pmax").over(wk.rowsBetween(Window.unboundedPreceding, -1)).alias("_emax"),
+        )
+        swept = (
+            swept.join(links, [key, PIECE], "left")
+            .withColumn("_next_start", F.coalesce("_next_start", "_nmin"))
+            .withColumn("_prev_end", F.greatest("_prev_end", "_emax"))
+        )
+    overlap = F.coalesce(F.col("_next_start") < t, F.lit(False)) | F.coalesce(F.col("_prev_end") > f, F.lit(False))
+    overlaps = swept.where(overlap).select(sk, key, F.lit("overlap").alias("problem"))
     return flagged.unionByName(overlaps)
 
 

@@ -29,7 +29,7 @@ import datetime as dt
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,15 +64,21 @@ def _hot_keys(df: DataFrame, key: str, ts: str, split_rows: int, max_split_keys:
     return out
 
 
-def _assign_pieces(
+def assign_pieces(
     df: DataFrame,
     key: str,
     ts: str,
-    split_rows: int,
-    max_split_keys: int,
-    fallback_piece: dt.timedelta,
+    split_rows: int = DEFAULT_SPLIT_ROWS,
+    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
+    fallback_piece: dt.timedelta = DEFAULT_FALLBACK_PIECE,
 ) -> tuple[DataFrame, bool]:
-    """Add ``_piece``; return whether any key was split."""
+    """Add ``_piece`` (and ``_split`` when any key is split); return whether any was.
+
+    Pieces of a key are consecutive ranges of ``ts``: piece numbers grow with
+    ``ts`` and equal ``ts`` values share a piece, so a window over
+    ``(key, _piece)`` ordered by ``ts`` sees each key's rows in order, piece
+    after piece.
+    """
     hot = _hot_keys(df, key, ts, split_rows, max_split_keys)
     if hot is None:
         width = int(fallback_piece / dt.timedelta(microseconds=1))
@@ -123,7 +129,7 @@ def with_neighbors(
     fields = [ts, tiebreak, *[c for c in carry if c not in (ts, tiebreak)]]
     row = F.struct(*[F.col(c) for c in fields])
 
-    pieced, split = _assign_pieces(df, key, ts, split_rows, max_split_keys, fallback_piece)
+    pieced, split = assign_pieces(df, key, ts, split_rows, max_split_keys, fallback_piece)
     w = Window.partitionBy(key, PIECE).orderBy(ts, tiebreak)
 
     # Copies of one delivery share ``tiebreak`` and sort next to each other.
@@ -153,8 +159,3 @@ def with_neighbors(
     fixed = fixed.withColumn(PREV, F.coalesce(F.col(PREV), F.col("_prev_last")))
     fixed = fixed.drop("_next_first", "_prev_last", PIECE, SPLIT)
     return fixed if previous else fixed.drop(PREV)
-
-
-def field(struct_col: str, name: str) -> Column:
-    """A field of a neighbour struct (NULL when there is no neighbour)."""
-    return F.col(struct_col).getField(name)
