@@ -287,3 +287,44 @@ def test_random_surrogate_keys_are_unique(spark):
 
 def test_partition_path():
     assert lake.partition_path("/lake", "USD", dt.date(2025, 7, 6)) == "/lake/base_currency=USD/date=2025-07-06"
+
+
+def _split_brute(sessions_, as_of):
+    out = {}
+    for u, o, c in sessions_:
+        if c is None:
+            c = as_of
+        if c <= o:
+            key = (u, o.date())
+            out[key] = out.get(key, 0) + (c - o) / dt.timedelta(hours=1)
+            continue
+        t = o
+        while t < c:
+            nxt = min(c, dt.datetime.combine(t.date() + dt.timedelta(days=1), dt.time()))
+            key = (u, t.date())
+            out[key] = out.get(key, 0) + (nxt - t) / dt.timedelta(hours=1)
+            t = nxt
+    return out
+
+
+def test_split_at_midnight_matches_brute_force(spark):
+    rows = [
+        (1, "open", "10-21 20:00"), (1, "close", "10-24 02:30"),  # three midnights
+        (2, "open", "10-25 22:00"), (2, "close", "10-26 00:00"),  # ends exactly at midnight
+        (3, "open", "10-27 10:00"), (3, "close", "10-27 10:00"),  # zero length
+        (4, "open", "10-30 15:00"),  # after the clock: negative
+        (5, "open", "10-28 23:59:59.5"),  # unclosed: runs to the clock across two midnights
+    ]
+    got = {
+        (r["id_user"], r["session_date"]): r["total_hours"]
+        for r in ss.daily_hours_split(ss.pair_sessions(ss.sequenced(events(spark, rows)), AS_OF)).collect()
+    }
+    expected = _split_brute(
+        [(1, ts("10-21 20:00"), ts("10-24 02:30")), (2, ts("10-25 22:00"), ts("10-26 00:00")),
+         (3, ts("10-27 10:00"), ts("10-27 10:00")), (4, ts("10-30 15:00"), None),
+         (5, ts("10-28 23:59:59.5"), None)],
+        ts(AS_OF[5:]),
+    )
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert got[k] == pytest.approx(v), k

@@ -210,3 +210,32 @@ def duration_percentiles(pairs: DataFrame, accuracy: int = 10_000) -> DataFrame:
             F.col("_p")[2].alias("p99"),
         )
     )
+
+
+def split_at_midnight(pairs: DataFrame) -> DataFrame:
+    """Cut each session at midnight: one row per session and calendar day it
+    covers, with the microseconds spent on that day (``id_user, day, micros``).
+
+    A session of zero length counts on its opening day; one with a negative
+    duration (an open later than the run clock) keeps it on its opening day.
+    Each session expands into its own days with ``sequence``, so no session
+    is ever paired with another.
+    """
+    o, c = F.col("open_time"), F.col("close_time")
+    last_day = F.when(c > o, F.to_date(tm.shift(c, seconds=-0.000001))).otherwise(F.to_date(o))
+    days = F.sequence(F.to_date(o), last_day, F.expr("INTERVAL 1 DAY"))
+    seg = pairs.select(USER, "open_time", "close_time", F.explode(days).alias("day"))
+    day_start = F.col("day").cast("timestamp_ntz")
+    day_end = F.date_add("day", 1).cast("timestamp_ntz")
+    start = F.when(c > o, F.greatest(o, day_start)).otherwise(o)
+    end = F.when(c > o, F.least(c, day_end)).otherwise(c)
+    return seg.select(USER, "day", tm.elapsed_micros(start, end).alias("micros"))
+
+
+def daily_hours_split(pairs: DataFrame) -> DataFrame:
+    """Hours per user and calendar day with sessions split at midnight."""
+    return (
+        split_at_midnight(pairs)
+        .groupBy(USER, F.col("day").alias("session_date"))
+        .agg(tm.micros_to_hours(F.sum("micros")).alias("total_hours"))
+    )

@@ -61,6 +61,13 @@ def session_hours_full_history(
     return spark.read.parquet(out).select("id_user", "session_date", "total_hours")
 
 
+def session_hours_split_at_midnight(spark: SparkSession, root: str, as_of=AS_OF, days: int = DAYS, **split) -> DataFrame:
+    """Hours per user and calendar day over the last ``days`` days, with each
+    session's time given to the days it actually covers rather than all to
+    the day it opened.  Pairing is the same as ``daily_session_hours``."""
+    return ss.daily_hours_split(_window_pairs(spark, root, as_of, days, **split)).orderBy("id_user", "session_date")
+
+
 def session_pairs(spark: SparkSession, root: str, as_of=AS_OF, days: int = DAYS, **split) -> DataFrame:
     """Sessions of the last ``days`` days with open and close times."""
     return ss.session_list(_window_pairs(spark, root, as_of, days, **split))
