@@ -42,15 +42,6 @@ def _landed_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
     )
 
 
-def _land_once(df: DataFrame, order_col: str, folder: str, slices: int) -> str:
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        replay.land_in_order(df, order_col, folder, slices)
-    return folder
-
-
 def incremental_session_hours(
     spark: SparkSession, root: str, state: str | None = None, cutoffs=CUTOFFS, as_of=AS_OF, days: int = DAYS, **split
 ) -> DataFrame:
@@ -80,7 +71,7 @@ def streaming_session_hours(
 ) -> DataFrame:
     """Daily session hours maintained from the event table read as a stream."""
     out = out or storage.fresh_dir(spark, "streaming_session_hours")
-    landing = _land_once(read_session_events(spark, root), "received_at", f"{out}/landing", slices)
+    landing = replay.land_once(read_session_events(spark, root), "received_at", f"{out}/landing", slices)
     store = SessionHoursStore(spark, f"{out}/state", as_of, days, **split)
     q = (
         _landed_stream(spark, landing, SESSION_EVENTS)
@@ -96,7 +87,7 @@ def streaming_session_hours(
 def streaming_events_ingest(spark: SparkSession, root: str, out: str | None = None, slices: int = 8) -> DataFrame:
     """Validate, deduplicate and append session events from a stream."""
     out = out or storage.fresh_dir(spark, "streaming_events_ingest")
-    landing = _land_once(read_session_events(spark, root), "received_at", f"{out}/landing", slices)
+    landing = replay.land_once(read_session_events(spark, root), "received_at", f"{out}/landing", slices)
     paths = EventStreamPaths(f"{out}/clean", f"{out}/quarantine", f"{out}/checkpoints")
     for q in start_ingest(_landed_stream(spark, landing, SESSION_EVENTS), paths, EVENT_COLUMNS):
         q.awaitTermination()
@@ -108,7 +99,7 @@ def streaming_scd_merge(spark: SparkSession, root: str, out: str | None = None,
     out = out or storage.fresh_dir(spark, "streaming_scd_merge")
     stg = read_stg_user(spark, root)
     n_batches = stg.select("batch_id").distinct().count()
-    landing = _land_once(stg, "batch_id", f"{out}/landing", max(1, n_batches))
+    landing = replay.land_once(stg, "batch_id", f"{out}/landing", max(1, n_batches))
     job = DimensionStream(spark, f"{out}/state", lambda: read_dim_user(spark, root), null_safe)
     job.start(_landed_stream(spark, landing, STG_USER), f"{out}/checkpoint").awaitTermination()
     return job.current()
@@ -117,7 +108,7 @@ def streaming_scd_merge(spark: SparkSession, root: str, out: str | None = None,
 def streaming_rates_ingest(spark: SparkSession, root: str, out: str | None = None, slices: int = 8) -> DataFrame:
     """Rate ingest from fetch answers arriving as a stream; returns the lake."""
     out = out or storage.fresh_dir(spark, "streaming_rates_ingest")
-    landing = _land_once(read_rate_responses(spark, root), "fetched_at", f"{out}/landing", slices)
+    landing = replay.land_once(read_rate_responses(spark, root), "fetched_at", f"{out}/landing", slices)
     lake_path = f"{out}/lake"
     job = RateStream(spark, f"{out}/state", lake_path)
     job.start(_landed_stream(spark, landing, RATE_RESPONSES), f"{out}/checkpoint").awaitTermination()

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tidemark.functions.temporal import elapsed_micros, ntz
 
 SLICE = "slice"
+DONE = "_LANDED"
 
 
 def _ordinal(col: str, dtype: T.DataType):
@@ -52,9 +53,33 @@ def land_in_order(df: DataFrame, order_col: str, folder: str, slices: int = 8, f
             cond = cond | F.col("_ord").isNull()
         part = keyed.where(cond).drop("_ord").sortWithinPartitions(order_col)
         part.coalesce(files_per_slice).write.parquet(f"{folder}/{SLICE}={i:05d}")
+    jvm, path, fs = _fs(df, f"{folder}/{DONE}")
+    fs.create(path, False).close()
     return folder
 
 
+def _fs(df: DataFrame, path: str):
+    sc = df.sparkSession.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return sc._jvm, p, p.getFileSystem(sc._jsc.hadoopConfiguration())
+
+
+def land_once(df: DataFrame, order_col: str, folder: str, slices: int = 8) -> str:
+    """Land ``df`` unless ``folder`` already holds a finished landing.
+
+    A folder with slices but no completion marker is a landing that stopped
+    half way; it is refused rather than streamed, since its later slices are
+    missing.
+    """
+    _, done, fs = _fs(df, f"{folder}/{DONE}")
+    if fs.exists(done):
+        return folder
+    _, root, _ = _fs(df, folder)
+    if fs.exists(root):
+        raise RuntimeError(f"{folder} holds an unfinished landing; land into a new folder")
+    return land_in_order(df, order_col, folder, slices)
+
+
 def stream_schema(schema: T.StructType) -> T.StructType:
     """The schema a stream over a landed folder declares."""
     return T.StructType([*schema.fields, T.StructField(SLICE, T.IntegerType())])
