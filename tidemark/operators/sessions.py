@@ -110,17 +110,21 @@ def daily_session_hours(
     days: int | None = 10,
     precision: str = "micro",
     unclosed: str = "now",
+    ordered: bool = True,
     **split,
 ) -> DataFrame:
     """Hours each user spent in sessions per day, ordered by user and date.
 
     ``days=None`` uses the whole history (for backfilling a daily table).
+    ``ordered=False`` skips the final global sort, for results that are
+    written partitioned rather than read in order.
     """
     ev = usable_events(events)
     if days is not None:
         ev = in_trailing_days(ev, as_of, days)
     pairs = pair_sessions(sequenced(ev, previous=False, **split), as_of)
-    return daily_totals(pairs, precision, unclosed).orderBy(USER, "session_date")
+    totals = daily_totals(pairs, precision, unclosed)
+    return totals.orderBy(USER, "session_date") if ordered else totals
 
 
 def session_list(pairs: DataFrame) -> DataFrame:

@@ -118,16 +118,20 @@ def dim_as_of(spark: SparkSession, root: str, instant=AS_OF_INSTANT) -> DataFram
 
 
 def dim_check_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Surrogate keys that are NULL or repeated."""
     return scd.check_surrogate_keys(read_dim_user(spark, root))
 
 
 def dim_check_current_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Business keys with more than one current row."""
     return scd.check_current_unique(read_dim_user(spark, root))
 
 
 def dim_check_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with a missing key or bound, an empty interval or an overlap."""
     return scd.check_intervals(read_dim_user(spark, root))
 
 
 def dim_changes_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Versions started and ended per month, and keys that changed."""
     return scd.changes_by_month(read_dim_user(spark, root))

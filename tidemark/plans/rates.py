@@ -162,26 +162,32 @@ def rates_plan(spark: SparkSession, root: str, start=START, end=END) -> DataFram
 
 
 def rates_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch run: attempts, final status, success, first and last fetch time."""
     return R.fetch_outcomes(read_rate_responses(spark, root))
 
 
 def rates_latest_response(spark: SparkSession, root: str) -> DataFrame:
+    """Raw answer of the highest run whose fetch succeeded, per day and base."""
     return R.latest_success(read_rate_responses(spark, root))
 
 
 def rates_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """Every accepted answer flattened to one row per quoted currency."""
     return R.normalize(R.accepted_runs(R.judged_runs(read_rate_responses(spark, root))))
 
 
 def rates_rejected_days(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch runs that yield no rates, with the first reason that applies."""
     return R.rejected_runs(R.judged_runs(read_rate_responses(spark, root)))
 
 
 def rates_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows each accepted fetch run produces."""
     return R.row_counts(R.accepted_runs(R.judged_runs(read_rate_responses(spark, root))))
 
 
 def rates_stale_days(spark: SparkSession, root: str) -> DataFrame:
+    """Lake partitions holding rates of an earlier (or later) day than their logical date."""
     return R.stale_partitions(read_stored_rates(spark, root))
 
 
@@ -193,26 +199,32 @@ def rates_lake_read(spark: SparkSession, root: str, start=LAKE_MONTH[0], end=LAK
 
 
 def cross_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Rate between every ordered pair of codes of a partition, through its base."""
     return R.cross_rates(read_stored_rates(spark, root))
 
 
 def rates_calendar_fill(spark: SparkSession, root: str, start=FILL_RANGE[0], end=FILL_RANGE[1]) -> DataFrame:
+    """A rate for every calendar day per base and code, carried forward over gaps."""
     return R.calendar_fill(read_stored_rates(spark, root), start, end)
 
 
 def rates_day_over_day(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each rate between consecutive publication days."""
     return R.day_over_day(read_stored_rates(spark, root))
 
 
 def rates_monthly_average(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly average, minimum and maximum of each rate over publication days."""
     return R.monthly_stats(read_stored_rates(spark, root))
 
 
 def rate_trend_regression(spark: SparkSession, root: str, origin=TREND_ORIGIN) -> DataFrame:
+    """Log-linear trend (daily drift) of each rate per base over the lake's range."""
     return R.trend(read_stored_rates(spark, root), origin)
 
 
 def rate_forecast_next_day(spark: SparkSession, root: str, origin=TREND_ORIGIN, window_days: int = 30) -> DataFrame:
+    """Forecast of each rate for the next publication day from its recent drift."""
     return R.forecast_next_day(read_stored_rates(spark, root), origin, window_days)
 
 

@@ -54,7 +54,7 @@ def session_hours_full_history(
 ) -> DataFrame:
     """Hours per user and day over the whole history, written partitioned by
     ``session_date`` (a backfill of a daily activity table) and read back."""
-    result = ss.daily_session_hours(read_session_events(spark, root), as_of, None, **split)
+    result = ss.daily_session_hours(read_session_events(spark, root), as_of, None, ordered=False, **split)
     out = out or storage.fresh_dir(spark, "session_hours_full_history")
     spread = sinks.spread(result, ["session_date"], ["id_user"], sinks.default_buckets(spark))
     sinks.write_partitioned(spread, out, ["session_date"])
