@@ -1,8 +1,9 @@
 """User dimension jobs: merges of staging batches, lookups and checks.
 
-The dimension is never updated in place.  A merge writes the next snapshot to
-a new folder and publishes it by committing (see ``tidemark.sources.snapshots``);
-set-aside staging rows go to a quarantine snapshot of the same version.
+The dimension is never updated in place.  A merge commits a new version that
+rewrites only the current rows and appends the rows it expired (see
+``tidemark.sources.dimension_store``); set-aside staging rows go to a
+quarantine of the same version.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import quality, scd
-from tidemark.sources import snapshots, storage
+from tidemark.sources import storage
+from tidemark.sources.dimension_store import DimensionStore
 from tidemark.sources.tables import DIM_USER, read_dim_user, read_stg_user
 
 AS_OF_INSTANT = "2026-01-01 00:00:00"
@@ -28,39 +30,24 @@ def load_time(staging_batch: DataFrame) -> dt.datetime:
     return value
 
 
-def merge_and_publish(
-    spark: SparkSession,
-    dim: DataFrame,
-    staging_batch: DataFrame,
-    load_ts: dt.datetime,
-    out: str,
-    version: int,
-    null_safe: bool = False,
-) -> str:
-    """Merge one batch, quarantine its set-aside rows, publish the next snapshot.
-
-    Returns the snapshot folder.  The quarantine is committed before the
-    snapshot, so a committed snapshot always has its quarantine.
-    """
-    res = scd.merge(dim, staging_batch, load_ts, null_safe=null_safe)
-    rejected = res.rejected.withColumn("batch_version", F.lit(version))
-    snapshots.publish(rejected, f"{out}/quarantine", version)
-    return snapshots.publish(res.dimension.select(*DIM_COLUMNS), f"{out}/dimension", version)
-
-
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(DIM_USER).parquet(path).select(*DIM_COLUMNS)
+def _store(spark: SparkSession, root: str, out: str) -> DimensionStore:
+    return DimensionStore(spark, out, lambda: read_dim_user(spark, root))
 
 
 def _merge_one(spark: SparkSession, root: str, batch_id: int, null_safe: bool, out: str | None, label: str) -> DataFrame:
     staging = read_stg_user(spark, root).where(F.col("batch_id") == batch_id)
     out = out or storage.fresh_dir(spark, label)
-    path = merge_and_publish(spark, read_dim_user(spark, root), staging, load_time(staging), out, batch_id, null_safe)
-    return read_snapshot(spark, path)
+    store = _store(spark, root, out)
+    store.apply(staging, load_time(staging), batch_id, null_safe, quarantine=f"{out}/quarantine")
+    return store.snapshot()
 
 
 def scd_merge(spark: SparkSession, root: str, batch_id: int = 1, out: str | None = None) -> DataFrame:
-    """Merge one staging batch into the dimension (SQL NULL semantics)."""
+    """Merge one staging batch into the dimension (SQL NULL semantics).
+
+    The next dimension is committed as a new version under ``out``; staging
+    rows set aside go to ``out/quarantine``.
+    """
     return _merge_one(spark, root, batch_id, False, out, "scd_merge")
 
 
@@ -72,25 +59,20 @@ def scd_merge_null_safe(spark: SparkSession, root: str, batch_id: int = 1, out:
 def scd_merge_batches(spark: SparkSession, root: str, out: str | None = None, null_safe: bool = False) -> DataFrame:
     """Apply every staging batch in ``batch_id`` order, each at its own load time.
 
-    One snapshot is committed per batch (version = batch id).  Run again with
+    One version is committed per batch (version = batch id).  Run again with
     the same ``out`` after a stop, it resumes at the first batch without a
-    committed snapshot.  Each merge reads the previous snapshot from storage,
-    so lineage never grows with the number of batches.
+    committed version.  Each merge reads only the current rows of the previous
+    version from storage, so neither lineage nor work grows with history.
     """
     out = out or storage.fresh_dir(spark, "scd_merge_batches")
     stg = read_stg_user(spark, root)
     # One row per batch: a handful of rows, fine to bring to the driver.
     batches = stg.groupBy("batch_id").agg(F.min("batch_ts").alias("L")).orderBy("batch_id").collect()
-    done = snapshots.committed(spark, f"{out}/dimension")
-    current = read_dim_user(spark, root)
+    store = _store(spark, root, out)
     for b in batches:
         bid = b["batch_id"]
-        if bid in done:
-            current = read_snapshot(spark, done[bid])
-            continue
-        path = merge_and_publish(spark, current, stg.where(F.col("batch_id") == bid), b["L"], out, bid, null_safe)
-        current = read_snapshot(spark, path)
-    return current
+        store.apply(stg.where(F.col("batch_id") == bid), b["L"], bid, null_safe, quarantine=f"{out}/quarantine")
+    return store.snapshot()
 
 
 def scd_change_report(spark: SparkSession, root: str, batch_id: int = 1) -> DataFrame:

@@ -50,8 +50,11 @@ def latest(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return v, c[v]
 
 
-def publish(df: DataFrame, root: str, version: int) -> str:
+def publish(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as snapshot ``version`` under ``root``; return its folder."""
     path = f"{root}/v={version:09d}.{uuid.uuid4().hex[:12]}"
-    df.write.option("compression", "snappy").parquet(path)
+    w = df.write.option("compression", "snappy")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
     return path

@@ -2,10 +2,10 @@
 
 Each micro-batch may carry one or more whole staging batches.  They are merged
 in ascending ``batch_id``, each at its own load time, into the latest
-committed snapshot, and each result is published as the snapshot of that
-batch (see ``tidemark.sources.snapshots``).  A batch whose snapshot is already
-committed is skipped, so a micro-batch replayed after a restart applies
-nothing twice; the stream's checkpoint records which input was consumed.
+committed version, and each result is committed as the version of that
+batch.  A batch whose version is already committed is skipped, so a
+micro-batch replayed after a restart applies nothing twice; the stream's
+checkpoint records which input was consumed.
 """
 
 from __future__ import annotations
@@ -16,38 +16,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators import scd
-from tidemark.sources import snapshots
-from tidemark.sources.tables import DIM_USER
-
-DIM_COLUMNS = [f.name for f in DIM_USER.fields]
+from tidemark.sources.dimension_store import DimensionStore
 
 
 class DimensionStream:
-    """Merge state under ``root``: ``dimension/v=<batch_id>`` snapshots and
-    ``quarantine/v=<batch_id>`` set-aside staging rows."""
+    """Merge state under ``root``: one committed dimension version per batch
+    (``tidemark.sources.dimension_store``) and ``quarantine/v=<batch_id>``
+    set-aside staging rows."""
 
     def __init__(self, spark: SparkSession, root: str, initial: Callable[[], DataFrame], null_safe: bool = False):
         self.spark = spark
         self.root = root
-        self.initial = initial
+        self.store = DimensionStore(spark, root, initial)
         self.null_safe = null_safe
 
     def current(self) -> DataFrame:
-        last = snapshots.latest(self.spark, f"{self.root}/dimension")
-        if last is None:
-            return self.initial()
-        return self.spark.read.schema(DIM_USER).parquet(last[1]).select(*DIM_COLUMNS)
+        """The whole dimension as of the last applied batch."""
+        return self.store.snapshot()
 
     def apply_batch(self, staging: DataFrame, batch_id: int, load_ts) -> bool:
         """Merge one whole staging batch; False when it was already applied."""
-        done = snapshots.committed(self.spark, f"{self.root}/dimension")
-        if batch_id in done or (done and batch_id < max(done)):
+        latest = self.store.latest()
+        if latest is not None and batch_id <= latest:
             return False
-        res = scd.merge(self.current(), staging, load_ts, null_safe=self.null_safe)
-        snapshots.publish(res.rejected.withColumn("batch_id", F.lit(batch_id)), f"{self.root}/quarantine", batch_id)
-        snapshots.publish(res.dimension.select(*DIM_COLUMNS), f"{self.root}/dimension", batch_id)
-        return True
+        return self.store.apply(staging, load_ts, batch_id, self.null_safe, quarantine=f"{self.root}/quarantine")
 
     def on_micro_batch(self, rows: DataFrame, _epoch: int) -> None:
         # One row per staging batch in this micro-batch: a handful at most.
