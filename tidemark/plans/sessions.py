@@ -15,7 +15,7 @@ from tidemark.functions import temporal as tm
 from tidemark.operators import activity, quality, scd
 from tidemark.operators import sessions as ss
 from tidemark.sources import sinks, storage
-from tidemark.sources.tables import SESSION_EVENTS, read_dim_user, read_session_events
+from tidemark.sources.tables import SESSION_EVENTS, read_dim_user, read_session_events, table_path
 
 AS_OF = "2026-10-24 12:00:00"
 HISTORY_AS_OF = "2026-11-02 00:00:00"
@@ -56,8 +56,7 @@ def session_hours_full_history(
     ``session_date`` (a backfill of a daily activity table) and read back."""
     result = ss.daily_session_hours(read_session_events(spark, root), as_of, None, ordered=False, **split)
     out = out or storage.fresh_dir(spark, "session_hours_full_history")
-    spread = sinks.spread(result, ["session_date"], ["id_user"], sinks.default_buckets(spark))
-    sinks.write_partitioned(spread, out, ["session_date"])
+    sinks.write_partitioned(sinks.rebalance(result, ["session_date"]), out, ["session_date"])
     return spark.read.parquet(out).select("id_user", "session_date", "total_hours")
 
 
@@ -165,7 +164,7 @@ def events_validate_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quality.reasons(ev, event_rules(), "id", keep=["action"]).dropDuplicates(["id", "reason"])
 
 
-def ingest_events(raw: DataFrame, out: str, buckets: int) -> tuple[str, str]:
+def ingest_events(raw: DataFrame, out: str, buckets: int = 1) -> tuple[str, str]:
     """Validate, deduplicate and write session events.
 
     Writes ``out/clean`` (good rows, one per id, plus ``event_date``,
@@ -173,9 +172,11 @@ def ingest_events(raw: DataFrame, out: str, buckets: int) -> tuple[str, str]:
     reasons, partitioned by reason).  Both are written with overwrite, so a
     rerun into the same folder replaces its output instead of adding to it.
 
-    The clean rows are shuffled once, on ``(event_date, hash bucket of id)``;
-    copies of an event share both, so deduplication runs inside that shuffle
-    and each task writes into a single date folder.
+    The clean rows are shuffled once, on ``(event_date, bucket of id)``:
+    copies of an event share both, so deduplication runs inside that shuffle,
+    and each date is written as ``buckets`` files.  Pick ``buckets`` from the
+    input size (``tidemark.sources.sinks.buckets_for``) so that files stay
+    near the target size.
     """
     bad = _any_rule_broken()
     clean_path, quarantine_path = f"{out}/clean", f"{out}/quarantine"
@@ -187,7 +188,7 @@ def ingest_events(raw: DataFrame, out: str, buckets: int) -> tuple[str, str]:
 
     rejected = quality.reasons(raw.where(bad), event_rules(), "id", keep=["id_user", "action", "date_action", "received_at"])
     rejected = rejected.dropDuplicates(["id", "reason"])
-    sinks.write_partitioned(rejected.repartition("reason"), quarantine_path, ["reason"])
+    sinks.write_partitioned(sinks.rebalance(rejected, ["reason"]), quarantine_path, ["reason"])
     return clean_path, quarantine_path
 
 
@@ -195,9 +196,17 @@ CLEAN_COLUMNS = [f.name for f in SESSION_EVENTS.fields] + ["event_date"]
 
 
 def events_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Load, validate, deduplicate and write clean events; return the clean table."""
+    """Load, validate, deduplicate and write clean events; return the clean table.
+
+    Files per date come from the input size over the days it spans (one
+    small aggregate over the time column).
+    """
     out = out or storage.fresh_dir(spark, "events_ingest")
-    clean, _ = ingest_events(read_session_events(spark, root), out, sinks.default_buckets(spark))
+    raw = read_session_events(spark, root)
+    lo, hi = raw.agg(F.min("date_action"), F.max("date_action")).first()
+    days = (hi.date() - lo.date()).days + 1 if lo and hi else 1
+    buckets = sinks.buckets_for(sinks.path_bytes(spark, table_path(root, "session_events")), days)
+    clean, _ = ingest_events(raw, out, buckets)
     return spark.read.parquet(clean).select(*CLEAN_COLUMNS)
 
 

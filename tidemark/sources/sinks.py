@@ -1,13 +1,21 @@
 """Writers shared by the jobs.
 
-Partitioned writes first shuffle on ``(partition value, hash bucket)``: every
-task then writes into one partition folder, a partition gets about
-``buckets`` files however many tasks produced its rows, and a large partition
-is still spread over ``buckets`` tasks.
+A partitioned write should produce a few files per partition value of a
+sensible size, at any scale.  Two ways are offered:
+
+* ``rebalance``: a shuffle on the partition columns whose task sizes adaptive
+  execution chooses (small values merged, a large value split).  For outputs
+  that need no other shuffle.
+* ``spread``: a shuffle on the partition columns plus a hash bucket of other
+  columns, with the number of buckets derived from the input size
+  (``buckets_for``).  When the same shuffle also serves an aggregation keyed
+  by those columns (deduplication), the output is clustered for the writer
+  without a second shuffle, and each partition value gets ``buckets`` files.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +23,31 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "_bucket"
+TARGET_FILE_BYTES = 512 * 1024 * 1024
 
 
-def default_buckets(spark: SparkSession) -> int:
-    return max(1, min(64, int(spark.conf.get("spark.sql.shuffle.partitions", "8"))))
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (a file or a folder)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return int(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
 
 
-def spread(df: DataFrame, partition_cols: Sequence[str], by: Sequence[str], buckets: int) -> DataFrame:
-    """Hash-partition on the partition columns plus a bucket of ``by``.
+def buckets_for(total_bytes: int, partitions: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Files per partition value so that each is about ``target_bytes``."""
+    return max(1, math.ceil(total_bytes / max(1, partitions) / target_bytes))
 
-    The shuffle width is the session's shuffle partitions, set explicitly so
-    that adaptive coalescing does not pack many small partitions into one
-    writing task.
-    """
+
+def spread(df: DataFrame, partition_cols: Sequence[str], by: Sequence[str], buckets: int) -> DataFrame:
+    """Hash-partition on the partition columns plus ``buckets`` buckets of ``by``;
+    adds ``_bucket`` (dropped by ``write_partitioned``)."""
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in by]), F.lit(buckets))
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.withColumn(BUCKET, bucket).repartition(n, *[F.col(c) for c in partition_cols], F.col(BUCKET))
+    return df.withColumn(BUCKET, bucket).repartition(*[F.col(c) for c in partition_cols], F.col(BUCKET))
+
+
+def rebalance(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Cluster rows by the partition columns, with sizes left to adaptive execution."""
+    return df.hint("rebalance", *partition_cols)
 
 
 def write_partitioned(
@@ -46,7 +63,7 @@ def write_partitioned(
     ``dynamic=True`` replaces only the partitions present in ``df`` and keeps
     every other partition under ``path``.
     """
-    w = df.drop(BUCKET).write.mode(mode).option("compression", "snappy")
+    w = (df.drop(BUCKET) if BUCKET in df.columns else df).write.mode(mode).option("compression", "snappy")
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.partitionBy(*partition_cols).parquet(path)
