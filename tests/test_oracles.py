@@ -1,4 +1,4 @@
-"""Every job that has reference SQL, compared with DuckDB on two data sets:
+"""Every job that has expected-result SQL, compared with DuckDB on two data sets:
 the regular tables and a small copy with NULLs, repeated rows and keys."""
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ def test_every_sql_file_has_a_job():
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, data_dir, name, data):
     if name not in oracles.names():
-        pytest.skip("no reference SQL")
+        pytest.skip("no expected-result SQL")
     root = os.path.join(data_dir, data)
     got = JOBS[name](spark, root)
     exp = duck(root, oracles.sql(name))

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result plain SQL can state.
+"""DuckDB SQL stating the expected result of each job that plain SQL can state.
 
 Each ``sql/<name>.sql`` file is DuckDB SQL over the input tables registered as
 views under their own names.  The test suite compares every job with its file.
