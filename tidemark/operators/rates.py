@@ -204,7 +204,7 @@ def cross_rates(stored: DataFrame) -> DataFrame:
         F.col("f.c").alias("from_code"),
         F.col("t.c").alias("to_code"),
         "rate_date",
-        (F.col("t.r") / F.col("f.r")).alias("rate"),
+        F.try_divide(F.col("t.r"), F.col("f.r")).alias("rate"),
     )
 
 
@@ -249,7 +249,7 @@ def day_over_day(stored: DataFrame) -> DataFrame:
             "rate",
             F.col("_p.rate_date").alias("prev_rate_date"),
             F.col("_p.rate").alias("prev_rate"),
-            (F.col("rate") / F.col("_p.rate") - F.lit(1.0)).alias("pct_change"),
+            (F.try_divide(F.col("rate"), F.col("_p.rate")) - F.lit(1.0)).alias("pct_change"),
         )
     )
 
