@@ -96,11 +96,20 @@ def ingest(
         counts_path = snapshots.publish(counts, f"{report_path}/counts", 0)
     finally:
         judged.unpersist()
-    summary = spark.read.parquet(counts_path).agg(F.count(F.lit(1)), F.sum("n_rows")).first()
-    log.info("rate ingest wrote %s partitions, %s rows", summary[0], summary[1])
+    log_counts(spark, counts_path)
     return IngestReport(lake_path, rejected, counts_path)
 
 
+def log_counts(spark: SparkSession, counts_path: str, limit: int = 10_000) -> None:
+    """Log the rows written per partition (the first ``limit`` partitions; the
+    full list stays in the counts table) and the totals."""
+    counts = spark.read.parquet(counts_path)
+    for r in counts.orderBy(*lake.PARTITIONS).limit(limit).toLocalIterator():
+        log.info("rate ingest wrote %s rows to base_currency=%s/date=%s", r["n_rows"], r["base_currency"], r["date"])
+    total = counts.agg(F.count(F.lit(1)), F.sum("n_rows")).first()
+    log.info("rate ingest wrote %s partitions, %s rows", total[0], total[1])
+
+
 def seed_lake(spark: SparkSession, stored: DataFrame, lake_path: str) -> str:
     """Lay a flat table of stored rates out as a lake at ``lake_path``."""
     lake.write(stored, lake_path)

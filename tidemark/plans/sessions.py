@@ -154,14 +154,27 @@ def events_deduplicate(spark: SparkSession, root: str) -> DataFrame:
     return quality.deduplicate(read_session_events(spark, root), "id")
 
 
-def events_validate_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every event that breaks a constraint, one row per id and reason.
+def quarantine_rows(raw: DataFrame) -> DataFrame:
+    """Rows that break a constraint, one per id and reason, with their values.
 
     Only the broken rows are deduplicated, so the shuffle carries the small
     quarantine, not the table.
     """
-    ev = read_session_events(spark, root).where(_any_rule_broken())
-    return quality.reasons(ev, event_rules(), "id", keep=["action"]).dropDuplicates(["id", "reason"])
+    keep = ["id_user", "action", "date_action", "received_at"]
+    bad = raw.where(_any_rule_broken())
+    return quality.reasons(bad, event_rules(), "id", keep=keep).dropDuplicates(["id", "reason"])
+
+
+def events_validate_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every event that breaks a constraint, one row per id and reason.
+
+    The rows are written to their own quarantine folder (partitioned by
+    reason), apart from any clean rows, and read back.
+    """
+    out = out or storage.fresh_dir(spark, "events_quarantine")
+    rows = quarantine_rows(read_session_events(spark, root))
+    sinks.write_partitioned(sinks.rebalance(rows, ["reason"]), out, ["reason"])
+    return spark.read.parquet(out).select("id", "reason", "action")
 
 
 def ingest_events(raw: DataFrame, out: str, buckets: int = 1) -> tuple[str, str]:
@@ -186,9 +199,7 @@ def ingest_events(raw: DataFrame, out: str, buckets: int = 1) -> tuple[str, str]
     good = good.dropDuplicates(["event_date", sinks.BUCKET, "id"])
     sinks.write_partitioned(good, clean_path, ["event_date"])
 
-    rejected = quality.reasons(raw.where(bad), event_rules(), "id", keep=["id_user", "action", "date_action", "received_at"])
-    rejected = rejected.dropDuplicates(["id", "reason"])
-    sinks.write_partitioned(sinks.rebalance(rejected, ["reason"]), quarantine_path, ["reason"])
+    sinks.write_partitioned(sinks.rebalance(quarantine_rows(raw), ["reason"]), quarantine_path, ["reason"])
     return clean_path, quarantine_path
 
 
