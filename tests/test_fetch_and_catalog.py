@@ -70,3 +70,25 @@ def test_catalog_reset_and_append(spark):
     catalog.reset_table(spark, "tidemark_test.people", schema)
     catalog.append_rows(catalog.rows(spark, [(7, "c")], schema), "tidemark_test.people")
     assert [tuple(r) for r in spark.table("tidemark_test.people").collect()] == [(7, "c")]
+
+
+def test_strict_ingest_raises_after_writing(spark, data_dir, scratch_dir):
+    import os
+
+    import pytest
+
+    root = os.path.join(data_dir, "odd")
+    lake_path = f"{scratch_dir}/lake"
+    with pytest.raises(RP.RejectedDaysError) as err:
+        RP.rates_etl(spark, root, lake_path=lake_path, strict=True)
+    assert "fetch runs produced no rates" in str(err.value)
+    assert lake.read(spark, lake_path).count() > 0  # the good days were written first
+
+
+def test_command_line_lists_jobs(capsys):
+    from tidemark.__main__ import jobs, main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out
+    for name in ("daily_session_hours", "scd_merge", "rates_etl", "streaming_scd_merge"):
+        assert name in listed and name in jobs()
