@@ -328,3 +328,25 @@ def test_split_at_midnight_matches_brute_force(spark):
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert got[k] == pytest.approx(v), k
+
+
+# Units of each currency per one US dollar on 2025-07-01, as published by the
+# rate source for that day (30 codes, alphabetical).
+USD_2025_07_01 = {
+    "AUD": 1.5186, "BGN": 1.6561, "BRL": 5.4289, "CAD": 1.3612, "CHF": 0.7895, "CNY": 7.1621,
+    "CZK": 20.898, "DKK": 6.3173, "EUR": 0.84674, "GBP": 0.72718, "HKD": 7.85, "HUF": 338,
+    "IDR": 16203, "ILS": 3.3711, "INR": 85.56, "ISK": 120.41, "JPY": 142.85, "KRW": 1353.24,
+    "MXN": 18.6825, "MYR": 4.1975, "NOK": 10.0292, "NZD": 1.6362, "PHP": 56.329, "PLN": 3.5938,
+    "RON": 4.2962, "SEK": 9.4488, "SGD": 1.2709, "THB": 32.38, "TRY": 39.854, "ZAR": 17.5843,
+}
+
+
+def test_published_sample_day(spark, scratch_dir):
+    import json
+
+    body = json.dumps({"amount": 1.0, "base": "USD", "date": "2025-07-01", "rates": USD_2025_07_01})
+    resp = spark.createDataFrame([response(1, "2025-07-01", "USD", body)], RATE_RESPONSES)
+    RP.ingest(spark, resp, f"{scratch_dir}/lake", ["USD"])
+    got = {r["currency_code"]: r["rate"] for r in lake.read(spark, f"{scratch_dir}/lake").collect()}
+    assert got == {k: float(v) for k, v in USD_2025_07_01.items()}
+    assert "USD" not in got  # the base itself is not quoted
