@@ -22,7 +22,7 @@ def duck(root: str, sql: str, tables=TABLES) -> pd.DataFrame:
 
 
 def rows(df) -> list[tuple]:
-    """Collect a Spark DataFrame as plain tuples (toArrow keeps years 1000/9999)."""
+    """Collect a Spark DataFrame as plain tuples (collect keeps years 1000 and 9999)."""
     return [tuple(r) for r in df.collect()]
 
 
