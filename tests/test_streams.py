@@ -26,9 +26,12 @@ def test_incremental_equals_full_and_resumes(spark, root, scratch_dir):
     same_rows(rows(again), full)
 
 
-def test_incremental_with_many_cutoffs(spark, root, scratch_dir):
+@pytest.mark.parametrize("compact_every", [None, 2])
+def test_incremental_with_many_cutoffs(spark, root, scratch_dir, compact_every):
     cutoffs = ("2026-10-16 00:00:00", "2026-10-20 12:00:00", "2026-10-24 00:00:00", "2026-10-30 00:00:00")
-    got = streams.incremental_session_hours(spark, root, state=os.path.join(scratch_dir, "s"), cutoffs=cutoffs)
+    got = streams.incremental_session_hours(
+        spark, root, state=os.path.join(scratch_dir, "s"), cutoffs=cutoffs, compact_every=compact_every
+    )
     same_rows(rows(got), rows(sessions.daily_session_hours(spark, root)))
 
 

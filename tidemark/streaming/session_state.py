@@ -18,6 +18,13 @@ user-date (a partial aggregation on read).
 Each update is committed by its delta snapshot.  Applying an update number
 that is already committed does nothing, so a restarted job, or a stream
 replaying its last micro-batch, never counts rows twice.
+
+Every ``compact_every`` updates the store is compacted: the events so far
+(one row per id) and the current result are written once more as
+``events_base/v=N`` and ``results/v=N``, and later reads start from the
+newest compacted version instead of every folder since the beginning.
+Compaction only adds committed folders, so a stop at any point leaves a
+readable store.
 """
 
 from __future__ import annotations
@@ -36,11 +43,14 @@ DELTAS_SCHEMA = "id_user bigint, session_date date, total_hours double, _update
 
 
 class SessionHoursStore:
-    def __init__(self, spark: SparkSession, root: str, as_of, days: int = 10, **split):
+    def __init__(
+        self, spark: SparkSession, root: str, as_of, days: int = 10, compact_every: int | None = 20, **split
+    ):
         self.spark = spark
         self.root = root
         self.as_of = as_of
         self.days = days
+        self.compact_every = compact_every
         self.split = split
 
     @property
@@ -54,12 +64,37 @@ class SessionHoursStore:
     def committed_updates(self) -> list[int]:
         return sorted(snapshots.committed(self.spark, self.deltas_root))
 
+    @staticmethod
+    def _base(folders: dict[int, str], upto: int) -> tuple[int, list[str]]:
+        """The newest compacted version at or below ``upto`` (0 if none)."""
+        usable = [v for v in folders if v <= upto]
+        if not usable:
+            return 0, []
+        v = max(usable)
+        return v, [folders[v]]
+
     def _events(self, upto: int) -> DataFrame | None:
-        paths = [p for v, p in sorted(snapshots.committed(self.spark, self.events_root).items()) if v <= upto]
+        base, paths = self._base(snapshots.committed(self.spark, f"{self.root}/events_base"), upto)
+        paths += [p for v, p in sorted(snapshots.committed(self.spark, self.events_root).items()) if base < v <= upto]
         if not paths:
             return None
         return self.spark.read.schema(EVENTS_SCHEMA).parquet(*paths)
 
+    def compact(self) -> int | None:
+        """Write the events and the result as of the last committed update as
+        compacted versions; returns that update number."""
+        updates = self.committed_updates()
+        if not updates:
+            return None
+        n = updates[-1]
+        bases = snapshots.committed(self.spark, f"{self.root}/events_base")
+        if n not in bases:
+            events = self._events(n).dropDuplicates(["id"])
+            snapshots.publish(events, f"{self.root}/events_base", n)
+        if n not in snapshots.committed(self.spark, f"{self.root}/results"):
+            snapshots.publish(self.result().withColumn(UPDATE, F.lit(n).cast("int")), f"{self.root}/results", n)
+        return n
+
     def apply(self, rows: DataFrame, update: int) -> bool:
         """Fold newly received raw event ``rows`` in as update ``update``.
 
@@ -91,11 +126,16 @@ class SessionHoursStore:
         totals = ss.daily_totals(pairs)
         delta = touched.join(totals, KEY, "left").withColumn(UPDATE, F.lit(update).cast("int"))
         snapshots.publish(delta, self.deltas_root, update)
+        if self.compact_every and update % self.compact_every == 0:
+            self.compact()
         return True
 
     def result(self) -> DataFrame:
         """Current daily hours: the latest delta row per user-date."""
-        paths = [p for _, p in sorted(snapshots.committed(self.spark, self.deltas_root).items())]
+        deltas = snapshots.committed(self.spark, self.deltas_root)
+        top = max(deltas) if deltas else 0
+        base, paths = self._base(snapshots.committed(self.spark, f"{self.root}/results"), top)
+        paths += [p for v, p in sorted(deltas.items()) if v > base]
         if not paths:
             return self.spark.createDataFrame([], "id_user bigint, session_date date, total_hours double")
         deltas = self.spark.read.schema(DELTAS_SCHEMA).parquet(*paths)
