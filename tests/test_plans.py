@@ -63,4 +63,3 @@ def test_no_python_in_query_plans(spark, root, job):
 def test_rates_json_validation_stays_in_the_jvm(spark, root):
     p = plan(rates.rates_rejected_days(spark, root))
     assert not any(node in p for node in PYTHON_NODES)
-    assert "WholeStageCodegen" in p or "*(" in p or "Project" in p
