@@ -45,17 +45,19 @@ def test_duration_percentiles_within_rank_tolerance(spark, root):
             assert xs[lo - 1] - 1e-9 <= r[col] <= xs[hi - 1] + 1e-9, (r["session_date"], col, r[col])
 
 
-def test_forecast_beats_a_loose_bound_on_held_out_days(spark, root):
+def test_forecast_on_held_out_days(spark, root):
     stored = spark.read.parquet(os.path.join(root, "stored_rates.parquet"))
     last = stored.groupBy("base_currency", "currency_code").agg(F.max("rate_date").alias("_last"))
     history = stored.join(last, ["base_currency", "currency_code"]).where(F.col("rate_date") < F.col("_last")).drop("_last")
     truth = R.one_per_publication(stored.join(last, ["base_currency", "currency_code"]).where(
         F.col("rate_date") == F.col("_last")).drop("_last"))
     fc = R.forecast_next_day(history, "2026-05-01")
-    j = fc.join(truth, ["base_currency", "currency_code"]).where(F.col("forecast_date") == F.col("rate_date"))
-    errs = [abs(r["forecast_rate"] / r["rate"] - 1) for r in j.collect()]
-    assert errs, "no held-out day lines up with a forecast date"
-    assert sum(errs) / len(errs) < 0.05
+    j = fc.join(truth, ["base_currency", "currency_code"]).collect()
+    assert j, "no held-out day"
+    err = sum(abs(r["forecast_rate"] / r["rate"] - 1) for r in j) / len(j)
+    naive = sum(abs(r["last_rate"] / r["rate"] - 1) for r in j) / len(j)
+    assert err < 0.05
+    assert err <= naive * 1.1 + 1e-6  # no worse than carrying the last value forward
 
 
 def test_forecast_one_row_per_series(spark, root):

@@ -288,20 +288,23 @@ def next_business_day(d) -> F.Column:
     return F.when(dow == 6, F.date_add(c, 3)).when(dow == 7, F.date_add(c, 2)).otherwise(F.date_add(c, 1))
 
 
-def forecast_next_day(stored: DataFrame, origin, window_days: int = 30) -> DataFrame:
+def forecast_next_day(stored: DataFrame, origin, window_days: int | None = None) -> DataFrame:
     """Forecast each rate for the next publication day.
 
-    The forecast continues the last published value along the log-linear drift
-    fitted over the last ``window_days`` publication days of the series:
-    ``rate_last * exp(slope * gap)``.  Series with a single value carry it
-    forward unchanged (slope 0).
+    A random walk with drift: the last published value moved along the
+    log-linear drift fitted over the series (or its last ``window_days``
+    publication days), ``rate_last * exp(slope * gap)``.  Exchange rates are
+    close to a random walk, so the drift is kept from the whole history by
+    default, where it is small and stable; short windows chase noise.  A
+    series with a single value is carried forward unchanged.
     """
     vals = one_per_publication(stored)
     series = ["base_currency", "currency_code"]
-    w = Window.partitionBy(*series).orderBy(F.col("rate_date").desc())
-    recent = vals.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= window_days)
+    if window_days is not None:
+        w = Window.partitionBy(*series).orderBy(F.col("rate_date").desc())
+        vals = vals.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= window_days)
     x = F.datediff("rate_date", F.lit(tm.as_date(origin))).cast("double")
-    fit = recent.groupBy(*series).agg(
+    fit = vals.groupBy(*series).agg(
         F.count(F.lit(1)).alias("n_points"),
         F.coalesce(F.regr_slope(F.log("rate"), x), F.lit(0.0)).alias("slope"),
         F.max_by(F.struct("rate_date", "rate"), "rate_date").alias("_last"),

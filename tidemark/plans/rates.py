@@ -232,7 +232,7 @@ def rate_trend_regression(spark: SparkSession, root: str, origin=TREND_ORIGIN) -
     return R.trend(read_stored_rates(spark, root), origin)
 
 
-def rate_forecast_next_day(spark: SparkSession, root: str, origin=TREND_ORIGIN, window_days: int = 30) -> DataFrame:
+def rate_forecast_next_day(spark: SparkSession, root: str, origin=TREND_ORIGIN, window_days: int | None = None) -> DataFrame:
     """Forecast of each rate for the next publication day from its recent drift."""
     return R.forecast_next_day(read_stored_rates(spark, root), origin, window_days)
 
