@@ -214,7 +214,8 @@ def merge(
         F.when(matched & t2, lit_l).otherwise(F.col(spec.valid_to)).alias(spec.valid_to),
     )
 
-    still_current = updated.where(is_current(spec)).select(spec.key)
+    # One row per key: a key with many current rows must not skew the anti join.
+    still_current = updated.where(is_current(spec)).select(spec.key).distinct()
     inserted = split.accepted.join(still_current, spec.key, "left_anti").select(
         surrogate_key(F.col(spec.key), L, keys).alias(spec.surrogate),
         F.col(spec.key),
@@ -232,7 +233,14 @@ def change_report(dim: DataFrame, staging: DataFrame, spec: DimensionSpec = USER
     current rows for a key, the strongest change any of them earns wins."""
     split = split_staging(staging, spec)
     staged = split.accepted.select(F.col(spec.key), *[F.col(c).alias("s_" + c) for c in spec.attributes])
-    current = dim.where(is_current(spec) & F.col(spec.key).isNotNull()).withColumn("_cur", F.lit(True))
+    # Identical current rows of a key collapse first (a partial aggregate), so a
+    # key with many current rows does not skew the join.
+    current = (
+        dim.where(is_current(spec) & F.col(spec.key).isNotNull())
+        .select(spec.key, *spec.attributes)
+        .distinct()
+        .withColumn("_cur", F.lit(True))
+    )
     t2, t1 = change_flags(spec, null_safe=False)
     rank = F.when(F.col("_cur").isNull(), 0).when(t2, 3).when(t1, 2).otherwise(1)
     scored = staged.join(current, spec.key, "left").select(spec.key, rank.alias("_r"))
@@ -270,7 +278,8 @@ def point_in_time(
     equi-join on the business key with the interval as a join condition, then
     one partial aggregation per fact.  Adaptive execution splits a key with
     very many facts across tasks (skew join) and broadcasts the versions when
-    they are measured small.
+    they are measured small.  Within a key the join compares each fact with
+    the key's versions, whose number grows only with that key's changes.
     """
     versions = dim.where(
         F.col(spec.key).isNotNull() & F.col(spec.valid_from).isNotNull() & F.col(spec.valid_to).isNotNull()
