@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
-    python -m tidemark JOB ROOT [--master local[8]] [--show 20] [--save PATH]
+    python -m tidemark JOB ROOT [--set NAME=VALUE ...] [--master local[8]] [--show 20] [--save PATH]
 
-``ROOT`` is the folder holding the input tables.  The job's result is shown,
-or saved as Parquet with ``--save``.  ``python -m tidemark --list`` prints the
-jobs with their one-line descriptions.
+``ROOT`` is the folder holding the input tables.  ``--set`` passes a job
+option, such as ``--set as_of="2026-10-24 12:00:00" --set days=7`` (whole
+numbers are passed as numbers).  The job's result is shown, or saved as
+Parquet with ``--save``.  ``python -m tidemark --list`` prints the jobs with
+their one-line descriptions.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--show", type=int, default=20)
     p.add_argument("--save", default=None)
     p.add_argument("--list", action="store_true")
+    p.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     args = p.parse_args(argv)
     registry = jobs()
     if args.list or not args.job:
@@ -49,8 +52,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.root:
         p.error(f"unknown job {args.job!r} or missing ROOT; see --list")
+    options = {}
+    for item in args.set:
+        name, _, value = item.partition("=")
+        options[name] = int(value) if value.lstrip("-").isdigit() else value
     spark = build_session(args.master)
-    result = registry[args.job](spark, args.root)
+    result = registry[args.job](spark, args.root, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
