@@ -89,7 +89,11 @@ def streaming_events_ingest(spark: SparkSession, root: str, out: str | None = No
     out = out or storage.fresh_dir(spark, "streaming_events_ingest")
     landing = replay.land_once(read_session_events(spark, root), "received_at", f"{out}/landing", slices)
     paths = EventStreamPaths(f"{out}/clean", f"{out}/quarantine", f"{out}/checkpoints")
-    for q in start_ingest(_landed_stream(spark, landing, SESSION_EVENTS), paths, EVENT_COLUMNS):
+    # Files of one slice come in any order: allow lateness of a whole slice.
+    span = replay.landed_span(spark, landing) or 0
+    lateness = f"{int(max(3600, span * 1.01 + 60))} seconds"
+    stream = _landed_stream(spark, landing, SESSION_EVENTS)
+    for q in start_ingest(stream, paths, EVENT_COLUMNS, lateness=lateness):
         q.awaitTermination()
     return spark.read.parquet(paths.clean).select(*CLEAN_COLUMNS)
 
@@ -99,7 +103,8 @@ def streaming_scd_merge(spark: SparkSession, root: str, out: str | None = None,
     out = out or storage.fresh_dir(spark, "streaming_scd_merge")
     stg = read_stg_user(spark, root)
     n_batches = stg.select("batch_id").distinct().count()
-    landing = replay.land_once(stg, "batch_id", f"{out}/landing", max(1, n_batches))
+    # One file per slice: a staging batch must reach the merge whole.
+    landing = replay.land_once(stg, "batch_id", f"{out}/landing", max(1, n_batches), files_per_slice=1)
     job = DimensionStream(spark, f"{out}/state", lambda: read_dim_user(spark, root), null_safe)
     job.start(_landed_stream(spark, landing, STG_USER), f"{out}/checkpoint").awaitTermination()
     return job.current()
