@@ -3,6 +3,7 @@ resumption after a stop."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from tidemark.plans import dimension
 from tidemark.sources.dimension_store import DimensionStore
 from tidemark.sources.tables import read_dim_user, read_stg_user
 
+END = dt.datetime(9999, 12, 31, 23, 59, 59)
+
 
 def _batches(spark, root):
     stg = read_stg_user(spark, root)
@@ -52,3 +55,21 @@ def test_one_current_row_per_key_after_clean_merges(spark, data_dir):
     before = dimension.dim_check_current_unique(spark, root).count()
     dup = out.where(scd.is_current() & F.col("user_bk").isNotNull()).groupBy("user_bk").count().where("count > 1")
     assert dup.count() <= before
+
+
+def test_quarantine_commits_with_its_version(spark, scratch_dir):
+    # Made-up keys and names for the test.
+    dim = spark.createDataFrame(
+        [("k1", "u1", "A", "X", "P", dt.datetime(2024, 1, 1), END)],
+        "user_sk string, user_bk string, name string, country string, city string, "
+        "_valid_from timestamp_ntz, _valid_to timestamp_ntz",
+    )
+    stg = spark.createDataFrame(
+        [("u1", "B", "X", "P"), ("u2", "C", "Y", "Q"), ("u2", "D", "Y", "Q"), (None, "E", "Z", "R")],
+        "user_bk string, name string, country string, city string",
+    )
+    store = DimensionStore(spark, scratch_dir, lambda: dim)
+    store.apply(stg, dt.datetime(2025, 1, 1), 1)
+    q = sorted((r["user_bk"] or "", r["name"], r["reason"]) for r in store.quarantine(1).collect())
+    assert q == [("", "E", "null_key"), ("u2", "C", "repeated_key"), ("u2", "D", "repeated_key")]
+    assert [(r["user_bk"], r["name"]) for r in store.snapshot().collect()] == [("u1", "B")]

@@ -1,9 +1,9 @@
 """User dimension jobs: merges of staging batches, lookups and checks.
 
 The dimension is never updated in place.  A merge commits a new version that
-rewrites only the current rows and appends the rows it expired (see
-``tidemark.sources.dimension_store``); set-aside staging rows go to a
-quarantine of the same version.
+rewrites only the current rows and appends the rows it expired, and holds
+the set-aside staging rows of that batch (see
+``tidemark.sources.dimension_store``).
 """
 
 from __future__ import annotations
@@ -38,15 +38,15 @@ def _merge_one(spark: SparkSession, root: str, batch_id: int, null_safe: bool, o
     staging = read_stg_user(spark, root).where(F.col("batch_id") == batch_id)
     out = out or storage.fresh_dir(spark, label)
     store = _store(spark, root, out)
-    store.apply(staging, load_time(staging), batch_id, null_safe, quarantine=f"{out}/quarantine")
+    store.apply(staging, load_time(staging), batch_id, null_safe)
     return store.snapshot()
 
 
 def scd_merge(spark: SparkSession, root: str, batch_id: int = 1, out: str | None = None) -> DataFrame:
     """Merge one staging batch into the dimension (SQL NULL semantics).
 
-    The next dimension is committed as a new version under ``out``; staging
-    rows set aside go to ``out/quarantine``.
+    The next dimension is committed as a new version under ``out``, with the
+    staging rows set aside in the same commit (``DimensionStore.quarantine``).
     """
     return _merge_one(spark, root, batch_id, False, out, "scd_merge")
 
@@ -71,7 +71,7 @@ def scd_merge_batches(spark: SparkSession, root: str, out: str | None = None, nu
     store = _store(spark, root, out)
     for b in batches:
         bid = b["batch_id"]
-        store.apply(stg.where(F.col("batch_id") == bid), b["L"], bid, null_safe, quarantine=f"{out}/quarantine")
+        store.apply(stg.where(F.col("batch_id") == bid), b["L"], bid, null_safe)
     return store.snapshot()
 
 

@@ -6,10 +6,12 @@ changes again.  So each merge reads just the current rows of the previous
 version and writes one version folder with two parts:
 
 * ``slot=current``: the current rows after the merge;
-* ``slot=closed``: the rows this merge expired.
+* ``slot=closed``: the rows this merge expired;
+* ``slot=quarantine``: the staging rows set aside, with their ``reason``.
 
-Both parts are written by one job, so the version commits atomically (its
-``_SUCCESS`` marker, see ``tidemark.sources.snapshots``).  The whole
+All parts are written by one job, so the version commits atomically (its
+``_SUCCESS`` marker, see ``tidemark.sources.snapshots``), quarantine
+included.  The whole
 dimension at version ``N`` is the history of the base table, the closed parts
 of versions up to ``N`` and the current part of version ``N``.  The cost of a
 merge grows with the number of keys, not with the length of their history.
@@ -22,6 +24,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators import scd
 from tidemark.sources import snapshots
@@ -29,6 +32,7 @@ from tidemark.sources.tables import DIM_USER
 
 PART = "slot"
 COLUMNS = [f.name for f in DIM_USER.fields]
+QUARANTINE_SCHEMA = T.StructType([*DIM_USER.fields, T.StructField("reason", T.StringType())])
 
 
 class DimensionStore:
@@ -84,14 +88,17 @@ class DimensionStore:
         parts = history.unionByName(self.current(version))
         return parts.unionByName(self._read(closed)) if closed else parts
 
-    def apply(
-        self,
-        staging: DataFrame,
-        load_ts: dt.datetime,
-        version: int,
-        null_safe: bool = False,
-        quarantine: str | None = None,
-    ) -> bool:
+    def quarantine(self, version: int | None = None) -> DataFrame:
+        """Staging rows set aside by the merge of ``version`` (the latest by default)."""
+        versions = self.versions()
+        version = max(versions) if version is None and versions else version
+        path = self._part(versions[version], "quarantine") if version in versions else None
+        if path is None:
+            return self.spark.createDataFrame([], QUARANTINE_SCHEMA).select(self.spec.key, *self.spec.attributes, "reason")
+        rows = self.spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+        return rows.select(self.spec.key, *self.spec.attributes, "reason")
+
+    def apply(self, staging: DataFrame, load_ts: dt.datetime, version: int, null_safe: bool = False) -> bool:
         """Merge one staging batch as ``version``; False if already committed.
 
         Versions must be applied in increasing order.
@@ -102,9 +109,15 @@ class DimensionStore:
         if versions and version < max(versions):
             raise ValueError(f"version {version} is older than the committed version {max(versions)}")
         res = scd.merge(self.current(), staging, load_ts, spec=self.spec, null_safe=null_safe)
-        if quarantine:
-            snapshots.publish(res.rejected.withColumn("batch_version", F.lit(version)), quarantine, version)
         part = F.when(scd.is_current(self.spec), F.lit("current")).otherwise(F.lit("closed"))
-        out = res.dimension.select(*COLUMNS).withColumn(PART, part)
-        snapshots.publish(out, self.versions_root, version, partition_by=[PART])
+        merged = res.dimension.select(*COLUMNS, F.lit(None).cast("string").alias("reason"), part.alias(PART))
+        rejected = res.rejected.select(
+            *[
+                F.col(c) if c in res.rejected.columns else F.lit(None).cast(DIM_USER[c].dataType).alias(c)
+                for c in COLUMNS
+            ],
+            "reason",
+            F.lit("quarantine").alias(PART),
+        )
+        snapshots.publish(merged.unionByName(rejected), self.versions_root, version, partition_by=[PART])
         return True

@@ -20,9 +20,8 @@ from tidemark.sources.dimension_store import DimensionStore
 
 
 class DimensionStream:
-    """Merge state under ``root``: one committed dimension version per batch
-    (``tidemark.sources.dimension_store``) and ``quarantine/v=<batch_id>``
-    set-aside staging rows."""
+    """Merge state under ``root``: one committed dimension version per batch,
+    set-aside staging rows included (``tidemark.sources.dimension_store``)."""
 
     def __init__(self, spark: SparkSession, root: str, initial: Callable[[], DataFrame], null_safe: bool = False):
         self.spark = spark
@@ -39,7 +38,7 @@ class DimensionStream:
         latest = self.store.latest()
         if latest is not None and batch_id <= latest:
             return False
-        return self.store.apply(staging, load_ts, batch_id, self.null_safe, quarantine=f"{self.root}/quarantine")
+        return self.store.apply(staging, load_ts, batch_id, self.null_safe)
 
     def on_micro_batch(self, rows: DataFrame, _epoch: int) -> None:
         # One row per staging batch in this micro-batch: a handful at most.
