@@ -104,10 +104,17 @@ def log_counts(spark: SparkSession, counts_path: str, limit: int = 10_000) -> No
     """Log the rows written per partition (the first ``limit`` partitions; the
     full list stays in the counts table) and the totals."""
     counts = spark.read.parquet(counts_path)
-    for r in counts.orderBy(*lake.PARTITIONS).limit(limit).toLocalIterator():
+    n_parts = n_rows = 0
+    for r in counts.orderBy(*lake.PARTITIONS).limit(limit + 1).toLocalIterator():
+        n_parts += 1
+        if n_parts > limit:
+            break
+        n_rows += r["n_rows"]
         log.info("rate ingest wrote %s rows to base_currency=%s/date=%s", r["n_rows"], r["base_currency"], r["date"])
-    total = counts.agg(F.count(F.lit(1)), F.sum("n_rows")).first()
-    log.info("rate ingest wrote %s partitions, %s rows", total[0], total[1])
+    if n_parts > limit:
+        total = counts.agg(F.count(F.lit(1)), F.sum("n_rows")).first()
+        n_parts, n_rows = total[0], total[1]
+    log.info("rate ingest wrote %s partitions, %s rows", n_parts, n_rows)
 
 
 def seed_lake(spark: SparkSession, stored: DataFrame, lake_path: str) -> str:
