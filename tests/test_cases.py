@@ -350,3 +350,42 @@ def test_published_sample_day(spark, scratch_dir):
     got = {r["currency_code"]: r["rate"] for r in lake.read(spark, f"{scratch_dir}/lake").collect()}
     assert got == {k: float(v) for k, v in USD_2025_07_01.items()}
     assert "USD" not in got  # the base itself is not quoted
+
+
+@pytest.mark.parametrize(
+    "rates_json, reason",
+    [
+        ('{"AUD":"1.5"}', "bad_rate"),  # a number written as text
+        ('{"AUD":true}', "bad_rate"),
+        ('{"AUD":null}', "bad_rate"),
+        ('{"AUD":{"x":1}}', "bad_rate"),
+        ('{"AUD":[1]}', "bad_rate"),
+        ('{"AUD":-0.5e-3,"BGN":12}', None),
+        ('{"A\\":B":1.5}', None),  # a code with an escaped quote
+        ('{"AUD":1.5,"AUD":"x"}', "bad_rate"),  # a bad rate is reported before a repeat
+        ('{"AUD":1.5,"AUD":1.5}', "repeated_code"),
+        ("[]", "no_rates"),
+        ('"{}"', "no_rates"),
+    ],
+)
+def test_rate_body_rules(spark, rates_json, reason):
+    from pyspark.sql import functions as F
+
+    from tidemark.functions import rates_json as rj
+
+    body = '{"date":"2025-07-01","rates":%s}' % rates_json
+    got = spark.createDataFrame([(body,)], "body string").select(rj.rejection(F.lit(200), F.col("body"))).first()[0]
+    assert got == reason
+
+
+def test_many_codes_in_one_body(spark):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from tidemark.functions import rates_json as rj
+
+    body = json.dumps({"date": "2025-07-01", "rates": {f"C{i:05d}": 1 + i / 7 for i in range(20000)}})
+    df = spark.createDataFrame([(body,)], "body string")
+    r = df.select(rj.rejection(F.lit(200), F.col("body")).alias("why"), F.size(rj.rates(F.col("body"))).alias("n")).first()
+    assert r["why"] is None and r["n"] == 20000

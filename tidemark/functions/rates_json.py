@@ -9,9 +9,10 @@ non-empty object of distinct codes whose values are all JSON numbers, and
 Everything here is built from Spark's JSON functions, so validation runs in
 the JVM inside whole-stage code generation; no Python touches the bodies.
 ``get_json_object`` returns an object value re-serialized in compact form
-(strings quoted, numbers bare), which lets a regular expression decide
-whether every rate is a number, and ``json_object_keys`` lists keys with
-repeats, which finds a code given twice.
+(strings quoted, numbers bare, no blanks), so a value that is not a number is
+a ``":`` followed by anything but a digit or a minus sign; that test is a
+linear scan, whatever the number of codes.  ``json_object_keys`` lists keys
+with repeats, which finds a code given twice.
 """
 
 from __future__ import annotations
@@ -28,10 +29,9 @@ REPEATED_CODE = "repeated_code"
 BAD_DATE = "bad_date"
 REASONS = (FETCH_FAILED, BAD_JSON, NO_RATES, BAD_RATE, REPEATED_CODE, BAD_DATE)
 
-_STRING = r'"(?:[^"\\]|\\.)*"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-# A compact JSON object whose every value is a number.
-NUMERIC_OBJECT = rf"^\{{{_STRING}:{_NUMBER}(?:,{_STRING}:{_NUMBER})*\}}$"
+# In a compact JSON object: a key's closing quote (not an escaped one) and a
+# colon, then a value that does not start like a number.
+NON_NUMBER_VALUE = r'(^|[^\\])":[^-0-9]'
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 RATES_MAP = "map<string,double>"
@@ -65,7 +65,7 @@ def rejection(status: Column, body: Column) -> Column:
         p["codes"].isNotNull() & p["rates_raw"].startswith("{")
     )
     no_rates = p["rates_raw"].isNull() | ~F.coalesce(is_object, F.lit(False)) | (F.size(p["codes"]) == 0)
-    bad_rate = ~p["rates_raw"].rlike(NUMERIC_OBJECT)
+    bad_rate = p["rates_raw"].rlike(NON_NUMBER_VALUE)
     repeated = F.size(p["codes"]) != F.size(F.array_distinct(p["codes"]))
     bad_date = p["date_raw"].isNotNull() & (
         ~p["date_raw"].rlike(ISO_DATE) | F.try_to_date(p["date_raw"], "yyyy-MM-dd").isNull()
