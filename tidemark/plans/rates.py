@@ -105,7 +105,8 @@ def log_counts(spark: SparkSession, counts_path: str, limit: int = 10_000) -> No
     full list stays in the counts table) and the totals."""
     counts = spark.read.parquet(counts_path)
     n_parts = n_rows = 0
-    for r in counts.orderBy(*lake.PARTITIONS).limit(limit + 1).toLocalIterator():
+    # At most limit + 1 rows reach the driver.
+    for r in counts.orderBy(*lake.PARTITIONS).limit(limit + 1).collect():
         n_parts += 1
         if n_parts > limit:
             break
