@@ -66,9 +66,9 @@ class DimensionStore:
     def _read(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(DIM_USER).parquet(*paths).select(*COLUMNS)
 
-    def current(self, version: int | None = None) -> DataFrame:
+    def current(self, version: int | None = None, versions: dict[int, str] | None = None) -> DataFrame:
         """Matchable current rows (non-NULL key, open end) at ``version``."""
-        versions = self.versions()
+        versions = self.versions() if versions is None else versions
         version = max(versions) if version is None and versions else version
         if version is None:
             return self.base().where(self._matchable()).select(*COLUMNS)
@@ -83,9 +83,9 @@ class DimensionStore:
         version = max(versions) if version is None and versions else version
         history = self.base().where(~self._matchable()).select(*COLUMNS)
         if version is None:
-            return history.unionByName(self.current())
+            return history.unionByName(self.current(versions=versions))
         closed = [p for v, f in sorted(versions.items()) if v <= version for p in [self._part(f, "closed")] if p]
-        parts = history.unionByName(self.current(version))
+        parts = history.unionByName(self.current(version, versions))
         return parts.unionByName(self._read(closed)) if closed else parts
 
     def quarantine(self, version: int | None = None) -> DataFrame:
@@ -108,7 +108,7 @@ class DimensionStore:
             return False
         if versions and version < max(versions):
             raise ValueError(f"version {version} is older than the committed version {max(versions)}")
-        res = scd.merge(self.current(), staging, load_ts, spec=self.spec, null_safe=null_safe)
+        res = scd.merge(self.current(versions=versions), staging, load_ts, spec=self.spec, null_safe=null_safe)
         part = F.when(scd.is_current(self.spec), F.lit("current")).otherwise(F.lit("closed"))
         merged = res.dimension.select(*COLUMNS, F.lit(None).cast("string").alias("reason"), part.alias(PART))
         rejected = res.rejected.select(
