@@ -58,3 +58,20 @@ def test_streaming_scd_merge(spark, root, scratch_dir):
 def test_streaming_rates_ingest(spark, root, scratch_dir):
     got = streams.streaming_rates_ingest(spark, root, out=scratch_dir, slices=6)
     same_rows(rows(got), rows(rates.rates_etl(spark, root)))
+
+
+def test_events_ingest_rerun_replaces_output(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    first = sessions.events_ingest(spark, root, out=scratch_dir).count()
+    second = sessions.events_ingest(spark, root, out=scratch_dir).count()
+    assert first == second == sessions.events_deduplicate(spark, root).where(
+        "id_user IS NOT NULL AND date_action IS NOT NULL AND (action IS NULL OR action IN ('open', 'close'))"
+    ).count()
+
+
+def test_rates_etl_rerun_on_the_same_lake(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    lake_path = os.path.join(scratch_dir, "lake")
+    once = rows(rates.rates_etl(spark, root, lake_path=lake_path))
+    twice = rows(rates.rates_etl(spark, root, lake_path=lake_path))
+    same_rows(twice, once)
