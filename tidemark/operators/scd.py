@@ -344,7 +344,8 @@ def check_intervals(dim: DataFrame, spec: DimensionSpec = USER_DIM, **split) ->
         F.max(spec.valid_to).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_end"),
     )
     if was_split:
-        pieces = swept.where(F.col(SPLIT)).groupBy(key, PIECE).agg(
+        # From the pieced rows, not the window's output: the sort runs once.
+        pieces = pieced.where(F.col(SPLIT)).groupBy(key, PIECE).agg(
             F.min(spec.valid_from).alias("_pmin"), F.max(spec.valid_to).alias("_pmax")
         )
         wk = Window.partitionBy(key).orderBy(PIECE)

@@ -12,9 +12,10 @@ such keys instead:
 2. A hot key's time span is cut into ``ceil(n / split_rows)`` equal pieces;
    other keys form a single piece.  The window runs over ``(key, piece)``, so
    no task holds more than about ``split_rows`` rows of a key.
-3. The first and last row of each hot piece are collected (a few rows per
-   piece), neighbouring pieces are linked with a window over the key, and the
-   result is joined back to the rows at piece edges.
+3. The first and last row of each hot piece are found with a partial
+   aggregation (two rows per piece and map task cross the shuffle),
+   neighbouring pieces are linked with a window over the key, and the result
+   is joined back on ``(key, piece)`` to fill the neighbours at piece edges.
 
 If more than ``max_split_keys`` keys are hot, every key is cut into pieces of
 ``fallback_piece`` width instead, which is exact as well.
@@ -143,10 +144,15 @@ def with_neighbors(
         out = out.drop(PIECE)
         return out if previous else out.drop(PREV)
 
-    # Link the pieces of split keys: first and last row of each piece.
-    at_edge = F.col(NEXT).isNull() | F.col(PREV).isNull()
-    edges_src = out.where(F.col(SPLIT) & at_edge)
-    edges = edges_src.groupBy(key, PIECE).agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
+    # Link the pieces of split keys: first and last row of each piece.  They
+    # come from a partial aggregation over the pieced rows, not from the
+    # window's output, so the sort behind the window runs once.  Copies of a
+    # delivery do not change a minimum or a maximum.
+    edges = (
+        pieced.where(F.col(SPLIT))
+        .groupBy(key, PIECE)
+        .agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
+    )
     wk = Window.partitionBy(key).orderBy(PIECE)
     links = edges.select(
         key,
