@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination
+from tidemark.llm import language_id as languages
 from tidemark.llm import line_dedup as lines
 from tidemark.llm import packing
 from tidemark.llm import sharding as shards
 from tidemark.llm import simhash
+from tidemark.llm import substring_dedup as passages
 from tidemark.llm import toxicity as toxic
+from tidemark.llm import vector_search
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -57,9 +60,8 @@ def held_out(folds: int, fold: int) -> Column:
 
 def toxicity_model(spark: SparkSession, root: str, docs: DataFrame):
     """Toxicity learned from the labelled part of ``docs`` that is not held out."""
-    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
-    known = docs.select("doc_id", "text").where(~held_out(5, 0)).join(labels, "doc_id")
-    return toxic.learn(known.select("text", "toxic"))
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out(5, 0))
+    return toxic.learn(docs.select("doc_id", "text"), labels)
 
 
 def toxicity(spark: SparkSession, root: str) -> DataFrame:
@@ -74,3 +76,22 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_decontamination(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark question, with the question."""
     return decontamination.find_questions(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def language_id(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones."""
+    docs = documents(spark, root)
+    trees = languages.learn(docs.where(~held_out(3, 1)).select("doc_id", "text", "lang"))
+    out = languages.predict(docs, trees)
+    return out.select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return vector_search.nearest(spark.read.parquet(f"{root}/embeddings.parquet"), every=20, k=20)
+
+
+def substring_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the 50-word passages that occur in an earlier one."""
+    out = passages.remove_repeats(documents(spark, root))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

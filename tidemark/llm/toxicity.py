@@ -29,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.staging import written
+
 #: labelled documents used for learning, at most
 LABELLED_ROWS = 10_000
 #: learned insults, at most
@@ -150,23 +152,24 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def learn(labelled: DataFrame) -> tuple[dict[str, float], np.ndarray]:
-    """Insult weights and curve from ``text, toxic`` rows.
+def learn(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], np.ndarray]:
+    """Insult weights and curve from ``doc_id, text`` and ``doc_id, toxic`` rows.
 
-    Rows without a label are left out. At most ``LABELLED_ROWS`` are used, picked
-    by a hash of their words' hashes; near copies share that hash, and one of
-    them is used, so that a text copied often does not count often.
+    At most ``LABELLED_ROWS`` labels are used, picked by a hash of the id; rows
+    without a label are left out. Near copies share the least hash of their
+    words, and one of them is used, so that a text copied often does not count
+    often.
     """
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(LABELLED_ROWS)
+    rows = docs.join(F.broadcast(known), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
     least = F.array_min(F.transform(F.split("text", " "), lambda w: F.xxhash64(w)))
-    picked = (
-        labelled.where("toxic in (0, 1)")
-        .select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-        .groupBy(F.xxhash64(least).alias("pick"))
-        .agg(F.min_by("text", F.struct("toxic", F.xxhash64("text"))).alias("text"), F.min("toxic").alias("toxic"))
-        .orderBy("pick")
-        .limit(LABELLED_ROWS)
-        .select("text", "toxic")
-        .repartition(2 * labelled.sparkSession.sparkContext.defaultParallelism, F.xxhash64("text"))
+    picked = written(
+        rows.groupBy(F.xxhash64(least).alias("pick"))
+        .agg(F.min(F.struct("toxic", "text")).alias("row"))
+        .select("row.text", "row.toxic")
+        .repartition(2 * docs.sparkSession.sparkContext.defaultParallelism, F.xxhash64("text")),
+        "labelled-texts",
     )
     counts = {r["toxic"]: r["count"] for r in picked.groupBy("toxic").count().collect()}
     insults = _learned(picked, counts.get(1, 0), counts.get(0, 0)) if len(counts) == 2 else {}
