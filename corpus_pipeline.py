@@ -32,9 +32,10 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, once."""
     groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first"))
-    kept = docs.join(first.distinct(), docs["doc_id"].eqNullSafe(F.col("first")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct("doc_id").alias("_key"))
+    # a struct is never NULL, so documents without an id take part in the join
+    kept = docs.withColumn("_key", F.struct("doc_id")).join(first.distinct(), "_key", "left_semi")
+    return kept.dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_benchmark_questions(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
