@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import decontamination
 from tidemark.llm import language_id as languages
 from tidemark.llm import line_dedup as lines
+from tidemark.llm import lm_scoring as lm
 from tidemark.llm import packing
 from tidemark.llm import sharding as shards
 from tidemark.llm import simhash
@@ -95,3 +96,9 @@ def substring_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the 50-word passages that occur in an earlier one."""
     out = passages.remove_repeats(documents(spark, root))
     return out.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def lm_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of every document by a model of nine tenths of them."""
+    docs = documents(spark, root).select("doc_id", "text", "lang", (~held_out(10, 0)).alias("learn"))
+    return lm.score(docs).withColumn("held_out", held_out(10, 0))
