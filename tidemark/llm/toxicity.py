@@ -157,15 +157,16 @@ def learn(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], np.ndar
 
     At most ``LABELLED_ROWS`` labels are used, picked by a hash of the id; rows
     without a label are left out. Near copies share the least hash of their
-    words, and one of them is used, so that a text copied often does not count
+    word pairs, and one of them is used, so that a text copied often does not count
     often.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(LABELLED_ROWS)
     rows = docs.join(F.broadcast(known), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    least = F.array_min(F.transform(F.split("text", " "), lambda w: F.xxhash64(w)))
+    words = F.split("text", " ")
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
     picked = written(
-        rows.groupBy(F.xxhash64(least).alias("pick"))
+        rows.groupBy(F.array_min(pairs).alias("pick"))
         .agg(F.min(F.struct("toxic", "text")).alias("row"))
         .select("row.text", "row.toxic")
         .repartition(2 * docs.sparkSession.sparkContext.defaultParallelism, F.xxhash64("text")),
