@@ -3,12 +3,16 @@ without double counting when run again on the same state."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
 from tests.support import rows, same_rows
 from tidemark.plans import dimension, rates, sessions, streams
+from tidemark.sources.tables import DIM_USER, SESSION_EVENTS, STG_USER
+from tidemark.streaming.dimension import DimensionStream
+from tidemark.streaming.rates import RateStream
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +79,72 @@ def test_rates_etl_rerun_on_the_same_lake(spark, data_dir, scratch_dir):
     once = rows(rates.rates_etl(spark, root, lake_path=lake_path))
     twice = rows(rates.rates_etl(spark, root, lake_path=lake_path))
     same_rows(twice, once)
+
+
+# Tables that grow between runs; their rows are made up for the tests.
+
+AS_OF = "2026-10-24 12:00:00"
+
+
+def _event(i, user, action, at, received=None):
+    at = dt.datetime.fromisoformat(f"2026-10-{at}")
+    return (i, user, action, at, dt.datetime.fromisoformat(f"2026-10-{received}") if received else at)
+
+
+def _write_events(spark, folder, rows, mode="append"):
+    spark.createDataFrame(rows, SESSION_EVENTS).coalesce(1).write.mode(mode).parquet(f"{folder}/session_events.parquet")
+
+
+def test_incremental_takes_new_rows_and_a_later_clock(spark, scratch_dir):
+    state = f"{scratch_dir}/state"
+    _write_events(spark, scratch_dir, [_event(1, 5, "open", "23 10:00"), _event(2, 6, "open", "14 09:00"), _event(3, 6, "close", "14 10:00")])
+    first = streams.incremental_session_hours(spark, scratch_dir, state=state, as_of=AS_OF)
+    same_rows(rows(first), rows(sessions.daily_session_hours(spark, scratch_dir, as_of=AS_OF)))
+    _write_events(spark, scratch_dir, [_event(4, 5, "close", "23 11:30", "24 02:00"), _event(5, 7, "open", "24 01:00")])
+    second = streams.incremental_session_hours(spark, scratch_dir, state=state, as_of=AS_OF)
+    same_rows(rows(second), rows(sessions.daily_session_hours(spark, scratch_dir, as_of=AS_OF)))
+    later = "2026-10-26 12:00:00"
+    third = streams.incremental_session_hours(spark, scratch_dir, state=state, as_of=later)
+    expected = rows(sessions.daily_session_hours(spark, scratch_dir, as_of=later))
+    assert len(expected) == 2
+    same_rows(rows(third), expected)
+
+
+def test_event_stream_takes_late_and_new_rows_once(spark, scratch_dir):
+    _write_events(spark, scratch_dir, [_event(i, 5, "open", f"{10 + i} 10:00") for i in range(1, 9)] + [_event(9, 5, "open", "11 09:00", "20 10:00")])
+    out = f"{scratch_dir}/out"
+    assert streams.streaming_events_ingest(spark, scratch_dir, out=out, slices=3).count() == 9
+    _write_events(spark, scratch_dir, [_event(3, 5, "open", "13 10:00"), _event(10, 5, "close", "02 10:00"), _event(11, None, "open", "20 10:00")])
+    assert sorted(r["id"] for r in streams.streaming_events_ingest(spark, scratch_dir, out=out).collect()) == list(range(1, 11))
+
+
+def _staging(spark, keys, batch):
+    loaded = dt.datetime(2026, 10, 25 + batch)
+    return spark.createDataFrame([(k, "Name", "Land", "Town", batch, loaded) for k in keys], STG_USER)
+
+
+def test_staging_batch_in_parts_is_merged_whole(spark, scratch_dir):
+    empty = lambda: spark.createDataFrame([], DIM_USER)
+    job = DimensionStream(spark, scratch_dir, empty)
+    job.on_micro_batch(_staging(spark, ["u1"], 1), 0)
+    job.on_micro_batch(_staging(spark, ["u2"], 1), 1)
+    job.on_micro_batch(_staging(spark, ["u2"], 1), 1)  # replayed after a stop
+    job.on_micro_batch(_staging(spark, ["u3"], 2), 2)
+    assert sorted(r["user_bk"] for r in job.current().collect()) == ["u1", "u2"]
+    DimensionStream(spark, scratch_dir, empty).finish()
+    assert sorted(r["user_bk"] for r in job.current().collect()) == ["u1", "u2", "u3"]
+    with pytest.raises(ValueError, match="batch"):
+        job.on_micro_batch(_staging(spark, ["u4"], 2), 3)
+
+
+def test_rate_stream_lists_every_failed_run(spark, root, scratch_dir):
+    streams.streaming_rates_ingest(spark, root, out=scratch_dir, slices=4)
+    found = RateStream(spark, f"{scratch_dir}/state", f"{scratch_dir}/lake").rejected()
+    same_rows(rows(found), rows(rates.rates_rejected_days(spark, root).select(*found.columns)))
+
+
+def test_jobs_that_write_take_empty_tables(spark, scratch_dir):
+    _write_events(spark, scratch_dir, [])
+    assert sessions.events_ingest(spark, scratch_dir).count() == 0
+    assert sessions.events_validate_quarantine(spark, scratch_dir).count() == 0
+    assert sessions.session_hours_full_history(spark, scratch_dir).count() == 0

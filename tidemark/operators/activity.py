@@ -32,14 +32,17 @@ def daily_active_users(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per day (relative error ``rsd``).
+def approx_daily_active_users(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimate of distinct users per day from HyperLogLog sketches.
 
-    Copies of an event share the user, so no deduplication is needed; the
-    sketches merge map-side and each day ships a few kilobytes.
+    A sketch has ``2 ** lg_k`` registers (a few kilobytes) and stays exact while
+    few users were seen; with the default, large days are off by about 1%.
+    Copies of an event share the user, so no deduplication is needed, and the
+    sketches merge map-side.
     """
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("id_user", lg_k))
     return with_event_date(events).groupBy("event_date").agg(
-        F.approx_count_distinct("id_user", rsd).alias("active_users_approx")
+        F.coalesce(sketch, F.lit(0)).cast("bigint").alias("active_users_approx")
     )
 
 

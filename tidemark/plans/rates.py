@@ -31,13 +31,12 @@ TREND_ORIGIN = "2026-05-01"
 
 
 class RejectedDaysError(RuntimeError):
-    """Raised after an ingest wrote its good days, listing the rejected ones."""
+    """Raised after an ingest wrote its good days, listing every rejected one."""
 
     def __init__(self, rejected: list[tuple]):
         self.rejected = rejected
-        lines = ", ".join(f"{d} {b} run {r}: {why}" for d, b, r, why in rejected[:50])
-        more = f" (and {len(rejected) - 50} more)" if len(rejected) > 50 else ""
-        super().__init__(f"{len(rejected)} fetch runs produced no rates: {lines}{more}")
+        lines = "\n".join(f"{d} {b} run {r}: {why}" for d, b, r, why in rejected)
+        super().__init__(f"{len(rejected)} fetch runs produced no rates:\n{lines}")
 
 
 @dataclass
@@ -46,9 +45,11 @@ class IngestReport:
     rejected: str  # folder of the rejected-runs report
     counts: str  # folder of rows written per partition
 
-    def raise_for_rejected(self, spark: SparkSession, limit: int = 1000) -> None:
-        """End the job in error when any run was rejected (after the writes)."""
-        rows = spark.read.parquet(self.rejected).orderBy(*R.RUN).limit(limit).collect()
+    def raise_for_rejected(self, spark: SparkSession) -> None:
+        """End the job in error when any run was rejected (after the writes).
+
+        There is one line per rejected run, and runs are daily per base."""
+        rows = spark.read.parquet(self.rejected).orderBy(*R.RUN).collect()
         if rows:
             raise RejectedDaysError([tuple(r) for r in rows])
 
@@ -76,7 +77,7 @@ def ingest(
     ``requests`` (``logical_date, base_currency``) limits the ingest to those
     days.  Every accepted request replaces its own partition only.  Rejected
     runs go to ``<report>/rejected`` with their reason, rows per written
-    partition to ``<report>/counts`` (and the log).
+    partition to ``<report>/counts`` (and the log), numbered by run.
     """
     if not lake_path:
         raise ValueError("the lake path is not set")
@@ -84,6 +85,7 @@ def ingest(
     if requests is not None:
         responses = responses.join(requests.select(*R.REQUEST), R.REQUEST, "left_semi")
     report_path = report_path or f"{lake_path}.reports"
+    run = snapshots.following(spark, f"{report_path}/counts")
 
     # Judged once, used three times (lake rows, rejections, counts).  Cached,
     # not checkpointed: a lost block is recomputed from the fetch log.
@@ -91,30 +93,23 @@ def ingest(
     try:
         rows = R.lake_rows(R.accepted_runs(judged))
         lake.write(rows, lake_path)
-        rejected = snapshots.publish(R.rejected_runs(judged), f"{report_path}/rejected", 0)
+        rejected = snapshots.publish(R.rejected_runs(judged), f"{report_path}/rejected", run)
         counts = rows.groupBy(*lake.PARTITIONS).agg(F.count(F.lit(1)).alias("n_rows"))
-        counts_path = snapshots.publish(counts, f"{report_path}/counts", 0)
+        counts_path = snapshots.publish(counts, f"{report_path}/counts", run)
     finally:
         judged.unpersist()
     log_counts(spark, counts_path)
     return IngestReport(lake_path, rejected, counts_path)
 
 
-def log_counts(spark: SparkSession, counts_path: str, limit: int = 10_000) -> None:
-    """Log the rows written per partition (the first ``limit`` partitions; the
-    full list stays in the counts table) and the totals."""
-    counts = spark.read.parquet(counts_path)
+def log_counts(spark: SparkSession, counts_path: str) -> None:
+    """Log the rows written to every partition, and the totals. The partitions
+    come to the driver a part at a time."""
     n_parts = n_rows = 0
-    # At most limit + 1 rows reach the driver.
-    for r in counts.orderBy(*lake.PARTITIONS).limit(limit + 1).collect():
+    for r in spark.read.parquet(counts_path).toLocalIterator():
         n_parts += 1
-        if n_parts > limit:
-            break
         n_rows += r["n_rows"]
         log.info("rate ingest wrote %s rows to base_currency=%s/date=%s", r["n_rows"], r["base_currency"], r["date"])
-    if n_parts > limit:
-        total = counts.agg(F.count(F.lit(1)), F.sum("n_rows")).first()
-        n_parts, n_rows = total[0], total[1]
     log.info("rate ingest wrote %s partitions, %s rows", n_parts, n_rows)
 
 
@@ -139,7 +134,7 @@ def rates_etl(spark: SparkSession, root: str, lake_path: str | None = None, base
 
     With ``strict=True`` the job raises after writing when any run was rejected.
     """
-    lake_path = lake_path or _fresh_lake(spark, root, "rates_etl", seeded=False)
+    lake_path = lake_path if lake_path is not None else _fresh_lake(spark, root, "rates_etl", seeded=False)
     report = ingest(spark, read_rate_responses(spark, root), lake_path, bases)
     if strict:
         report.raise_for_rejected(spark)
@@ -153,20 +148,23 @@ def rates_backfill(spark: SparkSession, root: str, lake_path: str | None = None,
     restarted after a stop skips what was already written.  Unfilled days are
     reported with a reason under ``<lake>.reports/unfilled``.
     """
-    lake_path = lake_path or _fresh_lake(spark, root, "rates_backfill", seeded=True)
+    lake_path = lake_path if lake_path is not None else _fresh_lake(spark, root, "rates_backfill", seeded=True)
+    if not lake_path:
+        raise ValueError("the lake path is not set")
     responses = read_rate_responses(spark, root)
     planned = R.plan_requests(responses.select("base_currency"), lake.read(spark, lake_path), start, end)
     plan_root = f"{lake_path}.reports/plan"
-    plan_path = snapshots.publish(planned, plan_root, 0)
+    run = snapshots.following(spark, plan_root)
+    plan_path = snapshots.publish(planned, plan_root, run)
     planned = spark.read.parquet(plan_path)
     ingest(spark, responses, lake_path, "*", requests=planned)
-    snapshots.publish(R.unfilled(planned, R.judged_runs(responses)), f"{lake_path}.reports/unfilled", 0)
+    snapshots.publish(R.unfilled(planned, R.judged_runs(responses)), f"{lake_path}.reports/unfilled", run)
     return lake.read(spark, lake_path)
 
 
 def rates_rerun_day(spark: SparkSession, root: str, lake_path: str | None = None, day=RERUN_DAY) -> DataFrame:
     """Rerun the ingest of one logical date: only that day's partitions change."""
-    lake_path = lake_path or _fresh_lake(spark, root, "rates_rerun_day", seeded=True)
+    lake_path = lake_path if lake_path is not None else _fresh_lake(spark, root, "rates_rerun_day", seeded=True)
     responses = read_rate_responses(spark, root).where(F.col("logical_date") == F.lit(day).cast("date"))
     ingest(spark, responses, lake_path, "*")
     return lake.read(spark, lake_path)

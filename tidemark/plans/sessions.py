@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tidemark.functions import temporal as tm
 from tidemark.operators import activity, quality, scd
@@ -57,7 +58,9 @@ def session_hours_full_history(
     result = ss.daily_session_hours(read_session_events(spark, root), as_of, None, ordered=False, **split)
     out = out or storage.fresh_dir(spark, "session_hours_full_history")
     sinks.write_partitioned(sinks.rebalance(result, ["session_date"]), out, ["session_date"])
-    return spark.read.parquet(out).select("id_user", "session_date", "total_hours")
+    return spark.read.schema("id_user bigint, total_hours double, session_date date").parquet(out).select(
+        "id_user", "session_date", "total_hours"
+    )
 
 
 def session_hours_split_at_midnight(spark: SparkSession, root: str, as_of=AS_OF, days: int = DAYS, **split) -> DataFrame:
@@ -174,7 +177,8 @@ def events_validate_quarantine(spark: SparkSession, root: str, out: str | None =
     out = out or storage.fresh_dir(spark, "events_quarantine")
     rows = quarantine_rows(read_session_events(spark, root))
     sinks.write_partitioned(sinks.rebalance(rows, ["reason"]), out, ["reason"])
-    return spark.read.parquet(out).select("id", "reason", "action")
+    # a declared schema: without a bad row there is no file to infer it from
+    return spark.read.schema(rows.schema).parquet(out).select("id", "reason", "action")
 
 
 def ingest_events(raw: DataFrame, out: str, buckets: int = 1) -> tuple[str, str]:
@@ -203,7 +207,8 @@ def ingest_events(raw: DataFrame, out: str, buckets: int = 1) -> tuple[str, str]
     return clean_path, quarantine_path
 
 
-CLEAN_COLUMNS = [f.name for f in SESSION_EVENTS.fields] + ["event_date"]
+CLEAN_SCHEMA = StructType([*SESSION_EVENTS.fields, StructField("event_date", DateType())])
+CLEAN_COLUMNS = CLEAN_SCHEMA.fieldNames()
 
 
 def events_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -218,7 +223,7 @@ def events_ingest(spark: SparkSession, root: str, out: str | None = None) -> Dat
     days = (hi.date() - lo.date()).days + 1 if lo and hi else 1
     buckets = sinks.buckets_for(sinks.path_bytes(spark, table_path(root, "session_events")), days)
     clean, _ = ingest_events(raw, out, buckets)
-    return spark.read.parquet(clean).select(*CLEAN_COLUMNS)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(clean).select(*CLEAN_COLUMNS)
 
 
 # ------------------------------------------------------------- with the dimension

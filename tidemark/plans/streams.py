@@ -25,12 +25,11 @@ from tidemark.sources.tables import (
 )
 from tidemark.streaming import replay
 from tidemark.streaming.dimension import DimensionStream
-from tidemark.streaming.events import EventStreamPaths, start_ingest
+from tidemark.streaming.events import EventStream
 from tidemark.streaming.rates import RateStream
 from tidemark.streaming.session_state import SessionHoursStore
 
 CUTOFFS = ("2026-10-22 00:00:00",)
-EVENT_COLUMNS = [f.name for f in SESSION_EVENTS.fields]
 
 
 def _landed_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
@@ -47,22 +46,23 @@ def incremental_session_hours(
 ) -> DataFrame:
     """Daily session hours kept current over runs of newly received rows.
 
-    Run ``i`` takes the rows received from ``cutoffs[i-1]`` (inclusive) to
-    ``cutoffs[i]`` (exclusive); the last run takes the rest.  Runs already
-    committed in ``state`` are skipped, so a stopped job resumes where it was.
+    Each run takes the rows received since the last one, up to the next of
+    ``cutoffs``; the final run takes the rest. Called again with the same
+    ``state``, the job folds in the rows received since, and recomputes open
+    sessions and the window if the clock has moved.
     """
     state = state or storage.fresh_dir(spark, "incremental_session_hours")
     store = SessionHoursStore(spark, state, as_of, days, **split)
     events = read_session_events(spark, root)
-    bounds = [None, *[F.lit(c).cast("timestamp_ntz") for c in cutoffs], None]
-    for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("received_at") >= lo)
-        if hi is not None:
-            cond = cond & (F.col("received_at") < hi)
-        store.apply(events.where(cond), i + 1)
+    for cutoff in [*cutoffs, None]:
+        reached, clock = store.progress()
+        new = events
+        if reached is not None:
+            new = new.where(F.col("received_at") > F.lit(reached).cast("timestamp_ntz"))
+        if cutoff is not None:
+            new = new.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
+        if clock != str(as_of) or not new.isEmpty():
+            store.apply(new, max(store.committed_updates(), default=0) + 1)
     return store.result()
 
 
@@ -71,7 +71,7 @@ def streaming_session_hours(
 ) -> DataFrame:
     """Daily session hours maintained from the event table read as a stream."""
     out = out or storage.fresh_dir(spark, "streaming_session_hours")
-    landing = replay.land_once(read_session_events(spark, root), "received_at", f"{out}/landing", slices)
+    landing = replay.land_new(read_session_events(spark, root), "received_at", f"{out}/landing", slices)
     store = SessionHoursStore(spark, f"{out}/state", as_of, days, **split)
     q = (
         _landed_stream(spark, landing, SESSION_EVENTS)
@@ -87,15 +87,10 @@ def streaming_session_hours(
 def streaming_events_ingest(spark: SparkSession, root: str, out: str | None = None, slices: int = 8) -> DataFrame:
     """Validate, deduplicate and append session events from a stream."""
     out = out or storage.fresh_dir(spark, "streaming_events_ingest")
-    landing = replay.land_once(read_session_events(spark, root), "received_at", f"{out}/landing", slices)
-    paths = EventStreamPaths(f"{out}/clean", f"{out}/quarantine", f"{out}/checkpoints")
-    # Files of one slice come in any order: allow lateness of a whole slice.
-    span = replay.landed_span(spark, landing) or 0
-    lateness = f"{int(max(3600, span * 1.01 + 60))} seconds"
-    stream = _landed_stream(spark, landing, SESSION_EVENTS)
-    for q in start_ingest(stream, paths, EVENT_COLUMNS, lateness=lateness):
-        q.awaitTermination()
-    return spark.read.parquet(paths.clean).select(*CLEAN_COLUMNS)
+    landing = replay.land_new(read_session_events(spark, root), "received_at", f"{out}/landing", slices)
+    job = EventStream(spark, f"{out}/state")
+    job.start(_landed_stream(spark, landing, SESSION_EVENTS), f"{out}/checkpoint").awaitTermination()
+    return job.clean().select(*CLEAN_COLUMNS)
 
 
 def streaming_scd_merge(spark: SparkSession, root: str, out: str | None = None, null_safe: bool = False) -> DataFrame:
@@ -103,17 +98,17 @@ def streaming_scd_merge(spark: SparkSession, root: str, out: str | None = None,
     out = out or storage.fresh_dir(spark, "streaming_scd_merge")
     stg = read_stg_user(spark, root)
     n_batches = stg.select("batch_id").distinct().count()
-    # One file per slice: a staging batch must reach the merge whole.
-    landing = replay.land_once(stg, "batch_id", f"{out}/landing", max(1, n_batches), files_per_slice=1)
+    landing = replay.land_new(stg, "batch_id", f"{out}/landing", max(1, n_batches))
     job = DimensionStream(spark, f"{out}/state", lambda: read_dim_user(spark, root), null_safe)
     job.start(_landed_stream(spark, landing, STG_USER), f"{out}/checkpoint").awaitTermination()
+    job.finish()
     return job.current()
 
 
 def streaming_rates_ingest(spark: SparkSession, root: str, out: str | None = None, slices: int = 8) -> DataFrame:
     """Rate ingest from fetch answers arriving as a stream; returns the lake."""
     out = out or storage.fresh_dir(spark, "streaming_rates_ingest")
-    landing = replay.land_once(read_rate_responses(spark, root), "fetched_at", f"{out}/landing", slices)
+    landing = replay.land_new(read_rate_responses(spark, root), "fetched_at", f"{out}/landing", slices)
     lake_path = f"{out}/lake"
     job = RateStream(spark, f"{out}/state", lake_path)
     job.start(_landed_stream(spark, landing, RATE_RESPONSES), f"{out}/checkpoint").awaitTermination()

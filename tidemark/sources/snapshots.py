@@ -41,6 +41,11 @@ def committed(spark: SparkSession, root: str) -> dict[int, str]:
     return found
 
 
+def following(spark: SparkSession, root: str) -> int:
+    """The version number after the highest committed one; 0 for the first."""
+    return max(committed(spark, root), default=-1) + 1
+
+
 def latest(spark: SparkSession, root: str) -> tuple[int, str] | None:
     """The highest committed ``(version, folder)``, or ``None``."""
     c = committed(spark, root)

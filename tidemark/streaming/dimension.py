@@ -1,11 +1,14 @@
 """Staging batches applied to the dimension as they arrive on a stream.
 
-Each micro-batch may carry one or more whole staging batches.  They are merged
-in ascending ``batch_id``, each at its own load time, into the latest
-committed version, and each result is committed as the version of that
-batch.  A batch whose version is already committed is skipped, so a
-micro-batch replayed after a restart applies nothing twice; the stream's
-checkpoint records which input was consumed.
+The rows of a staging batch may come in several micro-batches, so arriving rows
+are kept first. A batch is whole once rows of a later batch have come, or when
+``finish`` says that the input has ended; it is then merged at its own load time
+and committed as the dimension version of that batch. Batches are merged in
+ascending ``batch_id``. Rows that come for a batch already merged raise an error:
+they cannot be merged in order any more, and must not be lost in silence.
+
+A micro-batch that is replayed after a restart finds its rows kept and its
+batches committed, so nothing is applied twice.
 """
 
 from __future__ import annotations
@@ -16,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.sources import snapshots
 from tidemark.sources.dimension_store import DimensionStore
+from tidemark.sources.tables import STG_USER
 
 
 class DimensionStream:
@@ -40,12 +45,37 @@ class DimensionStream:
             return False
         return self.store.apply(staging, load_ts, batch_id, self.null_safe)
 
-    def on_micro_batch(self, rows: DataFrame, _epoch: int) -> None:
-        # One row per staging batch in this micro-batch: a handful at most.
+    def _waiting(self) -> DataFrame | None:
+        """Kept rows of batches that are not merged yet."""
+        folders = [*snapshots.committed(self.spark, f"{self.root}/staging").values()]
+        if not folders:
+            return None
+        rows, latest = self.spark.read.schema(STG_USER).parquet(*folders), self.store.latest()
+        return rows if latest is None else rows.where(F.col("batch_id") > latest)
+
+    def _merge_waiting(self, last_too: bool) -> None:
+        rows = self._waiting()
+        if rows is None:
+            return
+        # one row per staging batch that waits
         batches = rows.groupBy("batch_id").agg(F.min("batch_ts").alias("L")).orderBy("batch_id").collect()
-        for b in batches:
+        for b in batches if last_too else batches[:-1]:
             self.apply_batch(rows.where(F.col("batch_id") == b["batch_id"]), b["batch_id"], b["L"])
 
+    def on_micro_batch(self, rows: DataFrame, epoch: int) -> None:
+        if epoch not in snapshots.committed(self.spark, f"{self.root}/staging"):
+            latest = self.store.latest()
+            if latest is not None:
+                late = [r["batch_id"] for r in rows.where(F.col("batch_id") <= latest).select("batch_id").distinct().collect()]
+                if late:
+                    raise ValueError(f"rows arrived for staging batches {sorted(late)}, but batch {latest} is merged")
+            snapshots.publish(rows.select(*STG_USER.fieldNames()), f"{self.root}/staging", epoch)
+        self._merge_waiting(last_too=False)
+
+    def finish(self) -> None:
+        """Merge what waits: the last batch is whole, as the input has ended."""
+        self._merge_waiting(last_too=True)
+
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         w = stream.writeStream.foreachBatch(self.on_micro_batch).option("checkpointLocation", checkpoint)
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")

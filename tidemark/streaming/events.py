@@ -1,35 +1,28 @@
 """Streaming ingest of session events.
 
-Rows are validated as they arrive.  Good rows are deduplicated on ``id`` with
-``dropDuplicatesWithinWatermark`` (state is kept per id only as long as the
-watermark on the arrival time allows, so it stays bounded) and appended to a
-clean table partitioned by ``event_date``.  Bad rows go to a quarantine with
-one row per broken rule.  Both sinks are file sinks: their commit log makes
-every micro-batch land exactly once, and a restart from the checkpoint
-neither loses nor repeats rows.
-
-Watermarks need a zoned timestamp, so the arrival time is viewed as one in a
-helper column; only its order matters.
+Rows are validated as they arrive. Good rows whose id the clean table does not
+hold yet are appended to it, however late they come; bad rows go to a quarantine
+with one row per broken rule. Both tables are made of one committed folder per
+micro-batch, and a micro-batch that is replayed after a restart finds its folder
+and writes nothing, so no row is lost or repeated.
+
+Copies of an event share its date, so a micro-batch only looks at the partitions
+of the dates it brings.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tidemark.operators import quality
+from tidemark.sources import snapshots
+from tidemark.sources.tables import SESSION_EVENTS
 
-ARRIVAL = "_arrival"
-
-
-@dataclass
-class EventStreamPaths:
-    clean: str
-    quarantine: str
-    checkpoints: str
+CLEAN = StructType([*SESSION_EVENTS.fields, StructField("event_date", DateType())])
+QUARANTINE = StructType([*SESSION_EVENTS.fields, StructField("reason", StringType())])
 
 
 def rules():
@@ -40,40 +33,43 @@ def rules():
     ]
 
 
-def start_ingest(
-    stream: DataFrame,
-    paths: EventStreamPaths,
-    columns: list[str],
-    arrival: str = "received_at",
-    lateness: str = "1 hour",
-    available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Start the clean and quarantine sinks for an event ``stream``."""
-    bad = F.lit(False)
-    for _, cond in rules():
-        bad = bad | cond
-    timed = stream.withColumn(ARRIVAL, F.col(arrival).cast("timestamp")).withWatermark(ARRIVAL, lateness)
-
-    good = (
-        timed.where(~bad)
-        .dropDuplicatesWithinWatermark(["id"])
-        .withColumn("event_date", F.to_date("date_action"))
-        .select(*columns, "event_date")
-    )
-    rejected = quality.reasons(timed.where(bad), rules(), "id", keep=[*[c for c in columns if c != "id"], ARRIVAL])
-    rejected = rejected.dropDuplicatesWithinWatermark(["id", "reason"]).drop(ARRIVAL)
-
-    def sink(df: DataFrame, path: str, name: str, partition: str):
-        w = (
-            df.writeStream.format("parquet")
-            .option("checkpointLocation", f"{paths.checkpoints}/{name}")
-            .partitionBy(partition)
-            .outputMode("append")
-        )
+class EventStream:
+    """The clean table and the quarantine under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.clean_root, self.quarantine_root = f"{root}/clean", f"{root}/quarantine"
+
+    def _table(self, root: str, schema: StructType) -> DataFrame:
+        folders = [*snapshots.committed(self.spark, root).values()]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
+        return rows.select(*schema.fieldNames())
+
+    def clean(self) -> DataFrame:
+        return self._table(self.clean_root, CLEAN)
+
+    def quarantine(self) -> DataFrame:
+        return self._table(self.quarantine_root, QUARANTINE)
+
+    def on_micro_batch(self, rows: DataFrame, epoch: int) -> None:
+        bad = F.lit(False)
+        for _, broken in rules():
+            bad = bad | broken
+        if epoch not in snapshots.committed(self.spark, self.clean_root):
+            good = rows.where(~bad).withColumn("event_date", F.to_date("date_action")).dropDuplicates(["event_date", "id"])
+            dates = [r["event_date"] for r in good.select("event_date").distinct().collect()]  # one per day
+            held = self.clean().where(F.col("event_date").isin(dates)).select("event_date", "id")
+            fresh = good.join(held, ["event_date", "id"], "left_anti").select(*CLEAN.fieldNames())
+            snapshots.publish(fresh, self.clean_root, epoch, ["event_date"])
+        if epoch not in snapshots.committed(self.spark, self.quarantine_root):
+            keep = [c for c in SESSION_EVENTS.fieldNames() if c != "id"]
+            broken = quality.reasons(rows.where(bad), rules(), "id", keep=keep).dropDuplicates(["id", "reason"])
+            fresh = broken.join(self.quarantine().select("id", "reason"), ["id", "reason"], "left_anti")
+            snapshots.publish(fresh.select(*QUARANTINE.fieldNames()), self.quarantine_root, epoch, ["reason"])
+
+    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        w = stream.writeStream.foreachBatch(self.on_micro_batch).option("checkpointLocation", checkpoint)
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-        return w.start(path)
-
-    return [
-        sink(good, paths.clean, "clean", "event_date"),
-        sink(rejected, paths.quarantine, "quarantine", "reason"),
-    ]
+        return w.start()

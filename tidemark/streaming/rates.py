@@ -8,8 +8,9 @@ as a small versioned table (``applied/v=<epoch>``); an epoch whose entry is
 committed is skipped on replay, and rewriting a partition with the same run
 gives the same files, so a restart neither loses nor re-applies answers.
 
-Rejected answers (bad bodies, and runs that used up the six attempts) are
-written per epoch to ``rejected/v=<epoch>`` with their reason.
+Each epoch also records the highest attempt it saw of every run, with the reason
+if it gives no rates (``attempts/v=<epoch>``). A run is rejected when its highest
+attempt so far is, however many attempts it took; ``rejected`` lists those runs.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tidemark.operators import rates as R
 from tidemark.sources import lake, snapshots
 
 APPLIED_SCHEMA = "logical_date date, base_currency string, run_no int"
-MAX_ATTEMPTS = 6
+ATTEMPTS_SCHEMA = "logical_date date, base_currency string, run_no int, attempt int, reason string"
 
 
 class RateStream:
@@ -38,14 +39,22 @@ class RateStream:
             return self.spark.createDataFrame([], APPLIED_SCHEMA)
         return self.spark.read.schema(APPLIED_SCHEMA).parquet(*paths)
 
+    def rejected(self) -> DataFrame:
+        """Runs that give no rates so far, with the reason."""
+        paths = list(snapshots.committed(self.spark, f"{self.root}/attempts").values())
+        if not paths:
+            return self.spark.createDataFrame([], ATTEMPTS_SCHEMA).drop("attempt")
+        attempts = self.spark.read.schema(ATTEMPTS_SCHEMA).parquet(*paths)
+        last = attempts.groupBy(*R.RUN).agg(F.max_by(F.struct("reason"), "attempt").alias("last"))
+        return last.select(*R.RUN, "last.reason").where("reason is not null")
+
     def on_micro_batch(self, rows: DataFrame, epoch: int) -> None:
         if epoch in snapshots.committed(self.spark, f"{self.root}/applied"):
             return
-        answers = rows.where(rj.succeeded(F.col("status")) | (F.col("attempt") >= MAX_ATTEMPTS)).select(
-            *R.RUN, "response_id", F.col("status").alias("final_status"), "fetched_at", "body"
-        )
+        answer = F.struct("attempt", "response_id", F.col("status").alias("final_status"), "fetched_at", "body")
+        answers = rows.groupBy(*R.RUN).agg(F.max_by(answer, "attempt").alias("a")).select(*R.RUN, "a.*")
         judged = answers.withColumn("reason", rj.rejection(F.col("final_status"), F.col("body")))
-        snapshots.publish(R.rejected_runs(judged), f"{self.root}/rejected", epoch)
+        snapshots.publish(judged.select(*R.RUN, "attempt", "reason"), f"{self.root}/attempts", epoch)
 
         latest = R.latest_per_request(R.accepted_runs(judged))
         best = self.applied().groupBy(*R.REQUEST).agg(F.max("run_no").alias("_applied"))

@@ -1,23 +1,15 @@
 """Replay a table as a stream, in arrival order.
 
-A file-stream source reads new files in the order they appeared.  To feed a
-streaming job from a table (a backfill, or a rehearsal of a live feed), the
-table is cut into ``slices`` ranges of its arrival column and each range is
-written as its own folder, one after another; the stream then sees the rows
-slice by slice, oldest first.  Cut points come from ``approxQuantile`` (a few
-values on the driver), and each slice is written by Spark's tasks, so nothing
-passes through the driver or a single task.
-
-Files of one slice appear together and may be read in any order among
-themselves, so a stream with an event-time watermark on the arrival column
-should allow lateness of at least the widest slice; ``landed_span`` returns
-it (in seconds) from the completion marker.
+A file-stream source reads new files in the order they appeared. To feed a
+streaming job from a table (a backfill, or a rehearsal of a live feed), the table
+is cut into ``slices`` ranges of its arrival column, each written as a folder of
+its own, one after another; the stream then sees the rows slice by slice, oldest
+first. Landing the table again adds only the rows that it has gained since.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,24 +29,16 @@ def _ordinal(col: str, dtype: T.DataType):
     return F.col(col).cast("double")
 
 
-def land_in_order(
-    df: DataFrame, order_col: str, folder: str, slices: int = 8, files_per_slice: int | None = None
-) -> str:
-    """Write ``df`` under ``folder`` as ``slice=<i>`` folders in ``order_col`` order.
+def land_in_order(df: DataFrame, order_col: str, folder: str, slices: int = 8, first: int = 0) -> str:
+    """Write ``df`` under ``folder`` as ``slice=<i>`` folders in ``order_col`` order,
+    numbered from ``first``. Rows with a NULL ``order_col`` go to the first slice.
 
-    Rows with a NULL ``order_col`` go to the first slice.  ``files_per_slice``
-    fixes the number of files of a slice (1 keeps a slice whole for jobs that
-    must see it in one micro-batch); by default each task writes its share.
-    Returns ``folder``.  A stream reading it should declare the input schema
-    plus ``slice int``.
+    A stream reading the folder should declare the input schema plus ``slice int``.
     """
-    key = _ordinal(order_col, df.schema[order_col].dataType)
-    keyed = df.withColumn("_ord", key)
+    keyed = df.withColumn("_ord", _ordinal(order_col, df.schema[order_col].dataType))
     qs = keyed.approxQuantile("_ord", [i / slices for i in range(slices + 1)], 0.001)
-    cuts = qs[1:-1] if len(qs) == slices + 1 else []
-    bounds = [None, *cuts, None]
-    for i in range(slices):
-        lo, hi = bounds[i], bounds[i + 1]
+    bounds = [None, *(qs[1:-1] if len(qs) == slices + 1 else []), None]
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (F.col("_ord") >= F.lit(lo))
@@ -62,66 +46,35 @@ def land_in_order(
             cond = cond & (F.col("_ord") < F.lit(hi))
         if i == 0:
             cond = cond | F.col("_ord").isNull()
-        part = keyed.where(cond).drop("_ord")
-        if files_per_slice:
-            part = part.repartitionByRange(files_per_slice, order_col)
-        part.sortWithinPartitions(order_col).write.parquet(f"{folder}/{SLICE}={i:05d}")
-    widths = [hi - lo for lo, hi in zip(qs, qs[1:])]
-    span = _span_seconds(df.schema[order_col].dataType, max(widths) if widths else None)
-    _, path, fs = _fs(df, f"{folder}/{DONE}")
-    out = fs.create(path, False)
-    out.write(bytearray(json.dumps({"slices": slices, "span_seconds": span}).encode()))
-    out.close()
+        part = keyed.where(cond).drop("_ord").sortWithinPartitions(order_col)
+        part.write.parquet(f"{folder}/{SLICE}={first + i:05d}")
+    _, path, fs = _fs(df, f"{folder}/{DONE}.{first + len(bounds) - 1:05d}")
+    fs.create(path, False).close()
     return folder
 
 
-def _span_seconds(dtype: T.DataType, width: float | None) -> float | None:
-    """A slice width in the units of ``_ordinal``, as seconds (None if unknown)."""
-    if width is None:
-        return None
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return width / 1e6
-    if isinstance(dtype, T.DateType):
-        return width * 86400.0
-    return None
-
-
-def landed_span(spark, folder: str) -> float | None:
-    """Seconds of the widest slice of a finished landing (None if unknown):
-    how far apart two rows of one slice can arrive."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{folder}/{DONE}")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(p)
-    try:
-        raw = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return json.loads(raw).get("span_seconds") if raw else None
-
-
 def _fs(df: DataFrame, path: str):
     sc = df.sparkSession.sparkContext
     p = sc._jvm.org.apache.hadoop.fs.Path(path)
     return sc._jvm, p, p.getFileSystem(sc._jsc.hadoopConfiguration())
 
 
-def land_once(
-    df: DataFrame, order_col: str, folder: str, slices: int = 8, files_per_slice: int | None = None
-) -> str:
-    """Land ``df`` unless ``folder`` already holds a finished landing.
+def land_new(df: DataFrame, order_col: str, folder: str, slices: int = 8) -> str:
+    """Land the rows of ``df`` that ``folder`` does not hold yet.
 
-    A folder with slices but no completion marker is a landing that stopped
-    half way; it is refused rather than streamed, since its later slices are
-    missing.
+    A landing that stopped half way leaves slices without a completion marker;
+    such a folder is refused, since its later slices are missing.
     """
-    _, done, fs = _fs(df, f"{folder}/{DONE}")
-    if fs.exists(done):
-        return folder
-    _, root, _ = _fs(df, folder)
-    if fs.exists(root):
+    _, root, fs = _fs(df, folder)
+    if not fs.exists(root):
+        return land_in_order(df, order_col, folder, slices)
+    names = [s.getPath().getName() for s in fs.listStatus(root)]
+    landed = max((int(n.rpartition(".")[2]) for n in names if n.startswith(DONE)), default=0)
+    if landed != sum(n.startswith(f"{SLICE}=") for n in names):
         raise RuntimeError(f"{folder} holds an unfinished landing; land into a new folder")
-    return land_in_order(df, order_col, folder, slices, files_per_slice)
+    held = df.sparkSession.read.schema(stream_schema(df.schema)).parquet(folder).drop(SLICE)
+    new = df.exceptAll(held)
+    return folder if new.isEmpty() else land_in_order(new, order_col, folder, 1, landed)
 
 
 def stream_schema(schema: T.StructType) -> T.StructType:

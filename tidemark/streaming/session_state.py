@@ -15,6 +15,11 @@ their predecessors.  Those user-dates are recomputed from all events of the
 affected users and written as a delta; the result is the latest delta row per
 user-date (a partial aggregation on read).
 
+An open session runs to the clock, and the window ends at it. Each update
+records its clock and the latest arrival it has seen (``progress/v=N``); an
+update at another clock recomputes every user-date of the window and takes back
+the days that have left it.
+
 Each update is committed by its delta snapshot.  Applying an update number
 that is already committed does nothing, so a restarted job, or a stream
 replaying its last micro-batch, never counts rows twice.
@@ -39,6 +44,7 @@ from tidemark.sources import snapshots
 UPDATE = "_update"
 KEY = ["id_user", "session_date"]
 EVENTS_SCHEMA = "id bigint, id_user bigint, action string, date_action timestamp_ntz, _update int"
+PROGRESS_SCHEMA = "reached timestamp_ntz, clock string"
 DELTAS_SCHEMA = "id_user bigint, session_date date, total_hours double, _update int"
 
 
@@ -64,6 +70,11 @@ class SessionHoursStore:
     def committed_updates(self) -> list[int]:
         return sorted(snapshots.committed(self.spark, self.deltas_root))
 
+    def progress(self) -> tuple:
+        """Latest arrival seen and clock of the last update; (None, None) before."""
+        last = snapshots.latest(self.spark, f"{self.root}/progress")
+        return tuple(self.spark.read.schema(PROGRESS_SCHEMA).parquet(last[1]).first()) if last else (None, None)
+
     @staticmethod
     def _base(folders: dict[int, str], upto: int) -> tuple[int, list[str]]:
         """The newest compacted version at or below ``upto`` (0 if none)."""
@@ -106,10 +117,12 @@ class SessionHoursStore:
             usable = ss.in_trailing_days(ss.usable_events(rows), self.as_of, self.days)
             fresh = usable.select("id", "id_user", "action", "date_action").withColumn(UPDATE, F.lit(update).cast("int"))
             snapshots.publish(fresh, self.events_root, update)
-        events = self._events(update)
+        reached, clock = self.progress()
+        moved = clock is not None and clock != str(self.as_of)
+        events = ss.in_trailing_days(self._events(update), self.as_of, self.days)
         new = events.where(F.col(UPDATE) == update)
         affected = new.select("id_user").distinct()
-        merged = events.join(affected, "id_user", "left_semi")
+        merged = events if moved else events.join(affected, "id_user", "left_semi")
         seq = ss.sequenced(merged, **self.split)
 
         mine = seq.where(F.col(UPDATE) == update)
@@ -122,10 +135,16 @@ class SessionHoursStore:
             )
             .distinct()
         )
+        if moved:
+            held = events.select("id_user", F.to_date("date_action").alias("session_date"))
+            touched = held.unionByName(self.result().select(*KEY)).distinct()
         pairs = ss.pair_sessions(seq, self.as_of).join(touched, KEY, "left_semi")
         totals = ss.daily_totals(pairs)
         delta = touched.join(totals, KEY, "left").withColumn(UPDATE, F.lit(update).cast("int"))
         snapshots.publish(delta, self.deltas_root, update)
+        latest = F.greatest(F.max("received_at"), F.lit(reached).cast("timestamp_ntz")).alias("reached")
+        progress = rows.agg(latest).withColumn("clock", F.lit(str(self.as_of)))
+        snapshots.publish(progress, f"{self.root}/progress", update)
         if self.compact_every and update % self.compact_every == 0:
             self.compact()
         return True
