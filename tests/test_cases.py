@@ -31,32 +31,26 @@ def hours(df):
     return {(r["id_user"], str(r["session_date"])): r["total_hours"] for r in df.collect()}
 
 
-SEED = [
-    (1, "open", "10-21 20:00"), (1, "close", "10-21 21:30"),
-    (1, "open", "10-23 22:00"), (1, "close", "10-24 00:15"),
-    (1, "open", "10-28 20:00"), (1, "close", "10-28 22:15"),
-    (2, "open", "10-28 01:00"), (2, "close", "10-28 03:00"),
-    (2, "open", "10-29 22:00"), (2, "close", "10-30 00:30"),
-    (3, "open", "10-30 09:00"),
-    (4, "open", "10-30 10:00"),
-    (5, "open", "10-29 06:30"),
-    (6, "open", "10-25 21:15"), (6, "close", "10-25 23:45"),
-    (6, "open", "10-29 02:00"), (6, "close", "10-29 03:30"),
-    (7, "open", "10-30 11:00"),
+SEVERAL_USERS = [
+    (11, "open", "10-22 08:10"), (11, "close", "10-22 09:40"),
+    (11, "open", "10-26 23:30"), (11, "close", "10-27 00:45"),
+    (12, "open", "10-24 13:00"), (12, "open", "10-24 15:00"), (12, "close", "10-24 15:20"),
+    (13, "close", "10-25 07:00"), (13, "open", "10-30 10:45"),
+    (14, "open", "10-19 10:00"), (14, "close", "10-19 11:00"),
 ]
 
 
-def test_seed_sessions(spark):
-    got = hours(ss.daily_session_hours(events(spark, SEED), AS_OF))
-    assert len(got) == 11
-    assert sum(got.values()) == pytest.approx(50.0)
-    assert got[(5, "2025-10-29")] == pytest.approx(29.5)
-    closed = hours(ss.daily_session_hours(events(spark, SEED), AS_OF, unclosed="skip"))
-    assert len(closed) == 7 and sum(closed.values()) == pytest.approx(14.5)
+def test_sessions_of_several_users(spark):
+    got = hours(ss.daily_session_hours(events(spark, SEVERAL_USERS), AS_OF))
+    ended = {(11, "2025-10-22"): 1.5, (11, "2025-10-26"): 1.25, (12, "2025-10-24"): 1 / 3}
+    running = {(12, "2025-10-24"): 143 + 1 / 3, (13, "2025-10-30"): 1.25}
+    assert got == pytest.approx(ended | running)
+    assert hours(ss.daily_session_hours(events(spark, SEVERAL_USERS), AS_OF, unclosed="skip")) == pytest.approx(ended)
 
 
-def test_seed_sessions_sorted(spark):
-    got = [(r["id_user"], r["session_date"]) for r in ss.daily_session_hours(events(spark, SEED), AS_OF).collect()]
+def test_sessions_come_sorted(spark):
+    found = ss.daily_session_hours(events(spark, SEVERAL_USERS), AS_OF).collect()
+    got = [(r["id_user"], r["session_date"]) for r in found]
     assert got == sorted(got)
 
 
@@ -113,44 +107,45 @@ def snapshot(df):
     )
 
 
-def seed_dimension(spark):
+def small_dimension(spark):
+    """A dimension and a staging batch with one key of each kind of change."""
+    moved = dt.datetime(2022, 3, 1)
     dim = dim_rows(spark, [
-        ("k1", "23bef18a", "Neo", "Ukraine", "Ternopil", MIN, END),
-        ("k2", "6a94d22b", "Kim", "Poland", "Warsaw", MIN, END),
-        ("k3", "788d58fb", "Myles", "Canada", "Torronto", MIN, END),
-        ("k4", "8e7e4f9a", "Ovan", "France", "Paris", MIN, dt.datetime(2023, 5, 5, 23, 59, 59)),
-        ("k5", "8e7e4f9a", "Ovan", "France", "Leon", dt.datetime(2023, 5, 6), END),
+        ("s1", "m-01", "Ada", "Norway", "Bergen", MIN, END),
+        ("s2", "m-02", "Bo", "Chile", "Arica", MIN, END),
+        ("s3", "m-03", "Cy", "Ghana", "Tamale", MIN, END),
+        ("s4", "m-04", "Di", "Malta", "Mdina", MIN, moved),
+        ("s5", "m-04", "Di", "Malta", "Rabat", moved, END),
     ])
     stg = spark.createDataFrame([
-        ("23bef18a", "Leopold", "Ukraine", "Ternopil"),
-        ("5da53bcd", "Vasyl", "USA", "Los-Angeles"),
-        ("6a94d22b", "Kim", "Poland", "Warsaw"),
-        ("788d58fb", "Melisa", "USA", "New York"),
-        ("8e7e4f9a", "Ovaness", "France", "Nice"),
+        ("m-05", "Ed", "Nepal", "Patan"),
+        ("m-03", "Cyd", "Ghana", "Accra"),
+        ("m-02", "Bo", "Chile", "Arica"),
+        ("m-01", "Adele", "Norway", "Bergen"),
     ], STG)
     return dim, stg
 
 
-def test_seed_merge(spark):
-    dim, stg = seed_dimension(spark)
-    out = scd.merge(dim, stg, L).dimension
-    rows = out.collect()
-    assert len(rows) == 8
-    assert sum(r["_valid_to"] == END for r in rows) == 5
-    kept = {r["user_sk"] for r in rows} & {"k1", "k2", "k3", "k4", "k5"}
-    assert kept == {"k1", "k2", "k3", "k4", "k5"}
+def test_merge_of_each_kind(spark):
+    dim, stg = small_dimension(spark)
+    rows = scd.merge(dim, stg, L).dimension.collect()
     got = {(r["user_bk"], r["name"], r["city"], r["_valid_from"], r["_valid_to"]) for r in rows}
-    assert ("23bef18a", "Leopold", "Ternopil", MIN, END) in got  # type 1 in place
-    assert ("788d58fb", "Myles", "Torronto", MIN, L) in got  # expired, old name kept
-    assert ("788d58fb", "Melisa", "New York", L, END) in got  # new version
-    assert ("5da53bcd", "Vasyl", "Los-Angeles", L, END) in got  # new key from L
-    assert ("8e7e4f9a", "Ovan", "Leon", dt.datetime(2023, 5, 6), L) in got
-    assert ("8e7e4f9a", "Ovan", "Paris", MIN, dt.datetime(2023, 5, 5, 23, 59, 59)) in got
-    assert len({r["user_sk"] for r in rows}) == 8
+    moved = dt.datetime(2022, 3, 1)
+    assert got == {
+        ("m-01", "Adele", "Bergen", MIN, END),  # renamed in place
+        ("m-02", "Bo", "Arica", MIN, END),
+        ("m-03", "Cy", "Tamale", MIN, L),  # ended, with its old name
+        ("m-03", "Cyd", "Accra", L, END),
+        ("m-04", "Di", "Mdina", MIN, moved),
+        ("m-04", "Di", "Rabat", moved, END),
+        ("m-05", "Ed", "Patan", L, END),
+    }
+    keys = [r["user_sk"] for r in rows]
+    assert len(set(keys)) == 7 and {"s1", "s2", "s3", "s4", "s5"} <= set(keys)
 
 
 def test_merge_twice_changes_nothing(spark):
-    dim, stg = seed_dimension(spark)
+    dim, stg = small_dimension(spark)
     once = scd.merge(dim, stg, L).dimension
     twice = scd.merge(once, stg, L + dt.timedelta(days=1)).dimension
     assert snapshot(once) == snapshot(twice)
@@ -213,7 +208,7 @@ def response(i, day, base, body, status=200, run=1, attempt=1):
 
 
 def test_rate_ingest_rules(spark, scratch_dir):
-    body = '{"amount":1.0,"base":"%s","date":%s,"rates":{"AUD":1.5186,"BGN":1.6561}}'
+    body = '{"amount":1.0,"base":"%s","date":%s,"rates":{"AUD":2.25,"BGN":0.75}}'
     resp = spark.createDataFrame([
         response(1, "2025-07-06", "USD", body % ("USD", '"2025-07-04"')),  # a Sunday: Friday's rates
         response(2, "2025-07-01", "USD", body % ("EUR", '"2025-07-01"')),  # base in the body is ignored
@@ -230,8 +225,8 @@ def test_rate_ingest_rules(spark, scratch_dir):
     lake_path = f"{scratch_dir}/lake"
     report = RP.ingest(spark, resp, lake_path, "*")
     got = {(str(r["date"]), r["currency_code"]): (str(r["rate_date"]), r["rate"]) for r in lake.read(spark, lake_path).collect()}
-    assert got[("2025-07-06", "AUD")] == ("2025-07-04", 1.5186)
-    assert got[("2025-07-01", "BGN")] == ("2025-07-01", 1.6561)
+    assert got[("2025-07-06", "AUD")] == ("2025-07-04", 2.25)
+    assert got[("2025-07-01", "BGN")] == ("2025-07-01", 0.75)
     assert got[("2025-07-03", "AUD")] == ("2025-07-03", 1.5)
     assert got[("2025-07-12", "AUD")] == ("2025-07-12", 2.5)
     assert {d for d, _ in got} == {"2025-07-06", "2025-07-01", "2025-07-03", "2025-07-12"}
@@ -280,9 +275,9 @@ def test_time_helpers(spark):
 
 
 def test_random_surrogate_keys_are_unique(spark):
-    dim, stg = seed_dimension(spark)
+    dim, stg = small_dimension(spark)
     out = scd.merge(dim, stg, L, keys="random").dimension.collect()
-    assert len({r["user_sk"] for r in out}) == 8
+    assert len({r["user_sk"] for r in out}) == 7
 
 
 def test_partition_path():
@@ -330,26 +325,15 @@ def test_split_at_midnight_matches_brute_force(spark):
         assert got[k] == pytest.approx(v), k
 
 
-# Units of each currency per one US dollar on 2025-07-01, as published by the
-# rate source for that day (30 codes, alphabetical).
-USD_2025_07_01 = {
-    "AUD": 1.5186, "BGN": 1.6561, "BRL": 5.4289, "CAD": 1.3612, "CHF": 0.7895, "CNY": 7.1621,
-    "CZK": 20.898, "DKK": 6.3173, "EUR": 0.84674, "GBP": 0.72718, "HKD": 7.85, "HUF": 338,
-    "IDR": 16203, "ILS": 3.3711, "INR": 85.56, "ISK": 120.41, "JPY": 142.85, "KRW": 1353.24,
-    "MXN": 18.6825, "MYR": 4.1975, "NOK": 10.0292, "NZD": 1.6362, "PHP": 56.329, "PLN": 3.5938,
-    "RON": 4.2962, "SEK": 9.4488, "SGD": 1.2709, "THB": 32.38, "TRY": 39.854, "ZAR": 17.5843,
-}
-
-
-def test_published_sample_day(spark, scratch_dir):
+def test_a_day_of_many_codes(spark, scratch_dir):
     import json
 
-    body = json.dumps({"amount": 1.0, "base": "USD", "date": "2025-07-01", "rates": USD_2025_07_01})
-    resp = spark.createDataFrame([response(1, "2025-07-01", "USD", body)], RATE_RESPONSES)
-    RP.ingest(spark, resp, f"{scratch_dir}/lake", ["USD"])
+    quoted = {f"{a}{b}Q": round(0.25 + i * 1.75 ** (j + 1), 4) for i, a in enumerate("KLMNOP") for j, b in enumerate("VWXYZ")}
+    body = json.dumps({"amount": 1.0, "base": "QQQ", "date": "2025-07-01", "rates": quoted})
+    resp = spark.createDataFrame([response(1, "2025-07-01", "QQQ", body)], RATE_RESPONSES)
+    RP.ingest(spark, resp, f"{scratch_dir}/lake", ["QQQ"])
     got = {r["currency_code"]: r["rate"] for r in lake.read(spark, f"{scratch_dir}/lake").collect()}
-    assert got == {k: float(v) for k, v in USD_2025_07_01.items()}
-    assert "USD" not in got  # the base itself is not quoted
+    assert got == quoted and len(got) == 30
 
 
 @pytest.mark.parametrize(
