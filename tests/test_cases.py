@@ -9,6 +9,7 @@ import datetime as dt
 
 import pytest
 
+from tidemark.functions import rates_json as rj
 from tidemark.operators import scd
 from tidemark.operators import sessions as ss
 from tidemark.plans import rates as RP
@@ -373,3 +374,48 @@ def test_many_codes_in_one_body(spark):
     df = spark.createDataFrame([(body,)], "body string")
     r = df.select(rj.rejection(F.lit(200), F.col("body")).alias("why"), F.size(rj.rates(F.col("body"))).alias("n")).first()
     assert r["why"] is None and r["n"] == 20000
+
+
+def test_history_without_repeated_loads(spark):
+    def day(n, second=0):
+        return dt.datetime(2025, 3, n, 0, 0, second)
+
+    rows = [
+        ("a1", "u1", "Old", "X", None, MIN, day(2)),
+        ("a2", "u1", "New", "X", None, day(2, 1), day(4)),  # starts a second later: merged
+        ("a3", "u1", "New", "X", "Q", day(4), day(6)),
+        ("a4", "u1", None, "X", None, day(6), day(8)),  # back again: a run of its own
+        ("a5", "u1", "Gap", "X", None, day(8, 2), END),  # two seconds later: not merged
+        ("b1", None, "No key", "X", "Q", MIN, END),
+        ("b2", "u2", "No end", "X", "Q", MIN, None),
+    ]
+    out = scd.compact_history(dim_rows(spark, rows))
+    merged = ("a1", "u1", "New", "X", None, MIN, day(4))
+    assert sorted(map(tuple, out.collect())) == [merged, *rows[2:]]
+    assert sorted(map(tuple, scd.compact_history(out).collect())) == [merged, *rows[2:]]
+
+
+def test_batches_with_one_load_time_get_keys_of_their_own(spark):
+    dim, _ = small_dimension(spark)
+    stg = spark.createDataFrame([("m-09", "Al", "Peru", "Lima")], STG)
+    keys = {r["user_sk"] for b in (1, 2) for r in scd.merge(dim, stg, L, batch=b).dimension.collect() if r["user_bk"] == "m-09"}
+    assert len(keys) == 2
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        '{"rates":{"KVQ":1.5}} and more',
+        "{'rates':{'KVQ':1.5}}",
+        '{"rates":{"K\tQ":1.5}}',
+        '{"rates":{"KVQ":1.5}},{"rates":{"KVQ":1.5}}',
+    ],
+)
+def test_bodies_that_are_no_json(spark, body):
+    df = spark.createDataFrame([(200, body)], "status int, body string")
+    assert df.select(rj.rejection(df.status, df.body)).first()[0] == "bad_json"
+
+
+def test_text_under_a_code_that_ends_in_a_backslash(spark):
+    df = spark.createDataFrame([(200, r'{"rates":{"K\\":"x"}}')], "status int, body string")
+    assert df.select(rj.rejection(df.status, df.body)).first()[0] == "bad_rate"

@@ -24,6 +24,8 @@ JOBS = {
     "events_next_event": S.events_next_event,
     "top_users_by_hours": S.top_users_by_hours,
     "daily_active_users": S.daily_active_users,
+    "user_retention_by_week": S.user_retention_by_week,
+    "peak_concurrent_users": S.peak_concurrent_users,
     "late_events_by_day": S.late_events_by_day,
     "events_check_not_null": S.events_check_not_null,
     "events_check_domain": S.events_check_domain,
@@ -54,6 +56,7 @@ JOBS = {
     "rates_row_counts": RT.rates_row_counts,
     "rates_stale_days": RT.rates_stale_days,
     "rates_lake_read": RT.rates_lake_read,
+    "rates_convert_amounts": RT.rates_convert_amounts,
     "cross_rates": RT.cross_rates,
     "rates_calendar_fill": RT.rates_calendar_fill,
     "rates_day_over_day": RT.rates_day_over_day,

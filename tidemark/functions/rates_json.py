@@ -29,9 +29,10 @@ REPEATED_CODE = "repeated_code"
 BAD_DATE = "bad_date"
 REASONS = (FETCH_FAILED, BAD_JSON, NO_RATES, BAD_RATE, REPEATED_CODE, BAD_DATE)
 
-# In a compact JSON object: a key's closing quote (not an escaped one) and a
-# colon, then a value that does not start like a number.
-NON_NUMBER_VALUE = r'(^|[^\\])":[^-0-9]'
+# In a compact JSON object: a key's closing quote (after an even number of
+# backslashes, so not an escaped one) and a colon, then a value that does not
+# start like a number.
+NON_NUMBER_VALUE = r'(^|[^\\])(\\\\)*":[^-0-9]'
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 RATES_MAP = "map<string,double>"
@@ -58,6 +59,13 @@ def parts(body: Column) -> dict[str, Column]:
     }
 
 
+def is_json(body: Column) -> Column:
+    """Whether the whole body is one JSON value. It is read as the only element of
+    an array, so that text after the value is an error too."""
+    only = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(only) == 1) & only[0].isNotNull(), F.lit(False))
+
+
 def rejection(status: Column, body: Column) -> Column:
     """The first reason the answer yields no rates, or NULL when it is accepted."""
     p = parts(body)
@@ -72,7 +80,7 @@ def rejection(status: Column, body: Column) -> Column:
     )
     return (
         F.when(~succeeded(status), F.lit(FETCH_FAILED))
-        .when(body.isNull() | p["top_keys"].isNull(), F.lit(BAD_JSON))
+        .when(body.isNull() | p["top_keys"].isNull() | ~is_json(body), F.lit(BAD_JSON))
         .when(no_rates, F.lit(NO_RATES))
         .when(bad_rate, F.lit(BAD_RATE))
         .when(repeated, F.lit(REPEATED_CODE))

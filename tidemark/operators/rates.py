@@ -341,3 +341,32 @@ def reconcile(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     return j.select(*part, "currency_code", "stored_rate", "fetched_rate", status.alias("status")).where(
         F.col("status").isNotNull()
     )
+
+
+def convert_amounts(payments: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each payment's amount in the currency wanted, by the rates of its date.
+
+    A currency has the rate of the latest stored day up to the payment's, in the
+    payment's base; the base itself has rate 1. Rates that are not finite and
+    above 0 are ignored. The stored series are filled to the last payment's day,
+    so that both lookups are equality joins on base, code and day.
+    """
+    valid = stored.where((F.col("rate") > 0) & (F.col("rate") < float("inf")))
+    first, last = valid.agg(F.min("date")).first()[0], payments.agg(F.max(F.to_date("paid_at"))).first()[0]
+    days = calendar_fill(valid, first or "1970-01-01", last or "1970-01-01")
+    out = payments.withColumn("_day", F.to_date("paid_at"))
+    for side in ("from", "to"):
+        code = f"{side}_currency"
+        rates = days.select(
+            "base_currency",
+            F.col("currency_code").alias(code),
+            F.col("date").alias("_day"),
+            F.col("rate").alias(f"_{side}"),
+            F.col("source_date").alias(f"{side}_date"),
+        )
+        out = out.join(rates, ["base_currency", code, "_day"], "left")
+        base = F.coalesce(F.col(code) == F.col("base_currency"), F.lit(False))
+        out = out.withColumn(f"_{side}", F.when(base, 1.0).otherwise(F.col(f"_{side}")))
+        out = out.withColumn(f"{side}_date", F.when(~base, F.col(f"{side}_date")))
+    rate = F.col("_to") / F.col("_from")
+    return out.select("payment_id", rate.alias("rate"), (F.col("amount") * rate).alias("converted"), "from_date", "to_date")

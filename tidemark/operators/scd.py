@@ -150,13 +150,13 @@ def split_staging(staging: DataFrame, spec: DimensionSpec = USER_DIM) -> Staging
     return StagingSplit(accepted, rejected)
 
 
-def surrogate_key(key: Column, load_ts: dt.datetime, method: str = "hash") -> Column:
+def surrogate_key(key: Column, load_ts: dt.datetime, method: str = "hash", batch: int | None = None) -> Column:
     """A new surrogate key in UUID text form.
 
-    ``method="hash"`` (the default) derives it from the business key and the
-    load time: deterministic, so a retried task or a rerun of the same batch
+    ``method="hash"`` (the default) derives it from the business key, the load
+    time and the batch number: deterministic, so a retried task or a rerun of the same batch
     produces the same key, and unique because a key gets at most one new
-    version per load time.  ``method="random"`` draws a random UUID; such keys
+    version per batch.  ``method="random"`` draws a random UUID; such keys
     differ between reruns, so a job that uses them must write its result once
     and read it back rather than recompute it.
     """
@@ -165,7 +165,7 @@ def surrogate_key(key: Column, load_ts: dt.datetime, method: str = "hash") -> Co
     if method != "hash":
         raise ValueError(f"method must be 'hash' or 'random', not {method!r}")
     stamp = load_ts.strftime("%Y-%m-%d %H:%M:%S.%f")
-    h = F.sha2(F.concat_ws("|", key, F.lit(stamp)), 256)
+    h = F.sha2(F.concat_ws("|", key, F.lit(stamp), F.lit(batch).cast("string")), 256)
     return F.concat_ws(
         "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12)
     )
@@ -187,10 +187,12 @@ def merge(
     spec: DimensionSpec = USER_DIM,
     null_safe: bool = False,
     keys: str = "hash",
+    batch: int | None = None,
 ) -> MergeResult:
     """Apply one staging batch at load time ``load_ts``; return the next dimension.
 
-    ``keys`` chooses how new surrogate keys are made (see ``surrogate_key``).
+    ``keys`` chooses how new surrogate keys are made (see ``surrogate_key``);
+    ``batch`` keeps those of batches with the same load time apart.
     """
     L = tm.as_datetime(load_ts)
     lit_l = tm.ntz(L)
@@ -217,7 +219,7 @@ def merge(
     # One row per key: a key with many current rows must not skew the anti join.
     still_current = updated.where(is_current(spec)).select(spec.key).distinct()
     inserted = split.accepted.join(still_current, spec.key, "left_anti").select(
-        surrogate_key(F.col(spec.key), L, keys).alias(spec.surrogate),
+        surrogate_key(F.col(spec.key), L, keys, batch).alias(spec.surrogate),
         F.col(spec.key),
         *[F.col(c) for c in spec.attributes],
         lit_l.alias(spec.valid_from),
@@ -379,3 +381,31 @@ def changes_by_month(dim: DataFrame, spec: DimensionSpec = USER_DIM) -> DataFram
         F.sum("_e").cast("bigint").alias("n_ended"),
         F.countDistinct("_k").alias("n_keys_changed"),
     )
+
+
+def compact_history(dim: DataFrame, spec: DimensionSpec = USER_DIM, slack_seconds: int = 1) -> DataFrame:
+    """Merge adjacent versions whose type 2 attributes are equal.
+
+    A version joins the one before it when it starts at most ``slack_seconds``
+    after everything merged so far has ended. The merged row keeps the first
+    row's surrogate key and start, the latest end and the last row's type 1
+    attributes. Rows without a key or a bound pass unchanged.
+    """
+    usable = F.col(spec.key).isNotNull() & F.col(spec.valid_from).isNotNull() & F.col(spec.valid_to).isNotNull()
+    order = [spec.valid_from, spec.surrogate]
+    per_key = Window.partitionBy(spec.key).orderBy(*order)
+    state = F.struct(*spec.type2)
+    stretches = dim.where(usable).withColumn("_changed", (~state.eqNullSafe(F.lag(state).over(per_key))).cast("int"))
+    stretches = stretches.withColumn("_stretch", F.sum("_changed").over(per_key))
+    within = Window.partitionBy(spec.key, "_stretch").orderBy(*order)
+    ended = F.max(spec.valid_to).over(within.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.col(spec.valid_from) - F.expr(f"INTERVAL {slack_seconds} SECOND") > ended
+    runs = stretches.withColumn("_gap", F.coalesce(gap, F.lit(False)).cast("int")).withColumn("_run", F.sum("_gap").over(within))
+    place = F.struct(*order)
+    merged = runs.groupBy(spec.key, "_stretch", "_run").agg(
+        F.min(place).alias("_first"),
+        F.max(spec.valid_to).alias(spec.valid_to),
+        F.max_by(F.struct(*spec.type1, *spec.type2), place).alias("_last"),
+    )
+    merged = merged.select(spec.key, spec.valid_to, "_first.*", "_last.*").select(*spec.columns)
+    return dim.where(~usable).select(*spec.columns).unionByName(merged)

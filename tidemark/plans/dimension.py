@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import quality, scd
 from tidemark.sources import storage
 from tidemark.sources.dimension_store import DimensionStore
-from tidemark.sources.tables import DIM_USER, read_dim_user, read_stg_user
+from tidemark.sources.tables import DIM_USER, read_dim_user, read_stg_user, read_table
 
 AS_OF_INSTANT = "2026-01-01 00:00:00"
 DIM_COLUMNS = [f.name for f in DIM_USER.fields]
@@ -117,3 +117,8 @@ def dim_check_intervals(spark: SparkSession, root: str) -> DataFrame:
 def dim_changes_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Versions started and ended per month, and keys that changed."""
     return scd.changes_by_month(read_dim_user(spark, root))
+
+
+def dim_history_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """The churned dimension without versions that repeated identical loads made."""
+    return scd.compact_history(read_table(spark, root, "dim_user_churned"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import rates as R
 from tidemark.sources import lake, snapshots, storage
-from tidemark.sources.tables import read_rate_responses, read_stored_rates
+from tidemark.sources.tables import read_rate_responses, read_stored_rates, read_table
 
 log = logging.getLogger(__name__)
 
@@ -247,3 +247,8 @@ def rates_reconcile_lake(spark: SparkSession, root: str) -> DataFrame:
     """Stored partitions that a rerun would change, by currency code."""
     accepted = R.accepted_runs(R.judged_runs(read_rate_responses(spark, root)))
     return R.reconcile(read_stored_rates(spark, root), R.lake_rows(accepted))
+
+
+def rates_convert_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Each payment converted to the wanted currency with the lake rates valid on its date."""
+    return R.convert_amounts(read_table(spark, root, "payments"), read_stored_rates(spark, root))

@@ -252,3 +252,15 @@ def session_hours_by_location(spark: SparkSession, root: str, as_of=AS_OF, days:
         tm.micros_to_hours(F.sum("duration_micros")).alias("total_hours"),
         F.countDistinct("id_user").alias("n_users"),
     )
+
+
+def user_retention_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Of the users first seen in a week, how many are active in each following week."""
+    return activity.retention_by_week(ss.usable_events(read_session_events(spark, root)))
+
+
+def peak_concurrent_users(spark: SparkSession, root: str, **split) -> DataFrame:
+    """Per day the most users in a closed session at one moment, and when first."""
+    events = ss.usable_events(read_session_events(spark, root))
+    pairs = ss.pair_sessions(ss.sequenced(events, previous=False, **split), HISTORY_AS_OF)
+    return activity.peak_concurrency(pairs.where("closed"))

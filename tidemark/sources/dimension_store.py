@@ -108,7 +108,9 @@ class DimensionStore:
             return False
         if versions and version < max(versions):
             raise ValueError(f"version {version} is older than the committed version {max(versions)}")
-        res = scd.merge(self.current(versions=versions), staging, load_ts, spec=self.spec, null_safe=null_safe)
+        res = scd.merge(
+            self.current(versions=versions), staging, load_ts, spec=self.spec, null_safe=null_safe, batch=version
+        )
         part = F.when(scd.is_current(self.spec), F.lit("current")).otherwise(F.lit("closed"))
         merged = res.dimension.select(*COLUMNS, F.lit(None).cast("string").alias("reason"), part.alias(PART))
         rejected = res.rejected.select(

@@ -71,12 +71,26 @@ STORED_RATES = T.StructType(
     ]
 )
 
+PAYMENTS = T.StructType(
+    [
+        T.StructField("payment_id", T.LongType()),
+        T.StructField("user_bk", T.StringType()),
+        T.StructField("paid_at", T.TimestampNTZType()),
+        T.StructField("amount", T.DoubleType()),
+        T.StructField("base_currency", T.StringType()),
+        T.StructField("from_currency", T.StringType()),
+        T.StructField("to_currency", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "session_events": SESSION_EVENTS,
     "dim_user": DIM_USER,
     "stg_user": STG_USER,
     "rate_responses": RATE_RESPONSES,
     "stored_rates": STORED_RATES,
+    "payments": PAYMENTS,
+    "dim_user_churned": DIM_USER,
 }
 
 
