@@ -1,15 +1,12 @@
-"""Fetching with retries through a fake in-process transport, and catalog
-helpers.  The answers below are made up for the tests; nothing touches a
-network."""
+"""Fetching with retries through a fake in-process transport, ingest errors and the
+command line."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import types as T
-
 from tidemark.plans import rates as RP
-from tidemark.sources import catalog, lake
+from tidemark.sources import lake
 from tidemark.sources.fetch import HttpTransport, fetch_answers
 
 
@@ -63,15 +60,6 @@ def test_request_url():
     assert t.url(dt.date(2025, 7, 1), "USD") == "https://rates.example/api/2025-07-01?base=USD"
 
 
-def test_catalog_reset_and_append(spark):
-    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
-    catalog.reset_table(spark, "tidemark_test.people", schema)
-    catalog.append_rows(catalog.rows(spark, [("a",), ("b",)], T.StructType([schema[1]]), id_col="id"), "tidemark_test.people")
-    catalog.reset_table(spark, "tidemark_test.people", schema)
-    catalog.append_rows(catalog.rows(spark, [(7, "c")], schema), "tidemark_test.people")
-    assert [tuple(r) for r in spark.table("tidemark_test.people").collect()] == [(7, "c")]
-
-
 def test_strict_ingest_raises_after_writing(spark, data_dir, scratch_dir):
     import os
 

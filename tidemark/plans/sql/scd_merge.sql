@@ -40,4 +40,4 @@ SELECT user_sk, user_bk, name, country, city, _valid_from, _valid_to FROM update
 UNION ALL
 SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || substr(h, 17, 4) || '-' || substr(h, 21, 12),
        user_bk, name, country, city, (SELECT l FROM load), TIMESTAMP '9999-12-31 23:59:59'
-FROM (SELECT *, sha256(user_bk || '|' || strftime((SELECT l FROM load), '%Y-%m-%d %H:%M:%S.%f')) AS h FROM inserted)
+FROM (SELECT *, sha256(user_bk || '|' || strftime((SELECT l FROM load), '%Y-%m-%d %H:%M:%S.%f') || '|1') AS h FROM inserted)
