@@ -27,8 +27,8 @@ def test_store_equals_folded_merges(spark, data_dir, scratch_dir):
     stg, batches = _batches(spark, root)
     folded = read_dim_user(spark, root)
     for b in batches[:4]:
-        rows = stg.where(F.col("batch_id") == b["batch_id"])
-        folded = scd.merge(folded, rows, b["L"], batch=b["batch_id"]).dimension
+        batch = stg.where(F.col("batch_id") == b["batch_id"])
+        folded = scd.merge(folded, batch, b["L"], batch=b["batch_id"]).dimension
         folded = spark.createDataFrame(folded.collect(), folded.schema)  # keep the plan small
     store = DimensionStore(spark, scratch_dir, lambda: read_dim_user(spark, root))
     for b in batches[:4]:
