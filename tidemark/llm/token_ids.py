@@ -8,6 +8,7 @@ looking them up is several times faster than encoding whole texts.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -71,3 +72,10 @@ class WordEncoder:
             new = set().union(*split)
         self._learn(new)
         return [b"".join(map(self.ids.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this worker process: the tasks that it runs one after
+    another share the words they have met."""
+    return WordEncoder(path)
