@@ -1,5 +1,5 @@
 """Hot-key splitting must not change any neighbour: compare with a brute-force
-pandas computation, on small rows built here, in all three modes."""
+computation, on small rows built here, with few, some and all keys cut."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from tidemark.operators.sequence import NEXT, PREV, with_neighbors
+from tidemark.operators.sequence import NEXT, PIECE, PREV, assign_pieces, with_neighbors
 
 
 def _events(n_hot=400, n_cold=60, seed=7):
@@ -56,7 +56,7 @@ def _brute(rows):
     [
         {},  # no key is hot
         {"split_rows": 37},  # the two busy users are cut into pieces
-        {"split_rows": 3, "max_split_keys": 1, "fallback_piece": dt.timedelta(hours=5)},  # all keys cut
+        {"split_rows": 2},  # most keys are cut
     ],
 )
 def test_neighbors_match_brute_force(spark, opts):
@@ -98,7 +98,7 @@ def _brute_overlaps(rows):
     return out
 
 
-@pytest.mark.parametrize("opts", [{}, {"split_rows": 9}, {"split_rows": 2, "max_split_keys": 2}])
+@pytest.mark.parametrize("opts", [{}, {"split_rows": 9}, {"split_rows": 2}])
 def test_interval_overlaps_match_brute_force(spark, opts):
     from tidemark.operators import scd
 
@@ -110,3 +110,28 @@ def test_interval_overlaps_match_brute_force(spark, opts):
     )
     got = {r["user_sk"] for r in scd.check_intervals(dim, **opts).where("problem = 'overlap'").collect()}
     assert got == _brute_overlaps(rows)
+
+
+@pytest.mark.parametrize("split_rows", [100, 2_000])
+def test_bursts_and_early_starts_are_cut_by_rows(spark, split_rows):
+    """Made-up keys: one has nearly all rows within a minute, one has a first row
+    a thousand years before the rest, one has a single time for all rows."""
+    t0 = dt.datetime(2026, 10, 1)
+    n = 10 * split_rows
+    rows = spark.range(n).selectExpr(
+        "id",
+        "explode(array('burst', 'early', 'tied')) AS key",
+    ).selectExpr(
+        "id",
+        "key",
+        f"""CASE WHEN key = 'tied' THEN TIMESTAMP_NTZ '{t0}'
+                 WHEN id = 0 AND key = 'early' THEN TIMESTAMP_NTZ '1000-01-01 00:00:00'
+                 WHEN id = 0 THEN TIMESTAMP_NTZ '2026-01-01 00:00:00'
+                 ELSE TIMESTAMP_NTZ '{t0}' + make_dt_interval(0, 0, 0, id % 60) END AS ts""",
+    )
+    pieced, was_split = assign_pieces(rows, "key", ["ts", "id"], split_rows)
+    assert was_split
+    sizes = pieced.groupBy("key", PIECE).count().collect()
+    assert sum(r["count"] for r in sizes) == 3 * n
+    assert max(r["count"] for r in sizes) <= 2 * split_rows
+    assert len(sizes) <= 3 * 15

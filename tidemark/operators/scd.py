@@ -320,7 +320,7 @@ def check_intervals(dim: DataFrame, spec: DimensionSpec = USER_DIM, **split) ->
     non-empty intervals sorted by start, a row meets a later one exactly when
     the next start is before its end, and an earlier one exactly when the
     largest earlier end is after its start.  A key with very many versions is
-    cut into start-time pieces (``tidemark.operators.sequence.assign_pieces``);
+    cut into pieces by start (``tidemark.operators.sequence.assign_pieces``);
     the sweep runs per piece and each piece takes the next piece's first start
     and the largest end of all earlier pieces from a small per-piece table.
     """
@@ -338,8 +338,9 @@ def check_intervals(dim: DataFrame, spec: DimensionSpec = USER_DIM, **split) ->
     sweepable = dim.where(F.col(key).isNotNull() & f.isNotNull() & t.isNotNull() & (f < t)).select(
         sk, key, spec.valid_from, spec.valid_to
     )
-    pieced, was_split = assign_pieces(sweepable, key, spec.valid_from, **split)
-    w = Window.partitionBy(key, PIECE).orderBy(spec.valid_from, spec.valid_to, sk)
+    order = [spec.valid_from, spec.valid_to, sk]
+    pieced, was_split = assign_pieces(sweepable, key, order, **split)
+    w = Window.partitionBy(key, PIECE).orderBy(*order)
     swept = pieced.select(
         "*",
         F.lead(spec.valid_from).over(w).alias("_next_start"),

@@ -2,23 +2,22 @@
 
 ``LEAD``/``LAG`` over ``PARTITION BY key`` sends every row of a key to one
 task.  One shared account can hold a large share of all events, so that task
-would have to sort and buffer a large share of the table.  This module splits
-such keys instead:
-
-1. Count rows per key (a partial aggregate, so it shuffles one row per key and
-   map task).  Keys above ``split_rows`` are *hot*.  Their number is at most
-   ``rows / split_rows`` and is checked against ``max_split_keys`` before the
-   list is broadcast.
-2. A hot key's time span is cut into ``ceil(n / split_rows)`` equal pieces;
-   other keys form a single piece.  The window runs over ``(key, piece)``, so
-   no task holds more than about ``split_rows`` rows of a key.
-3. The first and last row of each hot piece are found with a partial
-   aggregation (two rows per piece and map task cross the shuffle),
-   neighbouring pieces are linked with a window over the key, and the result
-   is joined back on ``(key, piece)`` to fill the neighbours at piece edges.
-
-If more than ``max_split_keys`` keys are hot, every key is cut into pieces of
-``fallback_piece`` width instead, which is exact as well.
+would have to sort and buffer a large share of the table.  This module cuts
+the sequence of each key into pieces of about ``split_rows`` rows instead:
+
+1. Rows are sampled by a hash of their place in the sequence (time and id),
+   about ``SAMPLES`` for each piece, and every ``SAMPLES``-th of a key begins a
+   new piece.  Places are counted, not hours, so a burst within a minute or a
+   version that starts a thousand years early is cut like anything else.  A key
+   of fewer rows stays whole.
+2. The window runs over ``(key, piece)``, so no task holds much more than
+   ``split_rows`` rows of a key.
+3. The first and last row of each piece are found with a partial aggregation
+   (two rows per piece and map task cross the shuffle), neighbouring pieces are
+   linked with a window over the key, and the result is joined back on
+   ``(key, piece)`` to fill the neighbours at piece edges.
+
+The sample decides only where pieces begin, never what a row's neighbours are.
 
 Repeated deliveries (rows with the same ``tiebreak`` id, which are copies of
 one event) sort next to each other and are dropped inside the same window.
@@ -26,15 +25,12 @@ one event) sort next to each other and are dropped inside the same window.
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.functions.temporal import elapsed_micros, ntz
+from tidemark.sources.storage import fresh_dir
 
 PIECE = "_piece"
 SPLIT = "_split"
@@ -42,69 +38,47 @@ NEXT = "next_event"
 PREV = "prev_event"
 
 DEFAULT_SPLIT_ROWS = 2_000_000
-DEFAULT_MAX_SPLIT_KEYS = 10_000
-DEFAULT_FALLBACK_PIECE = dt.timedelta(hours=1)
+#: sampled rows per piece; a piece's size is off by about one in sqrt(SAMPLES)
+SAMPLES = 400
 
 
-def _hot_keys(df: DataFrame, key: str, ts: str, split_rows: int, max_split_keys: int):
-    """Rows ``(key, lo, width)`` for keys holding more than ``split_rows`` rows,
-    or ``None`` when there are more than ``max_split_keys`` such keys."""
-    stats = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
-        .where(F.col("_n") > F.lit(split_rows))
-    )
-    rows = stats.limit(max_split_keys + 1).collect()
-    if len(rows) > max_split_keys:
-        return None
-    out = []
-    for r in rows:
-        pieces = math.ceil(r["_n"] / split_rows)
-        span = int((r["_hi"] - r["_lo"]) / dt.timedelta(microseconds=1)) + 1
-        out.append((r[key], r["_lo"], max(1, math.ceil(span / pieces))))
-    return out
+def _cuts(df: DataFrame, key: str, order: Sequence[str], split_rows: int) -> DataFrame:
+    """``key, _blocks`` of every key that is cut: the places where its second and
+    later pieces begin, ascending, in blocks of about the root of their number."""
+    step = max(1, split_rows // SAMPLES)
+    place = F.struct(*order)
+    sample = df.select(key, place.alias("_at")).where(F.pmod(F.xxhash64(*order), F.lit(step)) == 0)
+    nth = F.row_number().over(Window.partitionBy(key).orderBy("_at"))
+    begins = sample.withColumn("_nth", nth).where(F.col("_nth") % (split_rows // step) == 0)
+    sorted_cuts = begins.groupBy(key).agg(F.sort_array(F.collect_set("_at")).alias("_cuts"))
+    width = F.ceil(F.sqrt(F.size("_cuts"))).cast("int")
+    blocks = F.transform(F.sequence(F.lit(1), F.size("_cuts"), width), lambda i: F.slice("_cuts", i, width))
+    return sorted_cuts.select(key, blocks.alias("_blocks"))
 
 
 def assign_pieces(
-    df: DataFrame,
-    key: str,
-    ts: str,
-    split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
-    fallback_piece: dt.timedelta = DEFAULT_FALLBACK_PIECE,
+    df: DataFrame, key: str, order: Sequence[str], split_rows: int = DEFAULT_SPLIT_ROWS
 ) -> tuple[DataFrame, bool]:
-    """Add ``_piece`` (and ``_split`` when any key is split); return whether any was.
+    """Add ``_piece`` (and ``_split`` when any key is cut); return whether any was.
 
-    Pieces of a key are consecutive ranges of ``ts``: piece numbers grow with
-    ``ts`` and equal ``ts`` values share a piece, so a window over
-    ``(key, _piece)`` ordered by ``ts`` sees each key's rows in order, piece
-    after piece.
+    Pieces of a key are consecutive ranges of the ``order`` columns and are
+    numbered in that order, so a window over ``(key, _piece)`` with the same
+    order sees each key's rows in order, piece after piece.
     """
-    hot = _hot_keys(df, key, ts, split_rows, max_split_keys)
-    if hot is None:
-        width = int(fallback_piece / dt.timedelta(microseconds=1))
-        piece = F.floor(elapsed_micros(ntz(dt.datetime(1970, 1, 1)), F.col(ts)) / F.lit(width)).cast("bigint")
-        return df.withColumn(PIECE, piece).withColumn(SPLIT, F.lit(True)), True
-    if not hot:
-        return df.withColumn(PIECE, F.lit(0).cast("bigint")), False
-    key_type = df.schema[key].dataType
-    schema = T.StructType(
-        [
-            T.StructField(key, key_type),
-            T.StructField("_lo", T.TimestampNTZType()),
-            T.StructField("_width", T.LongType()),
-        ]
-    )
     spark = df.sparkSession
-    # At most max_split_keys rows: small by construction, so broadcast it.
-    hot_df = F.broadcast(spark.createDataFrame(hot, schema))
-    joined = df.join(hot_df, on=key, how="left")
-    piece = F.when(
-        F.col("_lo").isNotNull(),
-        F.floor(elapsed_micros(F.col("_lo"), F.col(ts)) / F.col("_width")).cast("bigint"),
-    ).otherwise(F.lit(0).cast("bigint"))
-    joined = joined.withColumn(PIECE, piece).withColumn(SPLIT, F.col("_lo").isNotNull())
-    return joined.drop("_lo", "_width"), True
+    cuts = _cuts(df, key, order, split_rows)
+    path = fresh_dir(spark, "sequence-cuts")
+    cuts.write.parquet(path)
+    cuts = spark.read.schema(cuts.schema).parquet(path)
+    if cuts.isEmpty():
+        return df.withColumn(PIECE, F.lit(0).cast("bigint")), False
+    place, blocks = F.struct(*order), F.col("_blocks")
+    # No broadcast hint: Spark broadcasts the cuts while they are small.
+    found = df.join(cuts, key, "left").withColumn("_block", F.size(F.filter(blocks, lambda b: b[0] <= place)) - 1)
+    within = F.size(F.filter(F.get(blocks, F.col("_block")), lambda cut: cut <= place))
+    piece = F.when(F.col("_block") >= 0, F.col("_block") * F.size(blocks[0]) + within).otherwise(0)
+    found = found.withColumn(PIECE, piece.cast("bigint")).withColumn(SPLIT, blocks.isNotNull())
+    return found.drop("_blocks", "_block"), True
 
 
 def with_neighbors(
@@ -115,8 +89,6 @@ def with_neighbors(
     carry: Sequence[str] = (),
     *,
     split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
-    fallback_piece: dt.timedelta = DEFAULT_FALLBACK_PIECE,
     previous: bool = True,
 ) -> DataFrame:
     """Drop repeated deliveries and attach each row's neighbours within ``key``.
@@ -130,7 +102,7 @@ def with_neighbors(
     fields = [ts, tiebreak, *[c for c in carry if c not in (ts, tiebreak)]]
     row = F.struct(*[F.col(c) for c in fields])
 
-    pieced, split = assign_pieces(df, key, ts, split_rows, max_split_keys, fallback_piece)
+    pieced, split = assign_pieces(df, key, [ts, tiebreak], split_rows)
     w = Window.partitionBy(key, PIECE).orderBy(ts, tiebreak)
 
     # Copies of one delivery share ``tiebreak`` and sort next to each other.
