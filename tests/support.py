@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("session_events", "dim_user", "stg_user", "rate_responses", "stored_rates", "payments")
+TABLES = ("session_events", "dim_user", "stg_user", "rate_responses", "stored_rates", "payments", "rate_source")
 
 
 def duck(root: str, sql: str, tables=TABLES) -> pd.DataFrame:

@@ -57,6 +57,7 @@ JOBS = {
     "rates_stale_days": RT.rates_stale_days,
     "rates_lake_read": RT.rates_lake_read,
     "rates_convert_amounts": RT.rates_convert_amounts,
+    "payments_by_country": RT.payments_by_country,
     "cross_rates": RT.cross_rates,
     "rates_calendar_fill": RT.rates_calendar_fill,
     "rates_day_over_day": RT.rates_day_over_day,

@@ -50,7 +50,6 @@ def parts(body: Column) -> dict[str, Column]:
     rates_kind = F.schema_of_variant(F.variant_get(doc, "$.rates", "variant"))
     codes = F.json_object_keys(rates_raw)
     return {
-        "top_keys": F.json_object_keys(body),
         "doc": doc,
         "rates_raw": rates_raw,
         "rates_kind": rates_kind,
@@ -66,13 +65,18 @@ def is_json(body: Column) -> Column:
     return F.coalesce((F.size(only) == 1) & only[0].isNotNull(), F.lit(False))
 
 
+def is_object(body: Column) -> Column:
+    """Whether the whole body is one JSON object; NULL is none."""
+    return body.isNotNull() & F.json_object_keys(body).isNotNull() & is_json(body)
+
+
 def rejection(status: Column, body: Column) -> Column:
     """The first reason the answer yields no rates, or NULL when it is accepted."""
     p = parts(body)
-    is_object = F.when(p["doc"].isNotNull(), p["rates_kind"].startswith("OBJECT<")).otherwise(
+    quoted = F.when(p["doc"].isNotNull(), p["rates_kind"].startswith("OBJECT<")).otherwise(
         p["codes"].isNotNull() & p["rates_raw"].startswith("{")
     )
-    no_rates = p["rates_raw"].isNull() | ~F.coalesce(is_object, F.lit(False)) | (F.size(p["codes"]) == 0)
+    no_rates = p["rates_raw"].isNull() | ~F.coalesce(quoted, F.lit(False)) | (F.size(p["codes"]) == 0)
     bad_rate = p["rates_raw"].rlike(NON_NUMBER_VALUE)
     repeated = F.size(p["codes"]) != F.size(F.array_distinct(p["codes"]))
     bad_date = p["date_raw"].isNotNull() & (
@@ -80,7 +84,7 @@ def rejection(status: Column, body: Column) -> Column:
     )
     return (
         F.when(~succeeded(status), F.lit(FETCH_FAILED))
-        .when(body.isNull() | p["top_keys"].isNull() | ~is_json(body), F.lit(BAD_JSON))
+        .when(~is_object(body), F.lit(BAD_JSON))
         .when(no_rates, F.lit(NO_RATES))
         .when(bad_rate, F.lit(BAD_RATE))
         .when(repeated, F.lit(REPEATED_CODE))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import rates_json as rj
 from tidemark.functions import temporal as tm
+from tidemark.operators import scd
 
 REQUEST = ["logical_date", "base_currency"]
 RUN = [*REQUEST, "run_no"]
@@ -343,6 +344,15 @@ def reconcile(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     )
 
 
+def _valid_days(payments: DataFrame, stored: DataFrame) -> DataFrame:
+    """Usable stored rates, carried forward to every day up to the last payment's."""
+    valid = stored.where((F.col("rate") > 0) & (F.col("rate") < float("inf")))
+    first, last = valid.agg(F.min("date")).first()[0], payments.agg(F.max(F.to_date("paid_at"))).first()[0]
+    if first is None or last is None or last < first:
+        first = last = "1970-01-01"
+    return calendar_fill(valid, first, last)
+
+
 def convert_amounts(payments: DataFrame, stored: DataFrame) -> DataFrame:
     """Each payment's amount in the currency wanted, by the rates of its date.
 
@@ -351,9 +361,7 @@ def convert_amounts(payments: DataFrame, stored: DataFrame) -> DataFrame:
     above 0 are ignored. The stored series are filled to the last payment's day,
     so that both lookups are equality joins on base, code and day.
     """
-    valid = stored.where((F.col("rate") > 0) & (F.col("rate") < float("inf")))
-    first, last = valid.agg(F.min("date")).first()[0], payments.agg(F.max(F.to_date("paid_at"))).first()[0]
-    days = calendar_fill(valid, first or "1970-01-01", last or "1970-01-01")
+    days = _valid_days(payments, stored)
     out = payments.withColumn("_day", F.to_date("paid_at"))
     for side in ("from", "to"):
         code = f"{side}_currency"
@@ -370,3 +378,29 @@ def convert_amounts(payments: DataFrame, stored: DataFrame) -> DataFrame:
         out = out.withColumn(f"{side}_date", F.when(~base, F.col(f"{side}_date")))
     rate = F.col("_to") / F.col("_from")
     return out.select("payment_id", rate.alias("rate"), (F.col("amount") * rate).alias("converted"), "from_date", "to_date")
+
+
+def totals_by_country(payments: DataFrame, stored: DataFrame, users: DataFrame) -> DataFrame:
+    """Per base, month and country of the payer at the time: number of payments, of
+    those that cannot be converted, and the total of the others in the base.
+
+    Equal rows are counted once before the lookups, with their number, so that
+    repeated payments all count.
+    """
+    facts = payments.groupBy("user_bk", "paid_at", "amount", "base_currency", "from_currency").agg(F.count(F.lit(1)).alias("_n"))
+    placed = scd.point_in_time(facts, F.col("user_bk"), "paid_at", users, ["country"])
+    rates = _valid_days(payments, stored).select(
+        "base_currency", F.col("currency_code").alias("from_currency"), F.col("date").alias("_day"), "rate"
+    )
+    priced = placed.withColumn("_day", F.to_date("paid_at")).join(rates, ["base_currency", "from_currency", "_day"], "left")
+    rate = F.when(F.col("from_currency") == F.col("base_currency"), 1.0).otherwise(F.col("rate"))
+    value = F.col("amount") / rate
+    return (
+        priced.withColumn("_value", value)
+        .groupBy("base_currency", F.date_format("paid_at", "yyyy-MM").alias("month"), "country")
+        .agg(
+            F.sum("_n").alias("n_payments"),
+            F.sum(F.when(F.col("_value").isNull(), F.col("_n")).otherwise(0)).alias("n_unconverted"),
+            F.sum(F.col("_value") * F.col("_n")).alias("total"),
+        )
+    )

@@ -2,26 +2,30 @@
 
 Inputs are the fetch log ``rate_responses`` (every attempt, with the raw
 answer) and ``stored_rates`` (the lake as previously written, flat).  Jobs
-that write take a lake folder; by default a fresh folder under the session's
-work root is used, seeded from ``stored_rates`` where the job starts from an
-existing lake.
+that write take a lake folder; by default new partitions go to a fresh folder
+under the session's work root, and the result shows them over ``stored_rates``
+where the job starts from an existing lake.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import calls
 from tidemark.operators import rates as R
 from tidemark.sources import lake, snapshots, storage
 from tidemark.sources.tables import read_rate_responses, read_stored_rates, read_table
 
 log = logging.getLogger(__name__)
 
+#: Makes the calls for requests with ``calls_made`` and returns one row per call.
+Source = Callable[[DataFrame], DataFrame]
+
 START = "2026-05-01"
 END = "2026-10-31"
 RERUN_DAY = "2026-07-05"
@@ -119,11 +123,30 @@ def seed_lake(spark: SparkSession, stored: DataFrame, lake_path: str) -> str:
     return lake_path
 
 
-def _fresh_lake(spark: SparkSession, root: str, label: str, seeded: bool) -> str:
-    path = f"{storage.fresh_dir(spark, label)}/lake"
-    if seeded:
-        seed_lake(spark, read_stored_rates(spark, root), path)
-    return path
+@dataclass
+class _Target:
+    """Where a job adds partitions: a lake folder, or, when none is given, a fresh
+    folder over the flat table of stored rates, which is not copied."""
+
+    spark: SparkSession
+    root: str
+    path: str | None
+    label: str
+
+    def __post_init__(self) -> None:
+        if self.path is not None and not self.path:
+            raise ValueError("the lake path is not set")
+        self.flat = self.path is None
+        self.path = self.path or f"{storage.fresh_dir(self.spark, self.label)}/lake"
+
+    def stored(self) -> DataFrame:
+        """The lake before the job."""
+        return read_stored_rates(self.spark, self.root) if self.flat else lake.read(self.spark, self.path)
+
+    def result(self) -> DataFrame:
+        """The lake after the job."""
+        new = lake.read(self.spark, self.path)
+        return lake.overlaid(self.stored(), new) if self.flat else new
 
 
 # ------------------------------------------------------------------- jobs
@@ -134,7 +157,8 @@ def rates_etl(spark: SparkSession, root: str, lake_path: str | None = None, base
 
     With ``strict=True`` the job raises after writing when any run was rejected.
     """
-    lake_path = lake_path if lake_path is not None else _fresh_lake(spark, root, "rates_etl", seeded=False)
+    if lake_path is None:
+        lake_path = f"{storage.fresh_dir(spark, 'rates_etl')}/lake"
     report = ingest(spark, read_rate_responses(spark, root), lake_path, bases)
     if strict:
         report.raise_for_rejected(spark)
@@ -148,26 +172,96 @@ def rates_backfill(spark: SparkSession, root: str, lake_path: str | None = None,
     restarted after a stop skips what was already written.  Unfilled days are
     reported with a reason under ``<lake>.reports/unfilled``.
     """
-    lake_path = lake_path if lake_path is not None else _fresh_lake(spark, root, "rates_backfill", seeded=True)
-    if not lake_path:
-        raise ValueError("the lake path is not set")
+    target = _Target(spark, root, lake_path, "rates_backfill")
     responses = read_rate_responses(spark, root)
-    planned = R.plan_requests(responses.select("base_currency"), lake.read(spark, lake_path), start, end)
-    plan_root = f"{lake_path}.reports/plan"
-    run = snapshots.following(spark, plan_root)
-    plan_path = snapshots.publish(planned, plan_root, run)
-    planned = spark.read.parquet(plan_path)
-    ingest(spark, responses, lake_path, "*", requests=planned)
-    snapshots.publish(R.unfilled(planned, R.judged_runs(responses)), f"{lake_path}.reports/unfilled", run)
-    return lake.read(spark, lake_path)
+    planned, run = _plan(target, responses.select("base_currency"), start, end)
+    ingest(spark, responses, target.path, "*", requests=planned)
+    _report_unfilled(target, planned, responses, run)
+    return target.result()
+
+
+def _plan(target: _Target, bases: DataFrame, start, end) -> tuple[DataFrame, int]:
+    """The missing days and bases, written down before the lake changes, and the
+    number of this run."""
+    folder = f"{target.path}.reports/plan"
+    run = snapshots.following(target.spark, folder)
+    planned = R.plan_requests(bases, target.stored(), start, end)
+    return target.spark.read.schema(planned.schema).parquet(snapshots.publish(planned, folder, run)), run
+
+
+def _report_unfilled(target: _Target, planned: DataFrame, responses: DataFrame, run: int) -> str:
+    asked = responses.join(planned, R.REQUEST, "left_semi")
+    return snapshots.publish(R.unfilled(planned, R.judged_runs(asked)), f"{target.path}.reports/unfilled", run)
+
+
+class UnfilledDaysError(RuntimeError):
+    """Raised after a live ingest stored its good days, listing every unfilled one."""
+
+
+def _land(spark: SparkSession, planned: DataFrame, source: Source, landing: str) -> DataFrame:
+    """Make the calls that ``planned`` still needs, land their raw answers, and
+    return the log of all landed calls for ``planned``."""
+    landed = snapshots.read_all(spark, landing, calls.CALL_SCHEMA)
+    run = snapshots.following(spark, landing)
+    snapshots.publish(source(calls.due(planned, landed)), landing, run)
+    landed = snapshots.read_all(spark, landing, calls.CALL_SCHEMA)
+    return calls.call_log(landed.join(planned, R.REQUEST, "left_semi"))
+
+
+def _replay(spark: SparkSession, root: str) -> Source:
+    answers = read_table(spark, root, "rate_source")
+    return lambda requests: calls.replayed(requests, answers)
+
+
+def rates_fetch_missing(
+    spark: SparkSession, root: str, landing: str | None = None, source: Source | None = None, start=START, end=END
+) -> DataFrame:
+    """Ask the rate source for every day the lake lacks; one row per call with its outcome.
+
+    Answers land in the folder ``landing``. A run over the same folder repeats no
+    landed call. ``source`` makes the calls (``tidemark.sources.fetch.live_calls``);
+    by default the table ``rate_source`` answers.
+    """
+    bases = read_table(spark, root, "rate_source").select("base_currency")
+    planned = R.plan_requests(bases, read_stored_rates(spark, root), start, end)
+    return _land(spark, planned, source or _replay(spark, root), landing or storage.fresh_dir(spark, "rate_calls"))
+
+
+def rates_live_ingest(
+    spark: SparkSession,
+    root: str,
+    lake_path: str | None = None,
+    bases="*",
+    source: Source | None = None,
+    start=START,
+    end=END,
+    strict: bool = False,
+) -> DataFrame:
+    """Find the days the lake lacks, ask the source for them, store the good answers; returns the lake.
+
+    Raw answers land under ``<lake>.reports/calls`` before they are judged, so a
+    restarted run repeats no landed call. Unfilled days are written to
+    ``<lake>.reports/unfilled`` with a reason. With ``strict=True``, as in a
+    scheduled run, the job then ends in an error that lists them.
+    """
+    target = _Target(spark, root, lake_path, "rates_live_ingest")
+    asked = _select_bases(read_table(spark, root, "rate_source"), bases).select("base_currency")
+    planned, run = _plan(target, asked, start, end)
+    log_rows = _land(spark, planned, source or _replay(spark, root), f"{target.path}.reports/calls")
+    responses = calls.as_responses(log_rows)
+    ingest(spark, responses, target.path, "*")
+    unfilled = spark.read.parquet(_report_unfilled(target, planned, responses, run))
+    if strict and (rows := unfilled.orderBy(*R.REQUEST).collect()):
+        raise UnfilledDaysError("\n".join([f"{len(rows)} days have no rates:", *(f"{d} {b}: {why}" for d, b, why in rows)]))
+    return target.result()
 
 
 def rates_rerun_day(spark: SparkSession, root: str, lake_path: str | None = None, day=RERUN_DAY) -> DataFrame:
     """Rerun the ingest of one logical date: only that day's partitions change."""
-    lake_path = lake_path if lake_path is not None else _fresh_lake(spark, root, "rates_rerun_day", seeded=True)
+    target = _Target(spark, root, lake_path, "rates_rerun_day")
     responses = read_rate_responses(spark, root).where(F.col("logical_date") == F.lit(day).cast("date"))
-    ingest(spark, responses, lake_path, "*")
-    return lake.read(spark, lake_path)
+    ingest(spark, responses, target.path, "*")
+    return target.result()
 
 
 def rates_plan(spark: SparkSession, root: str, start=START, end=END) -> DataFrame:
@@ -252,3 +346,9 @@ def rates_reconcile_lake(spark: SparkSession, root: str) -> DataFrame:
 def rates_convert_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Each payment converted to the wanted currency with the lake rates valid on its date."""
     return R.convert_amounts(read_table(spark, root, "payments"), read_stored_rates(spark, root))
+
+
+def payments_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly payment totals in the base currency by the payer's country at the time of payment."""
+    payments = read_table(spark, root, "payments")
+    return R.totals_by_country(payments, read_stored_rates(spark, root), read_table(spark, root, "dim_user"))

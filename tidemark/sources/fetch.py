@@ -20,6 +20,7 @@ one, calling ``GET {api}/{YYYY-MM-DD}?base={code}`` with a timeout.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import urllib.error
 import urllib.request
@@ -29,6 +30,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.calls import CALL_COLUMNS, CALL_SCHEMA
+from tidemark.operators.rates import REQUEST
 from tidemark.sources.tables import RATE_RESPONSES
 
 Transport = Callable[[dt.date, str], tuple[int | None, str | None]]
@@ -62,7 +65,7 @@ def _attempts(transport: Transport, retries: int, retry_delay: float, run_no: in
                         status, body = transport(day, base)
                     except Exception:
                         status, body = None, None
-                    out.append((rid * 100 + attempt, day, base, run_no, attempt, dt.datetime.now(), status, body))
+                    out.append((rid * 100 + attempt, day, base, run_no, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, body))
                     if status is not None and 200 <= status <= 299:
                         break
                     if attempt <= retries and retry_delay > 0:
@@ -72,6 +75,40 @@ def _attempts(transport: Transport, retries: int, retry_delay: float, run_no: in
     return run
 
 
+def _is_object(body: str | None) -> bool:
+    try:
+        return isinstance(json.loads(body or ""), dict)
+    except ValueError:
+        return False
+
+
+def live_calls(transport: Transport, max_calls: int = 6, pause: float = 60.0) -> Callable[[DataFrame], DataFrame]:
+    """A source for the live ingest: calls ``transport`` for every request until it
+    brings a JSON object, and returns one row per call with its raw answer.
+
+    Requests carry ``calls_made``; numbering and the limit go on from there.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for day, base, made in batch.itertuples(index=False, name=None):
+                for call_no in range(made + 1, max_calls + 1):
+                    begin = time.monotonic()
+                    try:
+                        status, body = transport(day, base)
+                    except Exception:
+                        status, body = None, None
+                    elapsed = int((time.monotonic() - begin) * 1000)
+                    row = pd.DataFrame([(day, base, call_no, elapsed, status, body)], columns=CALL_COLUMNS)
+                    yield row.astype({"status": "Int32"})
+                    if status is not None and 200 <= status <= 299 and _is_object(body):
+                        break
+                    if call_no < max_calls:
+                        time.sleep(pause)
+
+    return lambda requests: requests.select(*REQUEST, "calls_made").mapInPandas(run, CALL_SCHEMA)
+
+
 def fetch_answers(
     requests: DataFrame,
     transport: Transport,

@@ -63,6 +63,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMA).option("basePath", path).parquet(path).select(*COLUMNS)
 
 
-def partitions(spark: SparkSession, path: str) -> DataFrame:
-    """The ``(base_currency, date)`` partitions present in the lake."""
-    return read(spark, path).select(*PARTITIONS).distinct()
+def overlaid(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """``stored`` with the partitions of ``new`` in place of its own."""
+    replaced = new.select(*PARTITIONS).distinct()
+    return stored.select(*COLUMNS).join(replaced, PARTITIONS, "left_anti").select(*COLUMNS).unionByName(new)

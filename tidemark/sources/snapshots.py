@@ -55,6 +55,12 @@ def latest(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return v, c[v]
 
 
+def read_all(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows of every committed version; none if there is no version yet."""
+    folders = list(committed(spark, root).values())
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def publish(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as snapshot ``version`` under ``root``; return its folder."""
     path = f"{root}/v={version:09d}.{uuid.uuid4().hex[:12]}"

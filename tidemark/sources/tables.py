@@ -71,6 +71,18 @@ STORED_RATES = T.StructType(
     ]
 )
 
+# What the rate source answers to each call for a day and base.
+RATE_SOURCE = T.StructType(
+    [
+        T.StructField("logical_date", T.DateType()),
+        T.StructField("base_currency", T.StringType()),
+        T.StructField("call_no", T.IntegerType()),
+        T.StructField("elapsed_ms", T.LongType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 PAYMENTS = T.StructType(
     [
         T.StructField("payment_id", T.LongType()),
@@ -90,6 +102,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "rate_responses": RATE_RESPONSES,
     "stored_rates": STORED_RATES,
     "payments": PAYMENTS,
+    "rate_source": RATE_SOURCE,
     "dim_user_churned": DIM_USER,
 }
 
