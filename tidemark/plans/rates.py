@@ -117,12 +117,6 @@ def log_counts(spark: SparkSession, counts_path: str) -> None:
     log.info("rate ingest wrote %s partitions, %s rows", n_parts, n_rows)
 
 
-def seed_lake(spark: SparkSession, stored: DataFrame, lake_path: str) -> str:
-    """Lay a flat table of stored rates out as a lake at ``lake_path``."""
-    lake.write(stored, lake_path)
-    return lake_path
-
-
 @dataclass
 class _Target:
     """Where a job adds partitions: a lake folder, or, when none is given, a fresh
