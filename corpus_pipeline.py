@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, line_dedup, packing, queries, simhash
 from tidemark.llm import toxicity as toxic
-from tidemark.llm.staging import written
+from tidemark.llm.staging import row_key, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,11 +30,13 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, once."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct("doc_id").alias("_key"))
-    # a struct is never NULL, so documents without an id take part in the join
-    kept = docs.withColumn("_key", F.struct("doc_id")).join(first.distinct(), "_key", "left_semi")
+    """One document of each near-duplicate group, that with the smallest id if any has one.
+
+    Ids may be missing or repeated, so a document is known by its id and text."""
+    keyed = docs.withColumn("_key", row_key("doc_id", "text"))
+    groups = simhash.near_duplicates(keyed, shingle=3, max_bits=2, id_col="_key")
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_key"))
+    kept = keyed.join(first.distinct(), "_key", "left_semi")
     return kept.dropDuplicates(["_key"]).select(*docs.columns)
 
 

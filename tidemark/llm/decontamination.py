@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.staging import let, written
+from tidemark.llm.staging import let, row_key, written
 
 #: Template words in a window, and the distance of a document's windows: every
 #: shared run of WINDOW + STRIDE - 1 words has a window in common.
@@ -131,6 +131,9 @@ def find_questions(
 
 
 def without_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark question."""
-    found = find_questions(docs, benchmark).select(F.col("doc_id").alias("found")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found"]), "left_anti")
+    """``docs`` without the documents that hold a benchmark question.
+
+    Other documents with the same id, or without one, stay."""
+    keyed = docs.withColumn("_key", row_key("doc_id", "text"))
+    found = find_questions(keyed, benchmark, doc_id="_key").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(found, "_key", "left_anti").select(*docs.columns)

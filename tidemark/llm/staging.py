@@ -28,3 +28,11 @@ def let(value: Column, body) -> Column:
 def whole_row(df: DataFrame) -> Column:
     """All columns of ``df`` as one struct, so that no name can clash."""
     return F.struct(*[df[f"`{c}`"] for c in df.columns])
+
+
+def row_key(id_col: str, text_col: str) -> Column:
+    """A key that tells rows apart by id and text, never NULL; missing ids sort last."""
+    return F.struct(
+        F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"),
+        F.xxhash64(text_col).alias("h1"), F.hash(text_col).alias("h2"),
+    )
