@@ -28,6 +28,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tidemark.llm.staging import written
 
@@ -44,6 +45,10 @@ TARGETS = "you your u du dich dir ihr euch tu te toi vous tú ti usted ustedes h
 NEGATIONS = "not never no don't isn't nicht nie kein keine pas jamais nunca jamás"
 REPORTS = "said says wrote called quote quoted sagte schrieb dit écrit dijo escribió"
 
+#: Least hashes kept of a text's word pairs, and how many of them make one band:
+#: texts that share a band are compared, and are near copies if ALIKE of all agree.
+MINIMA, BAND, ALIKE = 64, 4, 0.8
+
 _CLAUSE = re.compile(r"[^.!?;\n]+")
 _WORD = re.compile(r"[^\W_]+(?:['’][^\W_]+)?|[\"“”«»„]")
 _QUOTES = set("\"“”«»„")
@@ -152,26 +157,48 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
+def _sketch(text: str) -> np.ndarray:
+    """The least word pair of a text under each of ``MINIMA`` hash functions."""
+    words = text.encode().lower().split() or [b""]
+    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    pairs = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:] if len(words) > 1 else hashes
+    factors = np.random.default_rng(MINIMA).integers(0, 1 << 63, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
+    return np.array([(pairs * f).min() for f in factors]).view(np.int64)
+
+
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sketches = pa.array([_sketch(t) for t in batch.column(0).to_pylist()], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([*batch.columns, sketches], ["text", "toxic", "row", "sketch"])
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """``text, toxic`` rows without those that are near copies of another one with
+    the same label. Of near copies the one with the least hash always stays."""
+    tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    texts = rows.distinct().withColumn("row", F.xxhash64("text")).repartition(tasks, "row")
+    texts = written(texts.mapInArrow(_sketched, "text string, toxic int, row bigint, sketch array<bigint>"), "labelled-texts")
+    keys = F.array(*[F.xxhash64(F.lit(at), F.slice("sketch", at + 1, BAND)) for at in range(0, MINIMA, BAND)])
+    bands = texts.select("toxic", "row", "sketch", F.explode(keys).alias("band"))
+    first = bands.groupBy("toxic", "band").agg(F.min(F.struct("row", "sketch")).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = first.where("n > 1").drop("n")
+    agree = F.size(F.filter(F.zip_with("sketch", "first.sketch", lambda a, b: a == b), lambda same: same))
+    copies = bands.join(F.broadcast(first), ["toxic", "band"]).where(F.col("row") > F.col("first.row")).where(agree >= ALIKE * MINIMA)
+    copies = written(copies.select("toxic", "row").distinct(), "labelled-copies")
+    return texts.join(F.broadcast(copies), ["toxic", "row"], "left_anti").select("text", "toxic")
+
+
 def learn(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], np.ndarray]:
     """Insult weights and curve from ``doc_id, text`` and ``doc_id, toxic`` rows.
 
     At most ``LABELLED_ROWS`` labels are used, picked by a hash of the id; rows
-    without a label are left out. Near copies share the least hash of their
-    word pairs, and one of them is used, so that a text copied often does not count
-    often.
+    without a label are left out. Of near copies with the same label one is used, so
+    that a text copied often does not count often.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(LABELLED_ROWS)
     rows = docs.join(F.broadcast(known), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    words = F.split("text", " ")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
-    picked = written(
-        rows.groupBy(F.array_min(pairs).alias("pick"))
-        .agg(F.min(F.struct("toxic", "text")).alias("row"))
-        .select("row.text", "row.toxic")
-        .repartition(2 * docs.sparkSession.sparkContext.defaultParallelism, F.xxhash64("text")),
-        "labelled-texts",
-    )
+    picked = _without_copies(rows)
     counts = {r["toxic"]: r["count"] for r in picked.groupBy("toxic").count().collect()}
     insults = _learned(picked, counts.get(1, 0), counts.get(0, 0)) if len(counts) == 2 else {}
 
