@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.staging import let, row_key, written
 
-#: Template words in a window, and the distance of a document's windows: every
-#: shared run of WINDOW + STRIDE - 1 words has a window in common.
-WINDOW, STRIDE = 6, 3
-#: Words in line that suffice, whatever the length of the question.
-ENOUGH = 13
-LEAST = WINDOW + STRIDE - 1
+#: Template words in a window; shorter questions are one window.
+WINDOW = 6
+#: Words in line that suffice, whatever the length of the question, and words that a
+#: question must share at least, or all of its words if it has fewer.
+ENOUGH, LEAST = 13, 8
 #: Question windows that are broadcast, at most (about 30 bytes each).
 BROADCAST_WINDOWS = 1_000_000
 
@@ -38,33 +37,64 @@ def _words(text: Column, values: bool) -> Column:
     text = F.regexp_replace(text, r"(\p{Lu}(?<=[\p{Ll}\p{N},;] .)\p{Ll}+)", f"#p{keep}")
     text = F.regexp_replace(text, rf"(?<=\d)\s?((?i:{UNITS}))\b", f" #u{keep}")
     text = F.regexp_replace(text, r"(\d+)", f"#n{keep}")
-    return F.split(F.lower(text), r"[^\p{L}\p{N}#]+")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}#]+"), "")
 
 
-def _windows(text: Column, stride: int) -> Column:
-    """Position and hash of the template windows that begin at each ``stride``."""
+def _windows(words: Column, length: Column) -> Column:
+    """Position and hash of every window of ``length`` words."""
+    last = F.size(words) - length
+    at = F.transform(
+        F.sequence(F.lit(0), last),
+        lambda i: F.struct(i.alias("pos"), F.xxhash64(F.slice(words, i + 1, length)).alias("hash")),
+    )
+    return F.when((last >= 0) & (length > 0), at)
+
+
+def _question_windows(text: Column) -> Column:
+    """Windows of a question as it stands, and as it reads within a sentence, where
+    its capitalised first word looks like a name."""
 
     def of(words: Column) -> Column:
-        last = F.size(words) - WINDOW
-        at = F.transform(
-            F.sequence(F.lit(0), last, F.lit(stride)),
-            lambda i: F.struct(i.alias("pos"), F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("hash")),
-        )
-        return F.when(last >= 0, at)
+        return _windows(words, F.least(F.size(words), F.lit(WINDOW)))
 
-    return let(_words(text, False), of)
+    within = _words(F.concat(F.lit("x "), F.ltrim(text)), False)
+    return F.array_union(let(_words(text, False), of), let(F.slice(within, 2, F.greatest(F.size(within), F.lit(1))), of))
 
 
-def _aligned() -> Column:
-    """Pairs of canonical words where a question lies over a document."""
+def _overlay() -> Column:
+    """Pairs of canonical words where a question lies over a document, and whether
+    they agree."""
     shift = F.col("shift")
     begin = F.greatest(shift, F.lit(0))
     document = F.slice("doc_words", begin + 1, F.size("item_words"))
     item = F.slice("item_words", begin - shift + 1, F.size("item_words"))
-    return F.filter(
-        F.arrays_zip(item.alias("item"), document.alias("doc")),
-        lambda p: p["item"].isNotNull() & p["doc"].isNotNull() & (_kind(p["item"]) == _kind(p["doc"])),
-    )
+    both = F.filter(F.arrays_zip(item.alias("item"), document.alias("doc")), lambda p: p["item"].isNotNull() & p["doc"].isNotNull())
+
+    def agree(p: Column) -> Column:
+        return (_kind(p["item"]) == _kind(p["doc"])) | (F.concat(F.lit("#p"), p["item"]) == p["doc"])
+
+    return F.transform(both, lambda p: F.struct(p["item"].alias("item"), p["doc"].alias("doc"), agree(p).alias("same")))
+
+
+def _passages() -> Column:
+    """What may be a copy: all agreeing pairs, and each run of them without a gap, also
+    without other names and numbers at its ends, as these may belong to what follows."""
+    size = F.size("over")
+    gaps = F.filter(F.sequence(F.lit(0), size - 1), lambda i: ~F.get("over", i)["same"])
+    ends = F.concat(F.array(F.lit(-1)), gaps, F.array(size))
+    runs = let(ends, lambda e: F.zip_with(e, F.slice(e, 2, F.size(e)), lambda a, b: F.slice("over", a + 2, F.greatest(b - a - 1, F.lit(0)))))
+    runs = F.filter(runs, lambda run: F.size(run) >= F.col("needed"))
+
+    def trimmed(run: Column) -> Column:
+        kept = F.filter(F.sequence(F.lit(0), F.size(run) - 1), lambda i: ~_changed(F.get(run, i)))
+        return let(kept, lambda k: F.slice(run, F.array_min(k) + 1, F.array_max(k) - F.array_min(k) + 1))
+
+    whole = F.filter("over", lambda p: p["same"])
+    return F.array_distinct(F.array_compact(F.concat(F.array(whole), runs, F.transform(runs, trimmed))))
+
+
+def _changed(pair: Column) -> Column:
+    return pair["item"].startswith("#") & (pair["item"] != pair["doc"])
 
 
 def _kind(word: Column) -> Column:
@@ -78,23 +108,30 @@ def find_questions(
     question that a document holds, once per pair.
 
     A question is held when, in one alignment, at least half of its words agree
-    (``LEAST`` at least, ``ENOUGH`` always suffice) and its slots are filled
-    consistently. ``n_changed`` counts the slots filled otherwise than in the
+    (``LEAST`` at least, ``ENOUGH`` always suffice) and the slots among them, or in
+    a run of that many words without a gap, are filled consistently. Of a question
+    under ``LEAST`` words all must agree; if it is slots alone, with their values.
+    ``n_changed`` counts the slots filled otherwise than in the
     question; it is 0 for a verbatim copy.
 
-    NULL texts and texts under ``WINDOW`` words hold nothing and are in nothing.
+    NULL texts and texts without words hold nothing and are in nothing.
     Rows that share an id are one document, or one question, in several parts.
     """
     d = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     b = benchmark.select(F.col(item_id).alias("item_id"), F.col(text).alias("text"))
     asked = written(
-        b.select("item_id", F.explode(_windows(F.col("text"), 1)).alias("w")).select(
-            "item_id", F.col("w.pos").alias("item_pos"), "w.hash"
+        b.select("item_id", F.size(_words(F.col("text"), False)).alias("size"), F.explode(_question_windows(F.col("text"))).alias("w")).select(
+            "item_id", F.least("size", F.lit(WINDOW)).alias("length"), F.col("w.pos").alias("item_pos"), "w.hash"
         ),
         "question-windows",
     )
     small = asked.count() <= BROADCAST_WINDOWS
-    seen = d.select("doc_id", F.explode(_windows(F.col("text"), STRIDE)).alias("w")).select("doc_id", "w.pos", "w.hash")
+    lengths = sorted(r["length"] for r in asked.select("length").distinct().collect()) or [WINDOW]
+
+    def windows(words: Column) -> Column:
+        return F.flatten(F.array_compact(F.array(*[_windows(words, F.lit(n)) for n in lengths])))
+
+    seen = d.select("doc_id", F.explode(let(_words(F.col("text"), False), windows)).alias("w")).select("doc_id", "w.pos", "w.hash")
     lined_up = written(
         seen.join(F.broadcast(asked) if small else asked, "hash")
         .select("doc_id", "item_id", (F.col("pos") - F.col("item_pos")).alias("shift"))
@@ -107,23 +144,27 @@ def find_questions(
     pairs = (
         lined_up.join(items, F.col("item_id").eqNullSafe(F.col("i")))
         .join(holders, F.col("doc_id").eqNullSafe(F.col("k")))
-        .select("doc_id", "item_id", F.size("item_words").alias("n_words"), _aligned().alias("same"))
+        .select("doc_id", "item_id", F.size("item_words").alias("n_words"), _overlay().alias("over"))
     )
+    n = F.col("n_words")
+    needed = F.least(F.lit(ENOUGH), n, F.greatest(F.lit(LEAST), F.ceil(n / 2)))
+    pairs = pairs.withColumn("needed", needed).select("doc_id", "item_id", "n_words", "needed", F.explode(_passages()).alias("same"))
     slots = F.filter("same", lambda p: p["item"].startswith("#"))
     distinct_values = F.size(F.array_distinct(F.transform("slots", lambda p: p["item"])))
     judged = pairs.select("*", slots.alias("slots")).select(
         "doc_id",
         "item_id",
         "n_words",
+        "needed",
         F.size("same").alias("n_matched"),
         F.size("slots").alias("n_slots"),
-        F.size(F.filter("slots", lambda p: p["item"] != p["doc"])).alias("n_changed"),
-        (F.size(F.array_distinct("slots")) == distinct_values).alias("consistent"),
+        F.size(F.filter("slots", _changed)).alias("n_changed"),
+        (F.size(F.array_distinct(F.transform("slots", lambda p: F.struct(p["item"], p["doc"])))) == distinct_values).alias("consistent"),
     )
-    needed = F.least(F.lit(ENOUGH), F.greatest(F.lit(LEAST), F.ceil(F.col("n_words") / 2)))
+    told = (n >= LEAST) | (F.col("n_matched") > F.col("n_slots")) | (F.col("n_changed") == 0)
     best = F.max_by(F.struct("n_words", "n_matched", "n_slots", "n_changed"), F.struct("n_matched", -F.col("n_changed")))
     return (
-        judged.where(F.col("consistent") & (F.col("n_matched") >= needed))
+        judged.where(F.col("consistent") & told & (F.col("n_matched") >= F.col("needed")))
         .groupBy("doc_id", "item_id")
         .agg(best.alias("best"))
         .select("doc_id", "item_id", "best.*")
