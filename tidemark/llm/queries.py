@@ -16,6 +16,7 @@ from tidemark.llm import sharding as shards
 from tidemark.llm import simhash
 from tidemark.llm import substring_dedup as passages
 from tidemark.llm import toxicity as toxic
+from tidemark.llm import token_counts as tokens
 from tidemark.llm import vector_search
 
 
@@ -102,3 +103,10 @@ def lm_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Probability of every document by a model of nine tenths of them."""
     docs = documents(spark, root).select("doc_id", "text", "lang", (~held_out(10, 0)).alias("learn"))
     return lm.score(docs).withColumn("held_out", held_out(10, 0))
+
+
+def token_counts(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they exceed one sequence of 2,048."""
+    out = tokens.with_token_counts(documents(spark, root).select("doc_id", "text"), tokenizer or default_tokenizer())
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes")
+    return out.select("doc_id", size, "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
