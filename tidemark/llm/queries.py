@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination
 from tidemark.llm import language_id as languages
+from tidemark.llm import lexical_search
 from tidemark.llm import line_dedup as lines
 from tidemark.llm import lm_scoring as lm
 from tidemark.llm import packing
@@ -110,3 +111,8 @@ def token_counts(spark: SparkSession, root: str, tokenizer: str | None = None) -
     out = tokens.with_token_counts(documents(spark, root).select("doc_id", "text"), tokenizer or default_tokenizer())
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes")
     return out.select("doc_id", size, "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def benchmark_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that share most with each benchmark item."""
+    return lexical_search.rank_documents(spark.read.parquet(f"{root}/benchmark.parquet"), documents(spark, root), k=10)
