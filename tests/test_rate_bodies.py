@@ -54,6 +54,8 @@ def _value(rnd):
         lambda: str(rnd.randint(0, 5000)),
         lambda: f"{rnd.uniform(1, 9):.3f}e{rnd.randint(-5, 5)}",
         lambda: "-0.5",
+        lambda: rnd.choice(["1e999", "-2E+400"]),
+        lambda: rnd.choice(['"Infinity"', '"\\"Infinity\\""', "Infinity", "NaN"]),
         lambda: '"1,25"',
         lambda: '"1.25"',
         lambda: "true",
@@ -92,3 +94,9 @@ def test_validator_matches_model(spark):
     mismatches = [(i, s, b, got[i], model(s, b)) for i, s, b in cases if got[i] != model(s, b)]
     assert not mismatches, mismatches[:5]
     assert len({model(s, b) for _, s, b in cases}) == 7  # every reason and acceptance occur
+
+
+def test_numbers_beyond_a_double_become_infinite(spark):
+    df = spark.createDataFrame([('{"rates":{"AAA":1e999,"BBB":-1e999,"CCC":2}}',)], "body string")
+    accepted = df.where(rj.rejection(F.lit(200), F.col("body")).isNull()).select(rj.rates(F.col("body")))
+    assert accepted.first()[0] == {"AAA": float("inf"), "BBB": float("-inf"), "CCC": 2.0}

@@ -11,7 +11,8 @@ the JVM inside whole-stage code generation; no Python touches the bodies.
 ``get_json_object`` returns an object value re-serialized in compact form
 (strings quoted, numbers bare, no blanks), so a value that is not a number is
 a ``":`` followed by anything but a digit or a minus sign; that test is a
-linear scan, whatever the number of codes.  ``json_object_keys`` lists keys
+linear scan, whatever the number of codes.  A number beyond the range of a
+double is accepted as the infinity it becomes.  ``json_object_keys`` lists keys
 with repeats, which finds a code given twice.
 """
 
@@ -31,11 +32,13 @@ REASONS = (FETCH_FAILED, BAD_JSON, NO_RATES, BAD_RATE, REPEATED_CODE, BAD_DATE)
 
 # In a compact JSON object: a key's closing quote (after an even number of
 # backslashes, so not an escaped one) and a colon, then a value that does not
-# start like a number.
-NON_NUMBER_VALUE = r'(^|[^\\])(\\\\)*":[^-0-9]'
+# start like a number. Numbers beyond a double's range are written as the text
+# "Infinity" there.
+NON_NUMBER_VALUE = r'(^|[^\\])(\\\\)*":(?!"-?Infinity"[,}])[^-0-9]'
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 RATES_MAP = "map<string,double>"
+TEXT_MAP = "map<string,string>"
 
 
 def succeeded(status: Column) -> Column:
@@ -70,6 +73,13 @@ def is_object(body: Column) -> Column:
     return body.isNotNull() & F.json_object_keys(body).isNotNull() & is_json(body)
 
 
+def has_infinity_text(body: Column) -> Column:
+    """Whether a rate is the text ``Infinity`` itself, in quotes, and not such a number:
+    read as text, the number keeps quotes."""
+    values = F.map_values(F.from_json(body, f"rates {TEXT_MAP}")["rates"])
+    return F.coalesce(F.exists(values, lambda v: v.isin("Infinity", "-Infinity")), F.lit(False))
+
+
 def rejection(status: Column, body: Column) -> Column:
     """The first reason the answer yields no rates, or NULL when it is accepted."""
     p = parts(body)
@@ -77,7 +87,7 @@ def rejection(status: Column, body: Column) -> Column:
         p["codes"].isNotNull() & p["rates_raw"].startswith("{")
     )
     no_rates = p["rates_raw"].isNull() | ~F.coalesce(quoted, F.lit(False)) | (F.size(p["codes"]) == 0)
-    bad_rate = p["rates_raw"].rlike(NON_NUMBER_VALUE)
+    bad_rate = p["rates_raw"].rlike(NON_NUMBER_VALUE) | (p["rates_raw"].contains('Infinity"') & has_infinity_text(body))
     repeated = F.size(p["codes"]) != F.size(F.array_distinct(p["codes"]))
     bad_date = p["date_raw"].isNotNull() & (
         ~p["date_raw"].rlike(ISO_DATE) | F.try_to_date(p["date_raw"], "yyyy-MM-dd").isNull()

@@ -344,13 +344,24 @@ def reconcile(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     )
 
 
-def _valid_days(payments: DataFrame, stored: DataFrame) -> DataFrame:
-    """Usable stored rates, carried forward to every day up to the last payment's."""
-    valid = stored.where((F.col("rate") > 0) & (F.col("rate") < float("inf")))
-    first, last = valid.agg(F.min("date")).first()[0], payments.agg(F.max(F.to_date("paid_at"))).first()[0]
-    if first is None or last is None or last < first:
-        first = last = "1970-01-01"
-    return calendar_fill(valid, first, last)
+def rates_on(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rate of each wanted ``base_currency, currency_code, day``: that of the latest
+    stored date up to the day, as ``rate`` and ``source_date``. Days without one are left out.
+
+    An as-of join: the days asked for and the stored dates of a series are sorted
+    together and values carried forward. Each day counts once however many rows ask
+    for it, so a series has at most one row per day and stored date, and its cost
+    does not depend on how far apart they lie. Rates that are not finite and above 0
+    are ignored.
+    """
+    series, value = ["base_currency", "currency_code"], F.struct("rate", F.col("date").alias("source_date"))
+    usable = stored.where((F.col("rate") > 0) & (F.col("rate") < float("inf")))
+    known = usable.select(*series, F.col("date").alias("day"), F.lit(False).alias("_asked"), value.alias("_value"))
+    asked = wanted.select(*series, "day").distinct().withColumn("_asked", F.lit(True))
+    both = known.unionByName(asked, allowMissingColumns=True)
+    before = Window.partitionBy(*series).orderBy("day", "_asked").rowsBetween(Window.unboundedPreceding, 0)
+    carried = both.withColumn("_value", F.last("_value", ignorenulls=True).over(before))
+    return carried.where(F.col("_asked") & F.col("_value").isNotNull()).select(*series, "day", "_value.*")
 
 
 def convert_amounts(payments: DataFrame, stored: DataFrame) -> DataFrame:
@@ -358,17 +369,17 @@ def convert_amounts(payments: DataFrame, stored: DataFrame) -> DataFrame:
 
     A currency has the rate of the latest stored day up to the payment's, in the
     payment's base; the base itself has rate 1. Rates that are not finite and
-    above 0 are ignored. The stored series are filled to the last payment's day,
-    so that both lookups are equality joins on base, code and day.
+    above 0 are ignored. Rates are looked up once per base, code and day.
     """
-    days = _valid_days(payments, stored)
     out = payments.withColumn("_day", F.to_date("paid_at"))
+    codes = [out.select("base_currency", F.col(f"{side}_currency").alias("currency_code"), F.col("_day").alias("day")) for side in ("from", "to")]
+    days = rates_on(codes[0].unionAll(codes[1]), stored)
     for side in ("from", "to"):
         code = f"{side}_currency"
         rates = days.select(
             "base_currency",
             F.col("currency_code").alias(code),
-            F.col("date").alias("_day"),
+            F.col("day").alias("_day"),
             F.col("rate").alias(f"_{side}"),
             F.col("source_date").alias(f"{side}_date"),
         )
@@ -389,8 +400,11 @@ def totals_by_country(payments: DataFrame, stored: DataFrame, users: DataFrame)
     """
     facts = payments.groupBy("user_bk", "paid_at", "amount", "base_currency", "from_currency").agg(F.count(F.lit(1)).alias("_n"))
     placed = scd.point_in_time(facts, F.col("user_bk"), "paid_at", users, ["country"])
-    rates = _valid_days(payments, stored).select(
-        "base_currency", F.col("currency_code").alias("from_currency"), F.col("date").alias("_day"), "rate"
+    wanted = payments.select(
+        "base_currency", F.col("from_currency").alias("currency_code"), F.to_date("paid_at").alias("day")
+    )
+    rates = rates_on(wanted, stored).select(
+        "base_currency", F.col("currency_code").alias("from_currency"), F.col("day").alias("_day"), "rate"
     )
     priced = placed.withColumn("_day", F.to_date("paid_at")).join(rates, ["base_currency", "from_currency", "_day"], "left")
     rate = F.when(F.col("from_currency") == F.col("base_currency"), 1.0).otherwise(F.col("rate"))

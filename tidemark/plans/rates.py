@@ -59,11 +59,16 @@ class IngestReport:
 
 
 def _select_bases(responses: DataFrame, bases: Sequence[str] | str | None) -> DataFrame:
+    """Rows of the wanted bases: codes in a list or separated by commas, or ``"*"`` for all."""
     if not bases:
         raise ValueError("no base currency is set")
     if bases == "*":
         return responses
-    return responses.where(F.col("base_currency").isin(list(bases)))
+    return responses.where(F.col("base_currency").isin(_codes(bases)))
+
+
+def _codes(bases: Sequence[str] | str) -> list[str]:
+    return [b.strip() for b in (bases.split(",") if isinstance(bases, str) else bases)]
 
 
 def ingest(
@@ -233,14 +238,19 @@ def rates_live_ingest(
 ) -> DataFrame:
     """Find the days the lake lacks, ask the source for them, store the good answers; returns the lake.
 
-    Raw answers land under ``<lake>.reports/calls`` before they are judged, so a
-    restarted run repeats no landed call. Unfilled days are written to
+    ``source`` makes the calls (``tidemark.sources.fetch.live_calls``) for the
+    ``bases`` given, or for all bases that the lake holds; without one, the table
+    ``rate_source`` answers. Raw answers land under ``<lake>.reports/calls`` before
+    they are judged, so a restarted run repeats no landed call. Unfilled days are written to
     ``<lake>.reports/unfilled`` with a reason. With ``strict=True``, as in a
     scheduled run, the job then ends in an error that lists them.
     """
     target = _Target(spark, root, lake_path, "rates_live_ingest")
-    asked = _select_bases(read_table(spark, root, "rate_source"), bases).select("base_currency")
-    planned, run = _plan(target, asked, start, end)
+    if source and bases and bases != "*":
+        asked = spark.createDataFrame([(code,) for code in _codes(bases)], "base_currency string")
+    else:
+        asked = _select_bases(target.stored() if source else read_table(spark, root, "rate_source"), bases)
+    planned, run = _plan(target, asked.select("base_currency"), start, end)
     log_rows = _land(spark, planned, source or _replay(spark, root), f"{target.path}.reports/calls")
     responses = calls.as_responses(log_rows)
     ingest(spark, responses, target.path, "*")

@@ -1,16 +1,14 @@
 """Fetching exchange-rate answers, spread over executors.
 
-One request is a ``(logical_date, base_currency)`` row.  ``fetch_answers``
-calls a *transport* for each request inside ``mapInPandas`` and emits one row
-per attempt in the shape of the fetch log (``rate_responses``), so what comes
-back can be stored once and then validated and flattened by the regular
-ingest.  Landing the raw answers before parsing matters: a fetch has side
-effects, and any later action on an unlanded fetch would repeat the calls.
-
-An attempt fails on a network error, a timeout or any non-2xx status (4xx
-included); a request gets ``retries`` more attempts, ``retry_delay`` seconds
-apart, and stops at its first 2xx answer.  The number of partitions of the
-request frame bounds how many calls run at once.
+One request is a ``(logical_date, base_currency)`` row. ``live_calls`` calls a
+*transport* for each of them inside ``mapInPandas`` and gives one row per call
+with its raw answer, which the ingest lands before it judges it: a fetch has
+side effects, and any later action on an unlanded fetch would repeat the calls.
+
+A call fails on a network error, a status other than 2xx (4xx included), an
+answer that takes longer than the time limit, or a body that is no JSON object;
+it is then repeated after a pause, up to a number of calls. The number of
+partitions of the request frame bounds how many calls run at once.
 
 The transport is any picklable callable ``(logical_date, base) -> (status,
 body)`` that raises on network errors; ``HttpTransport`` is the plain HTTP
@@ -28,17 +26,15 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidemark.operators.calls import CALL_COLUMNS, CALL_SCHEMA
+from tidemark.operators.calls import CALL_COLUMNS, CALL_SCHEMA, MAX_CALLS, PAUSE_MS, TIMEOUT_MS
 from tidemark.operators.rates import REQUEST
-from tidemark.sources.tables import RATE_RESPONSES
 
 Transport = Callable[[dt.date, str], tuple[int | None, str | None]]
 
 
 class HttpTransport:
-    def __init__(self, api: str, timeout: float = 10.0):
+    def __init__(self, api: str, timeout: float = TIMEOUT_MS / 1000):
         if not api:
             raise ValueError("the rate API address is not set")
         self.api = api.rstrip("/")
@@ -55,36 +51,24 @@ class HttpTransport:
             return e.code, e.read().decode("utf-8", "replace")
 
 
-def _attempts(transport: Transport, retries: int, retry_delay: float, run_no: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for day, base, rid in zip(batch["logical_date"], batch["base_currency"], batch["request_id"]):
-                for attempt in range(1, retries + 2):
-                    try:
-                        status, body = transport(day, base)
-                    except Exception:
-                        status, body = None, None
-                    out.append((rid * 100 + attempt, day, base, run_no, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, body))
-                    if status is not None and 200 <= status <= 299:
-                        break
-                    if attempt <= retries and retry_delay > 0:
-                        time.sleep(retry_delay)
-            yield pd.DataFrame(out, columns=[f.name for f in RATE_RESPONSES.fields])
-
-    return run
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
 
 def _is_object(body: str | None) -> bool:
+    """Whether a body is a JSON object; ``NaN`` and ``Infinity`` are no JSON values."""
     try:
-        return isinstance(json.loads(body or ""), dict)
-    except ValueError:
+        return isinstance(json.loads(body or "", parse_int=str, parse_constant=_no_constant), dict)
+    except (ValueError, RecursionError):
         return False
 
 
-def live_calls(transport: Transport, max_calls: int = 6, pause: float = 60.0) -> Callable[[DataFrame], DataFrame]:
+def live_calls(
+    transport: Transport, max_calls: int = MAX_CALLS, pause: float = PAUSE_MS / 1000, limit_ms: int = TIMEOUT_MS
+) -> Callable[[DataFrame], DataFrame]:
     """A source for the live ingest: calls ``transport`` for every request until it
-    brings a JSON object, and returns one row per call with its raw answer.
+    brings a JSON object within ``limit_ms``, and returns one row per call with its
+    raw answer.
 
     Requests carry ``calls_made``; numbering and the limit go on from there.
     """
@@ -101,27 +85,9 @@ def live_calls(transport: Transport, max_calls: int = 6, pause: float = 60.0) ->
                     elapsed = int((time.monotonic() - begin) * 1000)
                     row = pd.DataFrame([(day, base, call_no, elapsed, status, body)], columns=CALL_COLUMNS)
                     yield row.astype({"status": "Int32"})
-                    if status is not None and 200 <= status <= 299 and _is_object(body):
+                    if elapsed <= limit_ms and status is not None and 200 <= status <= 299 and _is_object(body):
                         break
                     if call_no < max_calls:
                         time.sleep(pause)
 
     return lambda requests: requests.select(*REQUEST, "calls_made").mapInPandas(run, CALL_SCHEMA)
-
-
-def fetch_answers(
-    requests: DataFrame,
-    transport: Transport,
-    *,
-    run_no: int = 1,
-    retries: int = 5,
-    retry_delay: float = 60.0,
-    parallelism: int | None = None,
-) -> DataFrame:
-    """Fetch every request; one row per attempt, shaped like ``rate_responses``."""
-    req = requests.select("logical_date", "base_currency").withColumn(
-        "request_id", F.monotonically_increasing_id()
-    )
-    if parallelism:
-        req = req.repartition(parallelism)
-    return req.mapInPandas(_attempts(transport, retries, retry_delay, run_no), RATE_RESPONSES)

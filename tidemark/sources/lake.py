@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sources import snapshots
+
 PARTITIONS = ["base_currency", "date"]
 FILE_COLUMNS = ["currency_code", "rate_date", "rate"]
 COLUMNS = ["base_currency", "date", "currency_code", "rate_date", "rate"]
@@ -58,8 +60,11 @@ def write(rows: DataFrame, path: str, writers: int | None = None) -> None:
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The whole lake with logical and payload dates kept apart.
 
-    Filters on ``base_currency`` or ``date`` prune partition folders.
+    Filters on ``base_currency`` or ``date`` prune partition folders. A lake that
+    nothing was written to yet is empty.
     """
+    if not snapshots.exists(spark, path):
+        return spark.createDataFrame([], SCHEMA).select(*COLUMNS)
     return spark.read.schema(SCHEMA).option("basePath", path).parquet(path).select(*COLUMNS)
 
 

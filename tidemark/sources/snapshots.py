@@ -24,6 +24,11 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    _, p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
 def committed(spark: SparkSession, root: str) -> dict[int, str]:
     """Committed versions under ``root``: ``{version: folder}`` (first commit wins)."""
     jvm, p, fs = _fs(spark, root)
