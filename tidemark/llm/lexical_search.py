@@ -1,8 +1,8 @@
 """Documents ranked by the words they share with each of many questions.
 
 A document is a vector of impacts, one for each of its terms; a question is a
-vector of term weights; the score is their inner product. Document vectors are
-ordered by length and searched in buckets of similar length. A bucket is skipped
+vector of term weights; the score is their inner product. Every task orders its
+document vectors by length and searches them in buckets of similar length. A bucket is skipped
 if even its longest vector, lying in the question's direction, would miss the
 question's least wanted score (Cauchy-Schwarz). Inside a bucket each term has a
 largest impact; these bounds tell which terms a document must have, and which
@@ -206,8 +206,7 @@ def _rank_block(asked: pa.Table, docs: DataFrame, k: int) -> DataFrame:
     known = _ranked(_search(first, spark.sparkContext.broadcast(([(*q, 1) for q in asked_for], size)), k), k)
     least = dict(known.where(F.col("rank") == k).select("item", "score").collect())
     bounded = spark.sparkContext.broadcast(([(*q, least.get(i, 1)) for i, q in enumerate(asked_for)], size))
-    by_length = placed.repartitionByRange(F.desc("length"), F.xxhash64("doc_id")).sortWithinPartitions(F.desc("length"))
-    best = _ranked(_search(by_length, bounded, k), k)
+    best = _ranked(_search(placed.sortWithinPartitions(F.desc("length")), bounded, k), k)
     names = spark.createDataFrame(
         pa.table({"item": np.arange(len(asked)), "item_id": asked.column("item_id")})
     )
