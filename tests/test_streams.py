@@ -4,6 +4,7 @@ without double counting when run again on the same state."""
 from __future__ import annotations
 
 import datetime as dt
+import importlib
 import os
 
 import pytest
@@ -148,3 +149,61 @@ def test_jobs_that_write_take_empty_tables(spark, scratch_dir):
     assert sessions.events_ingest(spark, scratch_dir).count() == 0
     assert sessions.events_validate_quarantine(spark, scratch_dir).count() == 0
     assert sessions.session_hours_full_history(spark, scratch_dir).count() == 0
+
+
+def test_incremental_takes_rows_received_before_the_newest_seen(spark, scratch_dir):
+    state = f"{scratch_dir}/state"
+    _write_events(spark, scratch_dir, [_event(1, 5, "open", "23 10:00"), _event(2, 6, "open", "24 11:00")])
+    streams.incremental_session_hours(spark, scratch_dir, state=state, as_of=AS_OF)
+    _write_events(spark, scratch_dir, [_event(3, 5, "close", "23 10:30"), _event(4, 7, "open", "24 11:00"), _event(1, 5, "open", "23 10:00")])
+    second = streams.incremental_session_hours(spark, scratch_dir, state=state, as_of=AS_OF)
+    expected = rows(sessions.daily_session_hours(spark, scratch_dir, as_of=AS_OF))
+    assert sorted(r[2] for r in expected) == [0.5, 1.0, 1.0]
+    same_rows(rows(second), expected)
+
+
+def test_session_stream_follows_the_clock_without_new_rows(spark, scratch_dir):
+    _write_events(spark, scratch_dir, [_event(1, 5, "open", "23 10:00"), _event(2, 6, "open", "25 11:00")])
+    streams.streaming_session_hours(spark, scratch_dir, out=f"{scratch_dir}/out", slices=2, as_of=AS_OF)
+    later = "2026-10-26 12:00:00"
+    moved = streams.streaming_session_hours(spark, scratch_dir, out=f"{scratch_dir}/out", slices=2, as_of=later)
+    same_rows(rows(moved), rows(sessions.daily_session_hours(spark, scratch_dir, as_of=later)))
+
+
+def test_staging_batches_of_very_unequal_size(spark, scratch_dir):
+    """Batches made up for the test, the first far larger than the others and in many files."""
+    sizes = {1: 5000, 2: 3, 3: 1, 4: 2, 5: 4}
+    staged = [(f"u{k}", f"Name {b}", "Land", f"Town {k % 7}", b, dt.datetime(2026, 10, 25 + b)) for b, n in sizes.items() for k in range(n)]
+    spark.createDataFrame(staged, STG_USER).repartition(6).write.parquet(f"{scratch_dir}/stg_user.parquet")
+    spark.createDataFrame([], DIM_USER).write.parquet(f"{scratch_dir}/dim_user.parquet")
+    got = streams.streaming_scd_merge(spark, scratch_dir, out=f"{scratch_dir}/out")
+    same_rows(rows(got), rows(dimension.scd_merge_batches(spark, scratch_dir)))
+
+
+STREAMS = {
+    "events": (streams.streaming_events_ingest, "tidemark.sources.snapshots.publish", 5, sessions.events_ingest),
+    "sessions": (streams.streaming_session_hours, "tidemark.sources.snapshots.publish", 6, sessions.daily_session_hours),
+    "rates": (streams.streaming_rates_ingest, "tidemark.sources.lake.write", 2, rates.rates_etl),
+    "dimension": (streams.streaming_scd_merge, "tidemark.sources.snapshots.publish", 6, dimension.scd_merge_batches),
+    "landing": (streams.streaming_events_ingest, "tidemark.sources.snapshots.file_system", 16, sessions.events_ingest),
+}
+
+
+@pytest.mark.parametrize("case", STREAMS)
+def test_a_stopped_stream_resumes(spark, root, scratch_dir, monkeypatch, case):
+    """The job dies before its n-th write (or look at a folder) and is started again."""
+    job, step, n, batch = STREAMS[case]
+    module, _, name = step.rpartition(".")
+    whole, done = getattr(importlib.import_module(module), name), []
+
+    def dying(*args, **kwargs):
+        done.append(1)
+        if len(done) == n:
+            raise OSError("stopped")
+        return whole(*args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(step, dying)
+        with pytest.raises(Exception, match="stopped"):
+            job(spark, root, out=scratch_dir)
+    same_rows(rows(job(spark, root, out=scratch_dir)), rows(batch(spark, root)))

@@ -32,75 +32,55 @@ from tidemark.streaming.session_state import SessionHoursStore
 CUTOFFS = ("2026-10-22 00:00:00",)
 
 
-def _landed_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
-    return (
-        spark.readStream.schema(replay.stream_schema(schema))
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-        .drop(replay.SLICE)
-    )
-
-
 def incremental_session_hours(
     spark: SparkSession, root: str, state: str | None = None, cutoffs=CUTOFFS, as_of=AS_OF, days: int = DAYS, **split
 ) -> DataFrame:
     """Daily session hours kept current over runs of newly received rows.
 
-    Each run takes the rows received since the last one, up to the next of
-    ``cutoffs``; the final run takes the rest. Called again with the same
-    ``state``, the job folds in the rows received since, and recomputes open
+    The first runs take the rows received before each of ``cutoffs``, the last run
+    takes the rest. Called again with the same ``state``, the job folds in the rows
+    that the table has gained, however early they are dated, and recomputes open
     sessions and the window if the clock has moved.
     """
-    state = state or storage.fresh_dir(spark, "incremental_session_hours")
-    store = SessionHoursStore(spark, state, as_of, days, **split)
+    store = SessionHoursStore(spark, state or storage.fresh_dir(spark, "incremental_session_hours"), as_of, days, **split)
     events = read_session_events(spark, root)
-    for cutoff in [*cutoffs, None]:
-        reached, clock = store.progress()
-        new = events
-        if reached is not None:
-            new = new.where(F.col("received_at") > F.lit(reached).cast("timestamp_ntz"))
-        if cutoff is not None:
-            new = new.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
-        if clock != str(as_of) or not new.isEmpty():
-            store.apply(new, max(store.committed_updates(), default=0) + 1)
+    for cutoff in cutoffs if not store.committed_updates() else ():
+        store.apply(events.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")))
+    store.apply(events)
     return store.result()
 
 
 def streaming_session_hours(
     spark: SparkSession, root: str, out: str | None = None, slices: int = 8, as_of=AS_OF, days: int = DAYS, **split
 ) -> DataFrame:
-    """Daily session hours maintained from the event table read as a stream."""
+    """Daily session hours maintained from the event table read as a stream.
+
+    Called again with a later clock, the job recomputes open sessions and the window
+    even if no row has come."""
     out = out or storage.fresh_dir(spark, "streaming_session_hours")
-    landing = replay.land_new(read_session_events(spark, root), "received_at", f"{out}/landing", slices)
+    replay.land(read_session_events(spark, root), f"{out}/landing", "received_at", slices, "id")
     store = SessionHoursStore(spark, f"{out}/state", as_of, days, **split)
-    q = (
-        _landed_stream(spark, landing, SESSION_EVENTS)
-        .writeStream.foreachBatch(lambda df, epoch: store.apply(df, epoch + 1))
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    replay.follow(spark, f"{out}/landing", SESSION_EVENTS, lambda rows, _: store.apply(rows), f"{out}/checkpoint")
+    if store.clock() != str(as_of):
+        store.apply(spark.createDataFrame([], SESSION_EVENTS))
     return store.result()
 
 
 def streaming_events_ingest(spark: SparkSession, root: str, out: str | None = None, slices: int = 8) -> DataFrame:
     """Validate, deduplicate and append session events from a stream."""
     out = out or storage.fresh_dir(spark, "streaming_events_ingest")
-    landing = replay.land_new(read_session_events(spark, root), "received_at", f"{out}/landing", slices)
+    replay.land(read_session_events(spark, root), f"{out}/landing", "received_at", slices, "id")
     job = EventStream(spark, f"{out}/state")
-    job.start(_landed_stream(spark, landing, SESSION_EVENTS), f"{out}/checkpoint").awaitTermination()
+    replay.follow(spark, f"{out}/landing", SESSION_EVENTS, job.on_micro_batch, f"{out}/checkpoint")
     return job.clean().select(*CLEAN_COLUMNS)
 
 
 def streaming_scd_merge(spark: SparkSession, root: str, out: str | None = None, null_safe: bool = False) -> DataFrame:
     """Apply staging batches to the dimension as they arrive, one merge per batch."""
     out = out or storage.fresh_dir(spark, "streaming_scd_merge")
-    stg = read_stg_user(spark, root)
-    n_batches = stg.select("batch_id").distinct().count()
-    landing = replay.land_new(stg, "batch_id", f"{out}/landing", max(1, n_batches))
+    replay.land(read_stg_user(spark, root), f"{out}/landing", "batch_id")
     job = DimensionStream(spark, f"{out}/state", lambda: read_dim_user(spark, root), null_safe)
-    job.start(_landed_stream(spark, landing, STG_USER), f"{out}/checkpoint").awaitTermination()
+    replay.follow(spark, f"{out}/landing", STG_USER, job.on_micro_batch, f"{out}/checkpoint")
     job.finish()
     return job.current()
 
@@ -108,8 +88,7 @@ def streaming_scd_merge(spark: SparkSession, root: str, out: str | None = None,
 def streaming_rates_ingest(spark: SparkSession, root: str, out: str | None = None, slices: int = 8) -> DataFrame:
     """Rate ingest from fetch answers arriving as a stream; returns the lake."""
     out = out or storage.fresh_dir(spark, "streaming_rates_ingest")
-    landing = replay.land_new(read_rate_responses(spark, root), "fetched_at", f"{out}/landing", slices)
-    lake_path = f"{out}/lake"
-    job = RateStream(spark, f"{out}/state", lake_path)
-    job.start(_landed_stream(spark, landing, RATE_RESPONSES), f"{out}/checkpoint").awaitTermination()
-    return lake.read(spark, lake_path)
+    replay.land(read_rate_responses(spark, root), f"{out}/landing", "fetched_at", slices, "response_id")
+    job = RateStream(spark, f"{out}/state", f"{out}/lake")
+    replay.follow(spark, f"{out}/landing", RATE_RESPONSES, job.on_micro_batch, f"{out}/checkpoint")
+    return lake.read(spark, f"{out}/lake")

@@ -18,20 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER = "_SUCCESS"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The JVM, a path in it and the file system that holds the path."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    _, p, fs = _fs(spark, path)
+    _, p, fs = file_system(spark, path)
     return fs.exists(p)
 
 
 def committed(spark: SparkSession, root: str) -> dict[int, str]:
     """Committed versions under ``root``: ``{version: folder}`` (first commit wins)."""
-    jvm, p, fs = _fs(spark, root)
+    jvm, p, fs = file_system(spark, root)
     if not fs.exists(p):
         return {}
     found: dict[int, str] = {}

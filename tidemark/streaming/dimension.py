@@ -17,7 +17,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources import snapshots
 from tidemark.sources.dimension_store import DimensionStore
@@ -75,8 +74,3 @@ class DimensionStream:
     def finish(self) -> None:
         """Merge what waits: the last batch is whole, as the input has ended."""
         self._merge_waiting(last_too=True)
-
-    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        w = stream.writeStream.foreachBatch(self.on_micro_batch).option("checkpointLocation", checkpoint)
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-        return w.start()

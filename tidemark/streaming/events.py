@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tidemark.operators import quality
@@ -68,8 +67,3 @@ class EventStream:
             broken = quality.reasons(rows.where(bad), rules(), "id", keep=keep).dropDuplicates(["id", "reason"])
             fresh = broken.join(self.quarantine().select("id", "reason"), ["id", "reason"], "left_anti")
             snapshots.publish(fresh.select(*QUARANTINE.fieldNames()), self.quarantine_root, epoch, ["reason"])
-
-    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        w = stream.writeStream.foreachBatch(self.on_micro_batch).option("checkpointLocation", checkpoint)
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-        return w.start()

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions import rates_json as rj
 from tidemark.operators import rates as R
@@ -70,8 +69,3 @@ class RateStream:
         lake.write(rows_out, self.lake_path)
         snapshots.publish(newer.select(*R.RUN), f"{self.root}/applied", epoch)
         newer.unpersist()
-
-    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        w = stream.writeStream.foreachBatch(self.on_micro_batch).option("checkpointLocation", checkpoint)
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-        return w.start()

@@ -1,82 +1,86 @@
 """Replay a table as a stream, in arrival order.
 
-A file-stream source reads new files in the order they appeared. To feed a
-streaming job from a table (a backfill, or a rehearsal of a live feed), the table
-is cut into ``slices`` ranges of its arrival column, each written as a folder of
-its own, one after another; the stream then sees the rows slice by slice, oldest
-first. Landing the table again adds only the rows that it has gained since.
+To feed a streaming job from a table (a backfill, or a rehearsal of a live feed),
+its rows are landed in slices of an arrival column: one range-partitioned write
+commits all of them at once, with as many files as the write has tasks. Then each
+slice is announced by a small file that names its folder, oldest slice first. The
+stream reads the announcements, one a micro-batch, so that a slice always comes as
+a whole and reading starts while nothing else is listed.
+
+A landing that stopped goes on where it was: rows that were not committed are
+landed again, slices that were not announced are announced. Landing a table again
+adds only the rows that it has gained since.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import time
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.temporal import elapsed_micros, ntz
+from tidemark.sources import snapshots
 
 SLICE = "slice"
-DONE = "_LANDED"
 
 
-def _ordinal(col: str, dtype: T.DataType):
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return elapsed_micros(ntz(dt.datetime(1970, 1, 1)), F.col(col).cast("timestamp_ntz")).cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.datediff(F.col(col), F.lit(dt.date(1970, 1, 1))).cast("double")
-    return F.col(col).cast("double")
+def _ready(folder: str) -> str:
+    return f"{folder}/ready"
 
 
-def land_in_order(df: DataFrame, order_col: str, folder: str, slices: int = 8, first: int = 0) -> str:
-    """Write ``df`` under ``folder`` as ``slice=<i>`` folders in ``order_col`` order,
-    numbered from ``first``. Rows with a NULL ``order_col`` go to the first slice.
+def land(df: DataFrame, folder: str, order_col: str, slices: int | None = None, key: str | None = None) -> None:
+    """Land and announce the rows of ``df`` that ``folder`` does not hold yet.
 
-    A stream reading the folder should declare the input schema plus ``slice int``.
+    They are cut into ``slices`` ranges of ``order_col`` (NULLs come first), or, without a
+    number, into one slice per value of it, an integer. ``key`` names a column whose
+    equal values mark copies of a row; only it is read to find what is new. Without
+    one, whole rows are compared.
     """
-    keyed = df.withColumn("_ord", _ordinal(order_col, df.schema[order_col].dataType))
-    qs = keyed.approxQuantile("_ord", [i / slices for i in range(slices + 1)], 0.001)
-    bounds = [None, *(qs[1:-1] if len(qs) == slices + 1 else []), None]
-    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("_ord") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("_ord") < F.lit(hi))
-        if i == 0:
-            cond = cond | F.col("_ord").isNull()
-        part = keyed.where(cond).drop("_ord").sortWithinPartitions(order_col)
-        part.write.parquet(f"{folder}/{SLICE}={first + i:05d}")
-    _, path, fs = _fs(df, f"{folder}/{DONE}.{first + len(bounds) - 1:05d}")
-    fs.create(path, False).close()
-    return folder
-
-
-def _fs(df: DataFrame, path: str):
-    sc = df.sparkSession.sparkContext
-    p = sc._jvm.org.apache.hadoop.fs.Path(path)
-    return sc._jvm, p, p.getFileSystem(sc._jsc.hadoopConfiguration())
-
-
-def land_new(df: DataFrame, order_col: str, folder: str, slices: int = 8) -> str:
-    """Land the rows of ``df`` that ``folder`` does not hold yet.
-
-    A landing that stopped half way leaves slices without a completion marker;
-    such a folder is refused, since its later slices are missing.
-    """
-    _, root, fs = _fs(df, folder)
-    if not fs.exists(root):
-        return land_in_order(df, order_col, folder, slices)
-    names = [s.getPath().getName() for s in fs.listStatus(root)]
-    landed = max((int(n.rpartition(".")[2]) for n in names if n.startswith(DONE)), default=0)
-    if landed != sum(n.startswith(f"{SLICE}=") for n in names):
-        raise RuntimeError(f"{folder} holds an unfinished landing; land into a new folder")
-    held = df.sparkSession.read.schema(stream_schema(df.schema)).parquet(folder).drop(SLICE)
-    new = df.exceptAll(held)
-    return folder if new.isEmpty() else land_in_order(new, order_col, folder, 1, landed)
-
-
-def stream_schema(schema: T.StructType) -> T.StructType:
-    """The schema a stream over a landed folder declares."""
-    return T.StructType([*schema.fields, T.StructField(SLICE, T.IntegerType())])
+    spark, root = df.sparkSession, f"{folder}/rows"
+    held = list(snapshots.committed(spark, root).values())
+    if held:
+        old = spark.read.schema(df.schema).parquet(*held)
+        df = df.join(old.select(key), key, "left_anti").select(*df.columns) if key else df.exceptAll(old.select(*df.columns))
+    if slices:
+        each = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // slices)
+        ranged = df.repartitionByRange(each * slices, order_col)
+        sliced = ranged.withColumn(SLICE, F.floor(F.spark_partition_id() / each).cast("int"))
+    else:
+        sliced = df.withColumn(SLICE, F.col(order_col).cast("int"))
+    snapshots.publish(sliced, root, snapshots.following(spark, root), [SLICE])
+    announce(spark, folder)
+
+
+def announce(spark: SparkSession, folder: str) -> None:
+    """Name every landed slice to the stream, once, in order."""
+    for version, path in sorted(snapshots.committed(spark, f"{folder}/rows").items()):
+        jvm, landed, fs = snapshots.file_system(spark, path)
+        numbers = [s.getPath().getName().partition("=")[2] for s in fs.listStatus(landed) if s.isDirectory()]
+        for number in sorted(map(int, numbers)):
+            place = jvm.org.apache.hadoop.fs.Path(f"{_ready(folder)}/{version:09d}-{number:09d}")
+            if not fs.exists(place):
+                draft = jvm.org.apache.hadoop.fs.Path(f"{folder}/drafts/{uuid.uuid4().hex}")
+                out = fs.create(draft, False)
+                out.write(f"{path}/{SLICE}={number}".encode())
+                out.close()
+                fs.mkdirs(place.getParent())
+                fs.rename(draft, place)
+                time.sleep(0.01)  # the stream takes files in the order of their times
+
+
+def follow(
+    spark: SparkSession, folder: str, schema: T.StructType, take: Callable[[DataFrame, int], object], checkpoint: str
+) -> None:
+    """Hand every announced slice to ``take(rows, epoch)``, up to the last one there is."""
+    snapshots.file_system(spark, folder)[2].mkdirs(snapshots.file_system(spark, _ready(folder))[1])
+
+    def on_micro_batch(said: DataFrame, epoch: int) -> None:
+        paths = [r["value"] for r in said.collect()]  # one slice
+        take(spark.read.schema(schema).parquet(*paths), epoch)
+
+    stream = spark.readStream.option("maxFilesPerTrigger", 1).text(_ready(folder))
+    writer = stream.writeStream.foreachBatch(on_micro_batch).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,28 +1,31 @@
 """Daily session hours kept current as events keep arriving.
 
-The store under ``root`` holds two versioned folders, one version per update:
+The store under ``root`` holds versioned folders, one version per update:
 
-* ``events/v=N``: the usable events of the look-back window received in
-  update ``N`` (with ``_update = N``);
+* ``events/v=N``: the usable events that update ``N`` brought (with ``_update = N``),
+  dealt to folders by a hash of the user;
 * ``deltas/v=N``: the recomputed ``(id_user, session_date, total_hours)`` of
   every user-date that update ``N`` touched; ``total_hours`` is NULL where the
   user-date no longer has a session.
 
+An update brings the rows whose id the store lacks, whenever they were received.
+So rows may be handed over again, after a stop or as a whole table, and none is
+lost or counted twice.
+
 An update recomputes only what its rows can change.  A new event changes the
 session of the event just before it (whose next event it becomes) and its own
 session, so the touched user-dates are the dates of the new events and of
 their predecessors.  Those user-dates are recomputed from all events of the
-affected users and written as a delta; the result is the latest delta row per
-user-date (a partial aggregation on read).
+affected users, of which only the folders that hold them are read, and written as
+a delta; the result is the latest delta row per user-date (a partial aggregation
+on read).
 
-An open session runs to the clock, and the window ends at it. Each update
-records its clock and the latest arrival it has seen (``progress/v=N``); an
-update at another clock recomputes every user-date of the window and takes back
-the days that have left it.
+An open session runs to the clock, and the window ends at it. Each update records
+its clock (``progress/v=N``); an update at another clock recomputes every user-date
+of the window and takes back the days that have left it.
 
-Each update is committed by its delta snapshot.  Applying an update number
-that is already committed does nothing, so a restarted job, or a stream
-replaying its last micro-batch, never counts rows twice.
+Each update is committed by its delta snapshot. One that stopped after its events
+were stored is finished before the next.
 
 Every ``compact_every`` updates the store is compacted: the events so far
 (one row per id) and the current result are written once more as
@@ -37,14 +40,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import temporal as tm
 from tidemark.operators import sessions as ss
 from tidemark.operators.sequence import PREV
 from tidemark.sources import snapshots
 
 UPDATE = "_update"
 KEY = ["id_user", "session_date"]
-EVENTS_SCHEMA = "id bigint, id_user bigint, action string, date_action timestamp_ntz, _update int"
-PROGRESS_SCHEMA = "reached timestamp_ntz, clock string"
+EVENTS = ["id", "id_user", "action", "date_action", UPDATE]
+EVENTS_SCHEMA = "id bigint, id_user bigint, action string, date_action timestamp_ntz, _update int, bucket int"
+#: folders of each version of the events
+BUCKETS = 32
 DELTAS_SCHEMA = "id_user bigint, session_date date, total_hours double, _update int"
 
 
@@ -70,10 +76,10 @@ class SessionHoursStore:
     def committed_updates(self) -> list[int]:
         return sorted(snapshots.committed(self.spark, self.deltas_root))
 
-    def progress(self) -> tuple:
-        """Latest arrival seen and clock of the last update; (None, None) before."""
+    def clock(self) -> str | None:
+        """The clock of the last update; None before."""
         last = snapshots.latest(self.spark, f"{self.root}/progress")
-        return tuple(self.spark.read.schema(PROGRESS_SCHEMA).parquet(last[1]).first()) if last else (None, None)
+        return self.spark.read.schema("clock string").parquet(last[1]).first()[0] if last else None
 
     @staticmethod
     def _base(folders: dict[int, str], upto: int) -> tuple[int, list[str]]:
@@ -84,12 +90,21 @@ class SessionHoursStore:
         v = max(usable)
         return v, [folders[v]]
 
-    def _events(self, upto: int) -> DataFrame | None:
-        base, paths = self._base(snapshots.committed(self.spark, f"{self.root}/events_base"), upto)
-        paths += [p for v, p in sorted(snapshots.committed(self.spark, self.events_root).items()) if base < v <= upto]
-        if not paths:
-            return None
-        return self.spark.read.schema(EVENTS_SCHEMA).parquet(*paths)
+    def _events(self, upto: int) -> DataFrame:
+        """All stored events up to an update; a filter on ``bucket`` prunes folders."""
+        base, whole = self._base(snapshots.committed(self.spark, f"{self.root}/events_base"), upto)
+        later = [p for v, p in sorted(snapshots.committed(self.spark, self.events_root).items()) if base < v <= upto]
+        rows = self.spark.createDataFrame([], EVENTS_SCHEMA)
+        for root, paths in ((f"{self.root}/events_base", whole), (self.events_root, later)):
+            if paths:
+                read = self.spark.read.schema(EVENTS_SCHEMA).option("basePath", root).parquet(*paths)
+                rows = rows.unionAll(read.select(*EVENTS, "bucket"))
+        return rows
+
+    def _publish_events(self, events: DataFrame, root: str, update: int) -> None:
+        bucket = F.pmod(F.xxhash64("id_user"), F.lit(BUCKETS)).cast("int")
+        dealt = events.select(*EVENTS, bucket.alias("bucket"))
+        snapshots.publish(dealt.hint("rebalance", "bucket"), root, update, ["bucket"])
 
     def compact(self) -> int | None:
         """Write the events and the result as of the last committed update as
@@ -100,30 +115,33 @@ class SessionHoursStore:
         n = updates[-1]
         bases = snapshots.committed(self.spark, f"{self.root}/events_base")
         if n not in bases:
-            events = self._events(n).dropDuplicates(["id"])
-            snapshots.publish(events, f"{self.root}/events_base", n)
+            self._publish_events(self._events(n).dropDuplicates(["id"]), f"{self.root}/events_base", n)
         if n not in snapshots.committed(self.spark, f"{self.root}/results"):
             snapshots.publish(self.result().withColumn(UPDATE, F.lit(n).cast("int")), f"{self.root}/results", n)
         return n
 
-    def apply(self, rows: DataFrame, update: int) -> bool:
-        """Fold newly received raw event ``rows`` in as update ``update``.
-
-        Returns False when that update was already committed.
-        """
-        if update in snapshots.committed(self.spark, self.deltas_root):
-            return False
-        if update not in snapshots.committed(self.spark, self.events_root):
-            usable = ss.in_trailing_days(ss.usable_events(rows), self.as_of, self.days)
-            fresh = usable.select("id", "id_user", "action", "date_action").withColumn(UPDATE, F.lit(update).cast("int"))
-            snapshots.publish(fresh, self.events_root, update)
-        reached, clock = self.progress()
+    def apply(self, rows: DataFrame) -> None:
+        """Fold in those raw event ``rows`` that the store lacks, at the store's clock."""
+        update = max(self.committed_updates(), default=0) + 1
+        if update in snapshots.committed(self.spark, self.events_root):
+            self._settle(update)  # it stopped after its events were stored
+            update += 1
+        first, _ = tm.trailing_days(self.as_of, self.days)
+        usable = ss.usable_events(rows).where(F.col("date_action") >= F.lit(first))
+        fresh = usable.join(self._events(update).select("id"), "id", "left_anti").withColumn(UPDATE, F.lit(update).cast("int"))
+        self._publish_events(fresh, self.events_root, update)
+        self._settle(update)
+
+    def _settle(self, update: int) -> None:
+        """Recompute what the stored events of ``update`` change, and commit it."""
+        clock = self.clock()
         moved = clock is not None and clock != str(self.as_of)
         events = ss.in_trailing_days(self._events(update), self.as_of, self.days)
         new = events.where(F.col(UPDATE) == update)
+        buckets = [r["bucket"] for r in new.select("bucket").distinct().collect()]  # at most BUCKETS
         affected = new.select("id_user").distinct()
-        merged = events if moved else events.join(affected, "id_user", "left_semi")
-        seq = ss.sequenced(merged, **self.split)
+        near = events.where(F.col("bucket").isin(buckets)).join(affected, "id_user", "left_semi")
+        seq = ss.sequenced((events if moved else near).drop("bucket"), **self.split)
 
         mine = seq.where(F.col(UPDATE) == update)
         touched = (
@@ -142,12 +160,10 @@ class SessionHoursStore:
         totals = ss.daily_totals(pairs)
         delta = touched.join(totals, KEY, "left").withColumn(UPDATE, F.lit(update).cast("int"))
         snapshots.publish(delta, self.deltas_root, update)
-        latest = F.greatest(F.max("received_at"), F.lit(reached).cast("timestamp_ntz")).alias("reached")
-        progress = rows.agg(latest).withColumn("clock", F.lit(str(self.as_of)))
+        progress = self.spark.createDataFrame([(str(self.as_of),)], "clock string")
         snapshots.publish(progress, f"{self.root}/progress", update)
         if self.compact_every and update % self.compact_every == 0:
             self.compact()
-        return True
 
     def result(self) -> DataFrame:
         """Current daily hours: the latest delta row per user-date."""
