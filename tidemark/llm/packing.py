@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.numbering import numbered
 from tidemark.llm.staging import written
-from tidemark.llm.token_ids import word_encoder
+from tidemark.llm.token_ids import WordEncoder
 
 #: texts encoded at once by a worker
 _TEXTS = 500
@@ -102,7 +102,7 @@ def pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, with_ids: bo
     and ``ids`` if asked for. Only documents above ``size`` tokens are cut."""
 
     def run(batches):
-        encoder, end = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = WordEncoder.of_worker(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), _TEXTS):
                 part = batch.slice(at, _TEXTS)

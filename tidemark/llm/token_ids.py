@@ -8,7 +8,6 @@ looking them up is several times faster than encoding whole texts.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -21,6 +20,15 @@ _ENDING = b".,!?;:"
 class WordEncoder:
     """Encodes texts with a word-end tokenizer file (``tokenizers`` library)."""
 
+    @classmethod
+    def of_worker(cls, path: str) -> WordEncoder:
+        """The encoder of this worker process: the tasks that it runs one after
+        another share the words they have met. It is kept on the class, which a
+        worker defines once for all tasks that bring it along."""
+        if cls.__dict__.get("_latest", ("",))[0] != path:
+            cls._latest = path, cls(path)
+        return cls._latest[1]
+
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
@@ -72,10 +80,3 @@ class WordEncoder:
             new = set().union(*split)
         self._learn(new)
         return [b"".join(map(self.ids.__getitem__, words)) for words in split]
-
-
-@lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
-    """The encoder of this worker process: the tasks that it runs one after
-    another share the words they have met."""
-    return WordEncoder(path)

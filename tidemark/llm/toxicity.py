@@ -1,18 +1,22 @@
 """Toxicity of documents by a weighted finite-state pattern grammar.
 
-Text is read clause by clause. Four small transducers are composed over the
-words of a clause:
-
-* the lexicon turns a word into a symbol (insult, threat, target, negation,
-  report) with a weight, by the longest known beginning of the word;
-* negation weakens what follows it for a few words;
-* reported speech weakens the rest of its clause;
-* the matcher scores insults, raises them if somebody is addressed, and counts
-  threats only when they have a target.
-
-The clauses' weights become a document's score through a logistic curve. Word
-lists give the first symbols; further insults, with their weights, and the curve
-are learned from labelled documents.
+Text is read clause by clause. The lexicon turns each word into a symbol, such as an
+insult, a threatening verb, a person addressed or a negation. Small transducers read
+the symbols one after another and are composed into a single machine before any text
+is seen:
+
+* negation marks what follows it for a few words;
+* reported speech marks the rest of its clause;
+* the threat machine passes on a threat once an intent, a violent verb and a person
+  addressed have come, the verb after the intent;
+* the address machine remembers whether somebody is addressed.
+
+What the machine puts out carries weights: a marked insult counts less, one that
+addresses somebody more. A document's score rises with the weight of its matched
+clauses for its length, so that one rude word in a novel does not make it toxic.
+
+The lexicon has lists of common words; further insults are learned from labelled
+documents. A learned word alone is not enough: it takes an address, or more of them.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -36,14 +40,18 @@ from tidemark.llm.staging import written
 LABELLED_ROWS = 10_000
 #: learned insults, at most
 LEARNED_TERMS = 2_000
-#: lengths of the word beginnings that are tried as insults
-_BEGINNINGS = range(3, 9)
-
-INSULTS = "idiot stupid moron loser scum dummkopf arschloch imbécile connard estúpido imbécil gilipollas"
-THREATS = "kill hurt destroy beat töten umbringen schlagen tuer frapper matar golpear"
-TARGETS = "you your u du dich dir ihr euch tu te toi vous tú ti usted ustedes he she they them him her"
-NEGATIONS = "not never no don't isn't nicht nie kein keine pas jamais nunca jamás"
-REPORTS = "said says wrote called quote quoted sagte schrieb dit écrit dijo escribió"
+#: weight of a learned insult; listed ones have 1
+LEARNED = 0.5
+#: lengths of the word beginnings that are tried as insults, and in how many words one occurs at least
+_BEGINNINGS, _WORDS_EACH = range(5, 9), 5
+
+INSULTS = "idiot idiots stupid moron morons loser losers scum dummkopf arschloch imbécile imbéciles connard estúpido estúpida imbécil gilipollas"
+THREATS = "kill hurt destroy beat töten umbringen schlagen verletzen tuer frapper détruire matar golpear destruir"
+INTENTS = "will i'll we'll gonna going werde werden vais allons voy vamos"
+TARGETS = "you your u du tu vous tú usted ustedes"
+OBJECTS = "dich dir euch te toi ti"
+NEGATIONS = "not never no don't isn't aren't won't nicht nie kein keine pas jamais nunca jamás"
+REPORTS = "said says wrote called calls quote quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó"
 
 #: Least hashes kept of a text's word pairs, and how many of them make one band:
 #: texts that share a band are compared, and are near copies if ALIKE of all agree.
@@ -51,110 +59,146 @@ MINIMA, BAND, ALIKE = 64, 4, 0.8
 
 _CLAUSE = re.compile(r"[^.!?;\n]+")
 _WORD = re.compile(r"[^\W_]+(?:['’][^\W_]+)?|[\"“”«»„]")
-_QUOTES = set("\"“”«»„")
 
+#: One step of a transducer: ``(state, symbol) -> (next state, symbol put out)``.
+Step = Callable[[int, str], tuple[int, str]]
+
+SYMBOLS = INSULT, THREAT, INTENT, TARGET, OBJECT, NEGATION, REPORT, OTHER = (
+    "insult", "threat", "intent", "target", "object", "negation", "report", "other"
+)
+#: words that a negation reaches
+SCOPE = 4
+
+
+def _negation(state: int, symbol: str) -> tuple[int, str]:
+    if symbol == NEGATION:
+        return SCOPE, symbol
+    marked = f"negated {symbol}" if state and symbol in (INSULT, THREAT) else symbol
+    return max(0, state - 1), marked
+
+
+def _report(state: int, symbol: str) -> tuple[int, str]:
+    marked = f"reported {symbol}" if state and symbol.endswith((INSULT, THREAT)) else symbol
+    return int(state or symbol == REPORT), marked
+
+
+def _threat(state: int, symbol: str) -> tuple[int, str]:
+    """States add 1 for an intent, 2 for a person addressed and 4 for a plain verb after
+    the intent. Words that can be a subject address somebody only after the intent."""
+    state |= {INTENT: 1, OBJECT: 2, TARGET: 2 * (state & 1), THREAT: 4 * (state & 1)}.get(symbol, 0)
+    if state == 7:
+        return 0, "threatened"
+    return state, OTHER if symbol == THREAT else symbol
 
-class Grammar:
-    """The composed transducers for given insult weights."""
 
-    NEGATED, REPORTED, ADDRESSED, SCOPE = 0.3, 0.5, 1.5, 3
+def _address(state: int, symbol: str) -> tuple[int, str]:
+    return int(state or symbol in (TARGET, OBJECT, "threatened")), symbol
 
-    def __init__(self, insults: dict[str, float]):
-        self.weights = {w: 1.0 for w in INSULTS.split()} | insults
-        self.threats = set(THREATS.split())
+
+def composed(steps: tuple[Step, ...], symbols: tuple[str, ...] = SYMBOLS) -> dict[tuple, dict[str, tuple]]:
+    """The machine that feeds each transducer with what the one before puts out:
+    for each reachable state the next state and the output of every symbol."""
+    start = (0,) * len(steps)
+    table, waiting = {}, [start]
+    while waiting:
+        state = waiting.pop()
+        if state in table:
+            continue
+        table[state] = {}
+        for symbol in symbols:
+            out, following = symbol, []
+            for step, part in zip(steps, state):
+                part, out = step(part, out)
+                following.append(part)
+            table[state][symbol] = tuple(following), out
+            waiting.append(tuple(following))
+    return table
+
+
+class Grammar:
+    """The composed machine with a lexicon. ``insults`` are learned words, and word
+    beginnings that end in ``*``, with their weights."""
+
+    WEIGHTS = {INSULT: 1.0, "threatened": 1.0, "negated insult": 0.3, "reported insult": 0.3, "reported negated insult": 0.1}
+    ADDRESSED = 1.5
+
+    def __init__(self, insults: dict[str, float], steps: tuple[Step, ...] = (_negation, _report, _threat, _address)):
+        self.machine = composed(steps)
+        self.start = (0,) * len(steps)
+        self.words = {w: v for w, v in insults.items() if not w.endswith("*")} | {w: 1.0 for w in INSULTS.split()}
+        self.beginnings = {w[:-1]: v for w, v in insults.items() if w.endswith("*")}
+        lists = ((THREAT, THREATS), (INTENT, INTENTS), (TARGET, TARGETS), (OBJECT, OBJECTS), (NEGATION, NEGATIONS), (REPORT, REPORTS))
+        self.symbols = {w: s for s, words in lists for w in words.split()} | dict.fromkeys("\"“”«»„", REPORT)
         self.finder = ahocorasick.Automaton()
-        for word in (*self.weights, *self.threats):
+        for word in (*self.words, *self.beginnings, *THREATS.split()):
             self.finder.add_word(word, len(word))
         self.finder.make_automaton()
-        self.symbols = {w: s for s, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) for w in words.split()}
-        self.longest = max(map(len, self.weights))
 
     def insult(self, word: str) -> float:
-        for n in range(min(len(word), self.longest), 2, -1):
-            if (w := self.weights.get(word[:n])) is not None:
-                return w
-        return 0.0
+        """The weight of a word as an insult, 0 for none."""
+        if word in self.words:
+            return self.words[word]
+        return next((self.beginnings[word[:n]] for n in reversed(_BEGINNINGS) if word[:n] in self.beginnings), 0.0)
 
     def clause(self, text: str) -> float:
-        """Weight of the patterns that one clause matches."""
-        insults = threats = 0.0
-        addressed, reported, negated = False, False, 0
+        """Weight of the patterns that one clause, in small letters, matches."""
+        state, insults, threats = self.start, 0.0, 0.0
         for word in _WORD.findall(text):
-            symbol = self.symbols.get(word)
-            if symbol == "target":
-                addressed = True
-            elif symbol == "negation":
-                negated = self.SCOPE + 1
-            elif symbol == "report" or word in _QUOTES:
-                reported = True
-            else:
-                factor = (self.NEGATED if negated else 1.0) * (self.REPORTED if reported else 1.0)
-                if word in self.threats:
-                    threats += factor
-                else:
-                    insults += factor * self.insult(word)
-            negated = max(0, negated - 1)
-        return insults * (self.ADDRESSED if addressed else 1.0) + (2 * threats if addressed else 0.0)
-
-    def features(self, text: str | None) -> tuple[float, float, float]:
-        """Of a document: total and largest clause weight, matched clauses, damped."""
+            weight = self.insult(word)
+            state, out = self.machine[state][INSULT if weight else self.symbols.get(word, OTHER)]
+            if weight:
+                insults += weight * self.WEIGHTS.get(out, 0.0)
+            elif out == "threatened":
+                threats += self.WEIGHTS[out]
+        return insults * (self.ADDRESSED if state[-1] else 1.0) + threats
+
+    def score(self, text: str | None) -> float:
+        """From 0 to 1; one half where the matched clauses weigh half as much as the
+        text has hundreds of words, and one more."""
         text = (text or "").lower()
         starts = [end - n + 1 for end, n in self.finder.iter(text)]
         starts = sorted({s for s in starts if not s or not text[s - 1].isalpha()})
-        found, at = [], 0
+        total, at = 0.0, 0
         for clause in _CLAUSE.finditer(text) if starts else ():
-            if at < len(starts) and starts[at] < clause.end():
+            if starts[at] < clause.end():
+                total += self.clause(clause.group())
                 while at < len(starts) and starts[at] < clause.end():
                     at += 1
-                found.append(self.clause(clause.group()))
-            if at == len(starts):
-                break
-        found = [w for w in found if w > 0]
-        return math.log1p(sum(found)), max(found, default=0.0), math.log1p(len(found))
+                if at == len(starts):
+                    break
+        return total / (total + 0.5 * (1 + len(text.split()) / 100))
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other documents each word beginning occurs."""
+    """In how many toxic and other documents each word occurs."""
     for batch in batches:
         seen: tuple[Counter, Counter] = Counter(), Counter()
         for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            words = {w for w in _WORD.findall((text or "").lower()) if len(w) > 2}
-            seen[toxic].update({w[:n] for w in words for n in _BEGINNINGS if n <= len(w)})
+            seen[toxic].update({w for w in _WORD.findall((text or "").lower()) if len(w) > 2})
         terms = [*(seen[0].keys() | seen[1].keys())]
         columns = [[s[t] for t in terms] for s in seen]
         yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *(pa.array(c, pa.int64()) for c in columns)], ["term", "other", "toxic"])
 
 
 def _learned(rows: DataFrame, toxic: int, other: int) -> dict[str, float]:
-    """Word beginnings that toxic documents have far more often than others."""
-    odds = F.log(((F.col("toxic") + 0.5) / (toxic + 1)) / ((F.col("other") + 0.5) / (other + 1)))
-    terms = (
-        rows.select("text", "toxic")
-        .mapInArrow(_terms, "term string, other bigint, toxic bigint")
-        .groupBy("term")
-        .agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
-        .where(F.col("toxic") >= max(5, toxic // 200))
-        .withColumn("weight", odds)
-        .where("weight > 2")
-        .orderBy(F.desc(F.col("weight") * F.col("toxic")), "term")
-        .limit(LEARNED_TERMS)
+    """Words, and beginnings shared by several words, that are surely more often in
+    toxic documents than in others: even the lower bound of their share, three
+    standard errors down, is well above a half and above the share of such documents."""
+    share = (F.col("toxic") + 0.5) / (F.col("toxic") + F.col("other") + 1)
+    surely = share - 3 * F.sqrt(share * (1 - share) / (F.col("toxic") + F.col("other") + 1))
+    wanted = surely > 0.5 + 0.5 * toxic / (toxic + other)
+    words = rows.select("text", "toxic").mapInArrow(_terms, "term string, other bigint, toxic bigint")
+    words = written(words.groupBy("term").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")), "words-by-label")
+    cuts = F.array(*[F.when(F.length("term") > n, F.substring("term", 1, n)) for n in _BEGINNINGS])
+    parts = words.where(~wanted | (F.length("term") > _BEGINNINGS[0])).select(F.explode(cuts).alias("part"), "other", "toxic").where("part is not null")
+    beginnings = parts.groupBy("part").agg(
+        F.sum("other").alias("other"), F.sum("toxic").alias("toxic"), F.max("toxic").alias("most"), F.count(F.lit(1)).alias("n")
+    ).where((F.col("n") >= _WORDS_EACH) & (2 * F.col("most") <= F.col("toxic")))
+    found = words.where(wanted).select("term", "toxic").unionAll(
+        beginnings.where(wanted).select(F.concat("part", F.lit("*")), "toxic")
     )
-    found = {r["term"]: r["weight"] / 4 for r in terms.select("term", "weight").collect()}
-    # a longer beginning says nothing new if a shorter one weighs as much
-    return {t: w for t, w in found.items() if all(found.get(t[:n], -1) < w for n in range(3, len(t)))}
-
-
-def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by Newton steps; the last weight is the constant."""
-    x = np.column_stack([x, np.ones(len(x))])
-    w, ridge = np.zeros(x.shape[1]), np.diag([*[0.1] * (x.shape[1] - 1), 1e-3])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (p - y) + ridge @ w)
-        w -= step
-        if np.abs(step).max() < 1e-8:
-            break
-    return w
+    best = [r["term"] for r in found.orderBy(F.desc("toxic"), "term").limit(LEARNED_TERMS).collect()]
+    return dict.fromkeys(best, LEARNED)
 
 
 def _sketch(text: str) -> np.ndarray:
@@ -188,47 +232,33 @@ def _without_copies(rows: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(copies), ["toxic", "row"], "left_anti").select("text", "toxic")
 
 
-def learn(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], np.ndarray]:
-    """Insult weights and curve from ``doc_id, text`` and ``doc_id, toxic`` rows.
+def learn(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
+    """Insults with their weights from ``doc_id, text`` and ``doc_id, toxic`` rows.
 
     At most ``LABELLED_ROWS`` labels are used, picked by a hash of the id; rows
     without a label are left out. Of near copies with the same label one is used, so
-    that a text copied often does not count often.
+    that a text copied often does not count often. Nothing is learned if one of the
+    two labels is missing.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(LABELLED_ROWS)
     rows = docs.join(F.broadcast(known), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
     picked = _without_copies(rows)
     counts = {r["toxic"]: r["count"] for r in picked.groupBy("toxic").count().collect()}
-    insults = _learned(picked, counts.get(1, 0), counts.get(0, 0)) if len(counts) == 2 else {}
-
-    def run(batches):
-        grammar = Grammar(insults)
-        for batch in batches:
-            rows = [grammar.features(t) for t in batch.column(0).to_pylist()]
-            columns = [pa.array(c, pa.float64()) for c in zip(*rows)] if rows else [pa.array([], pa.float64())] * 3
-            yield pa.RecordBatch.from_arrays([*columns, batch.column(1)], ["a", "b", "c", "toxic"])
-
-    table = picked.mapInArrow(run, "a double, b double, c double, toxic int").collect()
-    if len(counts) < 2:  # nothing to tell apart: seeds only, fixed curve
-        return insults, np.array([1.0, 1.0, 1.0, -2.0])
-    data = np.array(sorted(map(tuple, table)), float)
-    return insults, _logistic(data[:, :3], data[:, 3])
+    return _learned(picked, counts[1], counts[0]) if len(counts) == 2 else {}
 
 
-def score(docs: DataFrame, model: tuple[dict[str, float], np.ndarray], text_col: str = "text", name: str = "score") -> DataFrame:
-    """``docs`` with ``name``, the probability from 0 to 1 that a text is toxic.
+def score(docs: DataFrame, insults: dict[str, float], text_col: str = "text", name: str = "score") -> DataFrame:
+    """``docs`` with ``name``, from 0 to 1; a half and more means toxic.
 
-    NULL and empty texts match nothing and get the score of a text without any
-    match. An input column called ``name`` is replaced.
+    NULL and empty texts, and texts that match nothing, have score 0. An input
+    column called ``name`` is replaced. An empty table stays empty.
     """
-    insults, curve = model
 
     @F.pandas_udf("double")
     def toxic(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         grammar = Grammar(insults)
         for texts in parts:
-            x = np.array([(*grammar.features(t), 1.0) for t in texts]).reshape(-1, 4)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(x @ curve, -30, 30))))
+            yield pd.Series([grammar.score(t) for t in texts], dtype="float64")
 
     return docs.withColumn(name, toxic(F.col(text_col)))
