@@ -16,9 +16,11 @@ from tidemark.llm.staging import let, row_key, written
 
 #: Template words in a window; shorter questions are one window.
 WINDOW = 6
-#: Words in line that suffice, whatever the length of the question, and words that a
-#: question must share at least, or all of its words if it has fewer.
-ENOUGH, LEAST = 13, 8
+#: Words that a question must share at least, or all of its words if it has fewer. They
+#: count in runs of that many without a gap, of short questions in shorter runs.
+LEAST = 8
+#: Half of a question always suffices; of a long one so many words, and one more for every GROWTH words.
+ENOUGH, GROWTH = 12, 20
 #: Question windows that are broadcast, at most (about 30 bytes each).
 BROADCAST_WINDOWS = 1_000_000
 
@@ -77,20 +79,21 @@ def _overlay() -> Column:
 
 
 def _passages() -> Column:
-    """What may be a copy: all agreeing pairs, and each run of them without a gap, also
-    without other names and numbers at its ends, as these may belong to what follows."""
+    """What may be a copy: all runs of agreeing pairs that are long enough, and each run by
+    itself if it suffices, also without other names and numbers at its ends, as these
+    may belong to what follows."""
     size = F.size("over")
     gaps = F.filter(F.sequence(F.lit(0), size - 1), lambda i: ~F.get("over", i)["same"])
     ends = F.concat(F.array(F.lit(-1)), gaps, F.array(size))
     runs = let(ends, lambda e: F.zip_with(e, F.slice(e, 2, F.size(e)), lambda a, b: F.slice("over", a + 2, F.greatest(b - a - 1, F.lit(0)))))
-    runs = F.filter(runs, lambda run: F.size(run) >= F.col("needed"))
+    enough = lambda least: F.filter(runs, lambda run: F.size(run) >= F.col(least))
 
     def trimmed(run: Column) -> Column:
         kept = F.filter(F.sequence(F.lit(0), F.size(run) - 1), lambda i: ~_changed(F.get(run, i)))
         return let(kept, lambda k: F.slice(run, F.array_min(k) + 1, F.array_max(k) - F.array_min(k) + 1))
 
-    whole = F.filter("over", lambda p: p["same"])
-    return F.array_distinct(F.array_compact(F.concat(F.array(whole), runs, F.transform(runs, trimmed))))
+    found = F.concat(F.array(F.flatten(enough("run"))), enough("needed"), F.transform(enough("needed"), trimmed))
+    return F.array_distinct(F.array_compact(found))
 
 
 def _changed(pair: Column) -> Column:
@@ -107,10 +110,12 @@ def find_questions(
     """``doc_id, item_id, n_words, n_matched, n_slots, n_changed`` of every
     question that a document holds, once per pair.
 
-    A question is held when, in one alignment, at least half of its words agree
-    (``LEAST`` at least, ``ENOUGH`` always suffice) and the slots among them, or in
-    a run of that many words without a gap, are filled consistently. Of a question
-    under ``LEAST`` words all must agree; if it is slots alone, with their values.
+    A question is held when, in one alignment, enough of its words agree in runs
+    without a gap and the slots among them, or in one run that is enough by itself, are
+    filled consistently. Half of the words are enough, ``LEAST`` at least; of long
+    questions ``ENOUGH`` and one more for every ``GROWTH`` words. Runs have ``LEAST``
+    words, in questions of up to four times as many a quarter of the question. Of a
+    question under ``LEAST`` words all must agree; if it is slots alone, with their values.
     ``n_changed`` counts the slots filled otherwise than in the
     question; it is 0 for a verbatim copy.
 
@@ -147,8 +152,9 @@ def find_questions(
         .select("doc_id", "item_id", F.size("item_words").alias("n_words"), _overlay().alias("over"))
     )
     n = F.col("n_words")
-    needed = F.least(F.lit(ENOUGH), n, F.greatest(F.lit(LEAST), F.ceil(n / 2)))
-    pairs = pairs.withColumn("needed", needed).select("doc_id", "item_id", "n_words", "needed", F.explode(_passages()).alias("same"))
+    needed = F.least(n, F.greatest(F.lit(LEAST), F.least(F.ceil(n / 2), F.lit(ENOUGH) + F.ceil(n / GROWTH))))
+    run = F.least(F.lit(LEAST), F.ceil(n / 4))
+    pairs = pairs.withColumn("needed", needed).withColumn("run", run).select("doc_id", "item_id", "n_words", "needed", F.explode(_passages()).alias("same"))
     slots = F.filter("same", lambda p: p["item"].startswith("#"))
     distinct_values = F.size(F.array_distinct(F.transform("slots", lambda p: p["item"])))
     judged = pairs.select("*", slots.alias("slots")).select(
