@@ -35,6 +35,7 @@ JOBS = {
     "events_ingest": S.events_ingest,
     "user_hours_with_profile": S.user_hours_with_profile,
     "session_hours_by_location": S.session_hours_by_location,
+    "session_facts_load": S.session_facts_load,
     "scd_merge": D.scd_merge,
     "scd_merge_null_safe": D.scd_merge_null_safe,
     "scd_change_report": D.scd_change_report,
@@ -58,6 +59,7 @@ JOBS = {
     "rates_lake_read": RT.rates_lake_read,
     "rates_convert_amounts": RT.rates_convert_amounts,
     "payments_by_country": RT.payments_by_country,
+    "payments_restate": RT.payments_restate,
     "cross_rates": RT.cross_rates,
     "rates_calendar_fill": RT.rates_calendar_fill,
     "rates_day_over_day": RT.rates_day_over_day,

@@ -36,7 +36,7 @@ def run_answers(responses: DataFrame) -> DataFrame:
     answer = F.struct("attempt", "response_id", "status", "fetched_at", "body")
     return responses.groupBy(*RUN).agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.max_by(answer, "attempt").alias("_a"),
+        F.max_by(answer, F.struct("attempt", "response_id")).alias("_a"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
     ).select(
@@ -391,6 +391,20 @@ def convert_amounts(payments: DataFrame, stored: DataFrame) -> DataFrame:
     return out.select("payment_id", rate.alias("rate"), (F.col("amount") * rate).alias("converted"), "from_date", "to_date")
 
 
+def restated(payments: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Payments whose value in the base currency differs between two states of the lake.
+
+    Rates are looked up once per base, code and day, and compared there; payments are
+    joined with the days that differ alone. The base itself always has rate 1.
+    """
+    keyed = payments.withColumn("currency_code", F.col("from_currency")).withColumn("day", F.to_date("paid_at"))
+    wanted, keys = keyed.where("currency_code <> base_currency"), ["base_currency", "currency_code", "day"]
+    old, new = (rates_on(wanted, lake).select(*keys, F.col("rate").alias(name)) for lake, name in ((before, "old_rate"), (after, "new_rate")))
+    changed = old.join(new, keys, "full").where(~F.col("old_rate").eqNullSafe(F.col("new_rate")))
+    values = [(F.col("amount") / F.col(f"{state}_rate")).alias(f"{state}_value") for state in ("old", "new")]
+    return keyed.join(changed, keys).select("payment_id", "old_rate", "new_rate", *values)
+
+
 def totals_by_country(payments: DataFrame, stored: DataFrame, users: DataFrame) -> DataFrame:
     """Per base, month and country of the payer at the time: number of payments, of
     those that cannot be converted, and the total of the others in the base.

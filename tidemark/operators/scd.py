@@ -298,6 +298,39 @@ def point_in_time(
     return agg.select(*fact_cols, *[F.when(F.col("_m") == 1, F.col("_row." + a)).alias(a) for a in attrs])
 
 
+INFERRED = "inferred-"
+
+
+def version_keys(facts: DataFrame, fact_key: Column, fact_ts: str, dim: DataFrame, spec: DimensionSpec = USER_DIM) -> DataFrame:
+    """``facts`` with the surrogate key of the version valid at ``fact_ts``.
+
+    Of several valid versions it is the one that started last, then the smallest
+    key. A fact without a valid version gets the key of an inferred member,
+    ``inferred-`` and its business key. ``facts`` must have a unique key among its
+    columns.
+    """
+    versions = dim.where(F.col(spec.valid_from).isNotNull() & F.col(spec.valid_to).isNotNull()).select(
+        F.col(spec.key).alias("_dk"), F.col(spec.valid_from).alias("_vf"), F.col(spec.valid_to).alias("_vt"),
+        F.col(spec.surrogate).alias("_sk"),
+    )
+    keyed = facts.withColumn("_fk", fact_key)
+    valid = (F.col("_fk") == F.col("_dk")) & (F.col("_vf") <= F.col(fact_ts)) & (F.col(fact_ts) < F.col("_vt"))
+    age = tm.elapsed_micros("_vf", fact_ts)
+    found = keyed.join(versions, valid, "left").groupBy(*keyed.columns).agg(F.min(F.when(F.col("_dk").isNotNull(), F.struct(age, "_sk"))).alias("_v"))
+    return found.select(
+        *facts.columns, F.coalesce(F.col("_v._sk"), F.concat(F.lit(INFERRED), F.col("_fk"))).alias(spec.surrogate)
+    )
+
+
+def with_inferred(dim: DataFrame, facts: DataFrame, spec: DimensionSpec = USER_DIM) -> DataFrame:
+    """``dim`` and one row for each inferred member that ``facts`` refer to and it lacks:
+    keys alone, without attributes or validity."""
+    sk = F.col(spec.surrogate)
+    missing = facts.select(spec.surrogate).where(sk.startswith(INFERRED)).distinct().join(dim, spec.surrogate, "left_anti")
+    members = missing.select(sk, F.substring(sk, len(INFERRED) + 1, 1 << 30).alias(spec.key))
+    return dim.unionByName(members, allowMissingColumns=True)
+
+
 # -------------------------------------------------------------------- checks
 
 

@@ -1,11 +1,13 @@
 """DuckDB SQL stating the expected result of each job that plain SQL can state.
 
 Each ``sql/<name>.sql`` file is DuckDB SQL over the input tables registered as
-views under their own names.  The test suite compares every job with its file.
+views under their own names; ``{other}`` in it stands for the SQL of another file.
+The test suite compares every job with its file.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
 
@@ -15,4 +17,5 @@ def names() -> list[str]:
 
 
 def sql(name: str) -> str:
-    return files("tidemark.plans").joinpath("sql", f"{name}.sql").read_text()
+    text = files("tidemark.plans").joinpath("sql", f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z_]+)\}", lambda m: f"\n{sql(m[1])}\n", text)

@@ -356,3 +356,10 @@ def payments_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Monthly payment totals in the base currency by the payer's country at the time of payment."""
     payments = read_table(spark, root, "payments")
     return R.totals_by_country(payments, read_stored_rates(spark, root), read_table(spark, root, "dim_user"))
+
+
+def payments_restate(spark: SparkSession, root: str) -> DataFrame:
+    """Payments whose value in the base currency changes once fetched rates correct the lake."""
+    stored = read_stored_rates(spark, root)
+    fetched = R.lake_rows(R.accepted_runs(R.judged_runs(read_rate_responses(spark, root))))
+    return R.restated(read_table(spark, root, "payments"), stored, lake.overlaid(stored, fetched))

@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from tidemark.functions import temporal as tm
 from tidemark.operators import activity, quality, scd
 from tidemark.operators import sessions as ss
-from tidemark.sources import sinks, storage
+from tidemark.sources import sinks, snapshots, storage
 from tidemark.sources.tables import SESSION_EVENTS, read_dim_user, read_session_events, table_path
 
 AS_OF = "2026-10-24 12:00:00"
@@ -264,3 +264,25 @@ def peak_concurrent_users(spark: SparkSession, root: str, **split) -> DataFrame:
     events = ss.usable_events(read_session_events(spark, root))
     pairs = ss.pair_sessions(ss.sequenced(events, previous=False, **split), HISTORY_AS_OF)
     return activity.peak_concurrency(pairs.where("closed"))
+
+
+def session_facts_load(spark: SparkSession, root: str, as_of=HISTORY_AS_OF, out: str | None = None, **split) -> DataFrame:
+    """Load the fact table of all sessions, each with the user version valid when it opened; returns the facts.
+
+    Users without such a version get an inferred member. Both tables are committed as
+    one numbered version under ``out``, first ``dimension``, then ``facts``, partitioned
+    by the date of opening; a rerun commits the next version and adds nothing twice.
+    """
+    out = out or storage.fresh_dir(spark, "session_facts_load")
+    events = ss.usable_events(read_session_events(spark, root))
+    pairs = ss.pair_sessions(ss.sequenced(events, previous=False, **split), as_of)
+    users = read_dim_user(spark, root)
+    facts = scd.version_keys(pairs, F.col("id_user").cast("string"), "open_time", users).select(
+        F.col("id").alias("session_id"), "user_sk", "open_time", "close_time", "closed",
+        tm.micros_to_hours("duration_micros").alias("hours"), F.col("session_date").alias("open_date"),
+    )
+    version = snapshots.following(spark, f"{out}/facts")
+    staged = spark.read.schema(facts.schema).parquet(snapshots.publish(facts, f"{out}/staged", version))
+    snapshots.publish(scd.with_inferred(users, staged), f"{out}/dimension", version)
+    path = snapshots.publish(sinks.rebalance(staged, ["open_date"]), f"{out}/facts", version, ["open_date"])
+    return spark.read.schema(facts.schema).parquet(path).drop("open_date")
