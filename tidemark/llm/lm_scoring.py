@@ -1,14 +1,17 @@
 """Probability of texts by context mixing.
 
-Words are predicted bit by bit. Predictors look up how the bytes before, hashed,
-went on in the corpus; their odds are combined by logistic mixing, with a set of
-weights for each gate (the bit's place and the longest context that is known).
-The weights are learned online, word after word, and then frozen, as a word's
-bits then cost the same everywhere and are worked out once.
-
-The result is refined by how often the corpus has the word, over all and by
-language. Which language's counts apply is again a mixture whose weights adapt
-to the text as it goes on.
+A text is a row of words, each a code of bits: common words have a code of
+their own, shorter for more common ones, and all others share one code and are
+then spelled out. Every bit is predicted from hashed contexts that reach across
+words: the language the text has shown so far, the word before, the two words
+before. Spellings are predicted bit by bit too, from the bytes before.
+
+The predictors' odds are combined by logistic mixing, with a set of weights for
+each gate: how often the corpus has the two longest contexts. The weights are
+refined online over all training text, each task going on from what its texts
+taught it, and the tasks' weights are then averaged by what they rest on. A bit
+that the weights learn from is left out of the counts it is predicted by, or
+rare contexts would seem surer than they are.
 """
 
 from __future__ import annotations
@@ -22,77 +25,213 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.staging import written
 
-#: Context lengths in bytes, and slots of the hashed table of each.
-ORDERS, SLOTS = (1, 2, 3, 5), 1 << 19
-#: Words that the mixing weights are learned from, at most.
-MIXING_WORDS = 50_000
-#: Most common words, whose costs every worker holds; others are joined.
-COMMON_WORDS = 100_000
+#: Slots of the hashed table of each context.
+SLOTS = 1 << 20
+#: Lengths in bytes of the contexts that spellings are predicted from.
+ORDERS = (1, 2, 3, 5)
+#: Contexts of a word: the language so far, one word before, two words before.
+REACH = 3
+#: Words with a code of their own, the most common ones; and how often they occur at least.
+COMMON_WORDS, COMMON_TIMES = 100_000, 5
 #: Languages with counts of their own, the most common ones.
 LANGUAGES = 8
 #: Distinct words that a worker counts before it passes them on.
 _HELD = 500_000
+#: Steps of how well a context is known, and counts that a worker passes on in one row.
+_STEPS, _BLOCK = 6, 1 << 14
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _slot(context: np.ndarray, node: np.ndarray) -> np.ndarray:
+    mixed = (context + node) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed >> np.uint64(65 - SLOTS.bit_length())).astype(np.int64)
 
 
 class BitMixer:
-    """Logistic mixing of bit predictors over hashed contexts within a word."""
-
-    def __init__(self, odds: np.ndarray | None = None, weights: np.ndarray | None = None):
-        self.odds = odds if odds is not None else np.zeros((len(ORDERS), SLOTS), np.float32)
-        self.weights = weights if weights is not None else np.full((8 * (len(ORDERS) + 1), len(ORDERS)), 0.4)
-
-    @staticmethod
-    def bits(words: list[str]):
-        """Per bit place: the bits of all bytes, and their slots by context length.
-        Also where each word's bytes begin. A word ends with a space."""
-        pad = max(ORDERS)
-        coded = [w.encode() for w in words]
-        data = np.frombuffer(b"".join([b"\0" * pad + w + b" " for w in coded]), np.uint8).astype(np.uint64)
-        lengths = np.fromiter(map(len, coded), np.int64, len(coded)) + 1
-        begins = np.cumsum(lengths) - lengths
-        at = np.repeat(np.arange(1, len(coded) + 1) * pad, lengths) + np.arange(lengths.sum())
-        contexts, value = [], np.zeros(len(at), np.uint64)
-        for k in range(1, pad + 1):
-            value = (value + data[at - k] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-            if k in ORDERS:
-                contexts.append(value ^ (value >> np.uint64(29)))
-        byte = data[at]
-
-        def planes():
-            for bit in range(8):
-                node = (byte | np.uint64(256)) >> np.uint64(8 - bit)
-                slots = [((c + node) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(45)).astype(np.int64) for c in contexts]
-                yield bit, (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64), slots
-
-        return planes(), begins
-
-    def _inputs(self, bit: int, slots: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        x = np.stack([o[s] for o, s in zip(self.odds, slots)], axis=1)
-        known = len(ORDERS) - (x[:, ::-1] != 0).argmax(axis=1)
-        return x, np.where(x.any(axis=1), known, 0) * 8 + bit
-
-    def learn(self, words: list[str]) -> None:
-        """Refine the weights online, some words at a time."""
-        for at in range(0, len(words), 50):
-            for bit, ones, slots in self.bits(words[at : at + 50])[0]:
-                x, gate = self._inputs(bit, slots)
-                error = ones - 1 / (1 + np.exp(-np.clip((x * self.weights[gate]).sum(1), -20, 20)))
-                np.add.at(self.weights, gate, 0.002 * error[:, None] * x)
-
-    def cost(self, words: list[str]) -> np.ndarray:
-        """Natural log-probability of each word and its end."""
-        planes, begins = self.bits(words)
-        total = 0
-        for bit, ones, slots in planes:
-            x, gate = self._inputs(bit, slots)
-            total = total - np.logaddexp(0, (x * self.weights[gate]).sum(1) * (1 - 2 * ones))
-        return np.add.reduceat(total, begins)
+    """Logistic mixing of bit predictors over hashed contexts.
+
+    ``counts`` has the zeros and ones that followed each slot, by context.
+    """
+
+    def __init__(self, counts: np.ndarray, weights: np.ndarray | None = None):
+        self.counts, size = counts, len(counts)
+        self.weights = np.full((size, _STEPS**2), 1 / size, np.float32) if weights is None else weights.astype(np.float32)
+        self.trust = np.tile(np.eye(size) * 10, (_STEPS**2, 1, 1))
+
+    def _odds(self, ones: np.ndarray, slots: list[np.ndarray], left_out: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Each predictor's log-odds for what the bit is, the gates, and the mixed log-odds."""
+        odds, known = [], []
+        for table, s in zip(self.counts, slots):
+            at = s * 2 + ones
+            right, wrong = np.maximum(table[at] - np.float32(left_out), 0), table[at ^ 1]
+            odds.append(np.log((right + np.float32(0.2)) / (wrong + np.float32(0.2))))
+            known.append(right + wrong)
+        # the exponents of floating-point numbers are their logarithms, rounded down
+        steps = [np.minimum(((n + np.float32(1)).view(np.int32) >> 23) - 127, _STEPS - 1) for n in known[-2:]]
+        gate = steps[1] * _STEPS + steps[0]
+        return odds, gate, sum(x * w[gate] for x, w in zip(odds, self.weights))
+
+    def learn(self, ones: np.ndarray, slots: list[np.ndarray]) -> None:
+        """Refine the weights by some bits that are part of the counts."""
+        odds, gate, mixed = self._odds(ones, slots, 1)
+        error = 1 / (1 + np.exp(np.clip(mixed, -30, 30)))
+        slope = np.empty((_STEPS**2, len(odds), 1))
+        for i, x in enumerate(odds):
+            pull = error * x
+            slope[:, i, 0] = np.bincount(gate, pull, len(slope))
+            for j in range(i + 1):
+                self.trust[:, i, j] += np.bincount(gate, pull * odds[j], len(slope))
+                self.trust[:, j, i] = self.trust[:, i, j]
+        self.weights = self.weights + np.linalg.solve(self.trust, slope)[:, :, 0].T.astype(np.float32)
+
+    def cost(self, ones: np.ndarray, slots: list[np.ndarray]) -> np.ndarray:
+        """Natural log-probability of each bit."""
+        mixed = self._odds(ones, slots, 0)[2]
+        return np.minimum(mixed, 0) - np.log1p(np.exp(-np.abs(mixed)))
+
+
+def trained(rows: DataFrame, contexts: int, bits) -> BitMixer:
+    """A mixer of all ``rows``, whose batches ``bits`` turns into
+    ``owner, ones, slots``. Its size is fixed: ``contexts`` tables of ``SLOTS``."""
+
+    def tally(batches):
+        counts = np.zeros((contexts, SLOTS * 2), np.int32)
+        for batch in batches:
+            for _, ones, slots in bits(batch):
+                for table, s in zip(counts, slots):
+                    np.add.at(table, s * 2 + ones, np.int32(1))
+        blocks = counts.reshape(-1, _BLOCK)
+        for at in np.flatnonzero(blocks.any(axis=1)):
+            yield pa.RecordBatch.from_pydict({"block": pa.array([at], pa.int64()), "counts": [blocks[at].tobytes()]})
+
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                sums[at] = sums.get(at, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
+        for at, counts in sums.items():
+            yield pa.RecordBatch.from_pydict({"block": pa.array([at], pa.int64()), "counts": [counts.astype(np.float32).tobytes()]})
+
+    layout = "block bigint, counts binary"
+    parts = rows.mapInArrow(tally, layout).repartition("block").mapInArrow(add, layout).toArrow()
+    counts = np.zeros((contexts * SLOTS * 2 // _BLOCK, _BLOCK), np.float32)
+    for at, block in zip(parts.column("block").to_pylist(), parts.column("counts")):
+        counts[at] = np.frombuffer(block.as_py(), np.float32)
+    counts = counts.reshape(contexts, SLOTS * 2)
+
+    def refine(batches):
+        mixer = BitMixer(counts)
+        for batch in batches:
+            for _, ones, slots in bits(batch):
+                for at in range(0, len(ones), 30_000):
+                    mixer.learn(ones[at : at + 30_000], [s[at : at + 30_000] for s in slots])
+        found = np.concatenate([mixer.trust, mixer.trust @ mixer.weights.T[:, :, None]], axis=2).ravel()
+        yield pa.RecordBatch.from_pydict({"cell": np.arange(len(found)), "value": found})
+
+    cells = rows.mapInArrow(refine, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value")).orderBy("cell").toArrow()
+    if not len(cells):
+        return BitMixer(counts)
+    found = cells.column("value").to_numpy().reshape(_STEPS**2, contexts, contexts + 1)
+    return BitMixer(counts, np.linalg.solve(found[:, :, :-1], found[:, :, -1:])[:, :, 0].T)
+
+
+def spelled(words: list[str]):
+    """The bits of words and of the space that ends each, by place in the byte."""
+    pad = max(ORDERS)
+    coded = [w.encode() for w in words]
+    data = np.frombuffer(b"".join([b"\0" * pad + w + b" " for w in coded]), np.uint8).astype(np.uint64)
+    lengths = np.fromiter(map(len, coded), np.int64, len(coded)) + 1
+    owner = np.repeat(np.arange(len(coded)), lengths)
+    at = (owner + 1) * pad + np.arange(len(owner))
+    contexts, value = [], np.zeros(len(at), np.uint64)
+    for k in range(1, pad + 1):
+        value = (value + data[at - k] + np.uint64(1)) * _SPREAD
+        if k in ORDERS:
+            contexts.append(value ^ (value >> np.uint64(29)))
+    byte = data[at]
+    for bit in range(8):
+        node = (byte | np.uint64(256)) >> np.uint64(8 - bit)
+        yield owner, (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64), [_slot(c, node) for c in contexts]
+
+
+def _spellings(batch):
+    words = batch.column(0).to_pylist()
+    for at in range(0, len(words), 20_000):
+        yield from spelled(words[at : at + 20_000])
+
+
+class WordCodes:
+    """Codes of the common words, of a text's end and of all other words."""
+
+    def __init__(self, words: list[bytes], times: list[int], ends: int, others: int, leaning: np.ndarray):
+        self.words, self.end, self.other = words, len(words), len(words) + 1
+        #: how much each word speaks for each language
+        self.leaning = np.vstack([leaning, np.zeros((2, leaning.shape[1]))])
+        n = [t + 1 for t in [*times, ends, others]]
+        total, before = sum(n), 0
+        self.lengths, self.codes = np.zeros(len(n), np.int64), np.zeros(len(n), np.uint64)
+        for i in sorted(range(len(n)), key=lambda i: -n[i]):
+            # a word's share of all words, rounded down to a power of two
+            length = (-(-total // n[i]) - 1).bit_length()
+            self.lengths[i], self.codes[i] = length, (before << length) // total
+            before += n[i]
+
+    def read(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, list[tuple[int, bytes]]]:
+        """Symbols of all texts one after another, where each text begins, and the
+        other words with their places."""
+        if not hasattr(self, "index"):
+            self.index = {w: i for i, w in enumerate(self.words)}
+        symbols, begins, others = [], [], []
+        for text in texts:
+            begins.append(len(symbols))
+            words = _words(text)
+            found = [*map(self.index.get, words)]
+            if None in found:
+                others += [(begins[-1] + i, words[i]) for i, s in enumerate(found) if s is None]
+                found = [self.other if s is None else s for s in found]
+            symbols += found
+            symbols.append(self.end)
+        return np.array(symbols, np.int64), np.array(begins, np.int64), others
+
+    def languages(self, symbols: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """At each word the language of the words before it; one more than the last if they tell nothing."""
+        sizes = np.diff(np.append(begins, len(symbols)))
+        sums = np.vstack([np.zeros(self.leaning.shape[1]), np.cumsum(self.leaning[symbols], axis=0)])
+        sums = sums[:-1] - np.repeat(sums[begins], sizes, axis=0)
+        return np.where(np.abs(sums).max(axis=1) > 1e-6, sums.argmax(axis=1), sums.shape[1])
+
+    def bits(self, symbols: np.ndarray, begins: np.ndarray, languages: np.ndarray):
+        """``owner, ones, slots``, the owner being the symbol's place."""
+        start = np.uint64(len(self.codes) + 1)
+        before = np.append(start, symbols[:-1].astype(np.uint64))
+        before[begins] = start
+        earlier = np.append(start, before[:-1])
+        earlier[begins] = start
+        one = (before + np.uint64(1)) * _SPREAD
+        two = (one ^ (one >> np.uint64(31))) + (earlier + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F)
+        contexts = [c ^ (c >> np.uint64(29)) for c in ((languages.astype(np.uint64) + np.uint64(1)) * _SPREAD, one, two * _SPREAD)]
+        for at in range(0, len(symbols), 50_000):
+            part = symbols[at : at + 50_000]
+            lengths = self.lengths[part]
+            owner = np.repeat(np.arange(len(part)), lengths)
+            left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(owner))  # bits from here to the code's end
+            code, left = self.codes[part][owner], left.astype(np.uint64)
+            node = (code | np.uint64(1) << self.lengths[part][owner].astype(np.uint64)) >> left
+            ones = (code >> (left - np.uint64(1)) & np.uint64(1)).astype(np.int64)
+            yield owner + at, ones, [_slot(c[at : at + 50_000][owner], node) for c in contexts]
 
 
 def _words(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
+def _texts(batch, column: int):
+    """Parts of a batch with their texts as bytes."""
+    for at in range(0, len(batch), 500):
+        part = batch.slice(at, 500)
+        yield part, part.column(column).cast(pa.binary()).to_pylist()
+
+
 def _counts(batches):
     """Words with their counts by language; words kept from learning count 0."""
     seen: dict[int, Counter] = {}
@@ -112,34 +251,6 @@ def _counts(batches):
     yield from rows()
 
 
-def _slots(batches):
-    """How often each slot was followed by a 0 and by a 1, over distinct words."""
-    counts = np.zeros((len(ORDERS), SLOTS, 2), np.int64)
-    for batch in batches:
-        words = batch.column(0).to_pylist()
-        for at in range(0, len(words), 20_000):
-            for _, ones, slots in BitMixer.bits(words[at : at + 20_000])[0]:
-                for order, s in enumerate(slots):
-                    counts[order] += np.bincount(s * 2 + ones, minlength=2 * SLOTS).reshape(-1, 2)
-    flat = counts.reshape(-1, 2)
-    used = np.flatnonzero(flat.any(axis=1))
-    yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(flat[used, k]) for k in (0, 1))], ["slot", "zeros", "ones"])
-
-
-def _mixer(vocabulary: DataFrame) -> BitMixer:
-    """Bit predictors over all learned words; the table's size is fixed."""
-    words = vocabulary.where("n > 0").select("word")
-    few = words.coalesce(max(1, words.sparkSession.sparkContext.defaultParallelism))
-    slots = few.mapInArrow(_slots, "slot bigint, zeros bigint, ones bigint").groupBy("slot").agg(F.sum("zeros").alias("z"), F.sum("ones").alias("o"))
-    table = slots.select(F.col("slot").cast("int"), F.log((F.col("o") + 0.05) / (F.col("z") + 0.05)).cast("float").alias("odds")).toArrow()
-    odds = np.zeros(len(ORDERS) * SLOTS, np.float32)
-    odds[table.column("slot").to_numpy()] = table.column("odds").to_numpy() + np.float32(1e-9)
-    mixer = BitMixer(odds.reshape(len(ORDERS), SLOTS))
-    picked = words.orderBy(F.xxhash64("word"), "word").limit(MIXING_WORDS).toArrow()
-    mixer.learn(picked.column("word").to_pylist())
-    return mixer
-
-
 def score(docs: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``.
 
@@ -149,102 +260,106 @@ def score(docs: DataFrame) -> DataFrame:
     the log10 probability by word counts alone, with 0.1 added to each; ``score``
     is that of the mixed model; ``bits_per_byte`` puts it in relation to the
     text's length. NULL and empty texts are an end alone. With nothing to learn
-    from, words cost what the untrained bit mixer says. Rows that share an id
-    are scored as one text.
+    from, every bit costs one bit. Rows that share an id are scored as one text.
     """
     learn = F.coalesce(F.col("learn"), F.lit(False))
     common = docs.where(learn & F.col("lang").isNotNull()).groupBy("lang").count().orderBy(F.desc("count"), "lang")
     langs = [r["lang"] for r in common.limit(LANGUAGES).collect()]
     gate = F.when(~learn, -1).otherwise(F.coalesce(F.array_position(F.array(*map(F.lit, langs)).cast("array<string>"), F.col("lang")), F.lit(0)))
     gated = docs.select("text", gate.cast("int").alias("gate"))
-    gates = range(len(langs) + 1)
-    by_gate = [F.sum(F.when(F.col("gate") == g, F.col("n")).otherwise(0)).alias(f"n{g}") for g in gates]
+    gates = [f"n{g}" for g in range(len(langs) + 1)]
+    by_gate = [F.sum(F.when(F.col("gate") == g, F.col("n")).otherwise(0)).alias(name) for g, name in enumerate(gates)]
     vocabulary = written(
         gated.mapInArrow(_counts, "word string, gate int, n bigint").groupBy("word").agg(F.sum("n").alias("n"), *by_gate),
         "vocabulary",
     )
-    ends = {r["gate"]: r["count"] for r in gated.groupBy("gate").count().collect()}
-    sums = vocabulary.agg(
-        F.count(F.when(F.col("n") > 0, 1)), F.count(F.when(F.col("n") == 1, 1)), *[F.sum(f"n{g}") for g in gates]
-    ).first()
-    end = np.array([ends.get(g, 0) for g in gates])
-    totals = np.array([s or 0 for s in sums[2:]]) + end
-    tokens = int(totals.sum())
-    distinct = sums[0] + (end.sum() > 0)
-    smooth = tokens + 0.1 * (distinct + 1)
-    # what new words may cost: as often as words have been new so far
-    novel = max(1e-3, sums[1] / tokens) if tokens else 1.0
-    mixer = _mixer(vocabulary)
-
-    def costs(n: np.ndarray, bits: np.ndarray) -> np.ndarray:
-        """Per word: log10 of the plain estimate, whether known, and the natural
-        log-probability for each language."""
-        every = n.sum(axis=1)
-        overall = (1 - novel) * every / max(tokens, 1) + novel * np.exp(bits)
-        own = np.where(totals > 0, n / np.maximum(totals, 1), 0)
-        mixed = np.log(np.maximum(np.where(totals > 0, 0.9 * (1 - novel) * own + 0.1 * overall[:, None], overall[:, None]), 1e-300))
-        mixed = np.where((every == 0)[:, None], np.log(novel) + bits[:, None], mixed)
-        return np.column_stack([np.log10((every + 0.1) / smooth), every > 0, mixed])
-
-    names = ["base", "known", *(f"g{g}" for g in gates)]
-    fields = ", ".join(f"{c} double" for c in names)
+    ends = docs.where(learn).count()
+    sums = vocabulary.agg(F.count(F.when(F.col("n") > 0, 1)), F.count(F.when(F.col("n") == 1, 1)), *map(F.sum, gates)).first()
+    totals = np.array([s or 0 for s in sums[2:]])
+    tokens = int(totals.sum()) + ends
+    smooth = tokens + 0.1 * (sums[0] + (ends > 0) + 1)
+
+    frequent = vocabulary.where(F.col("n") >= COMMON_TIMES).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+    times = frequent.column("n").to_numpy()
+    own = np.column_stack([frequent.column(g).to_numpy() for g in gates]).reshape(-1, len(gates))
+    rare = totals - own.sum(axis=0)
+    share = times[:, None] / max(1, totals.sum())
+    leaning = np.where(totals > 0, np.log(0.9 * own / np.maximum(totals, 1) / np.maximum(share, 1e-300) + 0.1), -50.0)
+    codes = WordCodes([w.encode() for w in frequent.column("word").to_pylist()], times.tolist(), ends, int(rare.sum()), leaning)
+    plain = np.log10((np.append(times, [ends, 0]) + 0.1) / smooth)
+    plain[codes.other] = 0
+
+    def coded(batch):
+        for _, texts in _texts(batch, 0):
+            symbols, begins, _ = codes.read(texts)
+            yield from codes.bits(symbols, begins, codes.languages(symbols, begins))
+
+    words = trained(docs.where(learn).select("text"), REACH, coded)
+    spelling = trained(vocabulary.where("n > 0").select("word"), len(ORDERS), _spellings)
+
+    # Other words: by their counts in the text's language, or, as often as such words have been new, by spelling.
+    novel = min(0.999, max(1e-3, sums[1] / max(1, rare.sum()))) if rare.sum() else 1.0
+    fields = "word string, base double, known double, costs array<double>"
 
     def priced(batches):
         for batch in batches:
             for at in range(0, len(batch), 20_000):
                 part = batch.slice(at, 20_000)
-                n = np.column_stack([part.column(f"n{g}").to_numpy() for g in gates])
-                found = costs(n, mixer.cost(part.column("word").to_pylist()))
-                yield pa.RecordBatch.from_arrays([part.column("word"), part.column("n"), *map(pa.array, found.T)], ["word", "n", *names])
-
-    prices = written(vocabulary.mapInArrow(priced, f"word string, n bigint, {fields}"), "word-costs")
-    frequent = prices.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
-    words = [w.encode() for w in frequent.column("word").to_pylist()]
-    table = np.column_stack([frequent.column(c).to_numpy() for c in names]).reshape(-1, len(names))
-    table = np.vstack([table, costs(end[None, :], np.array([-np.inf if end.any() else 0.0]))])
+                n = np.column_stack([part.column(g).to_numpy() for g in gates])
+                every, bits = n.sum(axis=1), np.zeros(len(part))
+                for owner, ones, slots in spelled(part.column("word").to_pylist()):
+                    bits += np.bincount(owner, spelling.cost(ones, slots), len(part))
+                overall = (every / max(1, rare.sum()))[:, None]
+                counted = np.where(rare > 0, 0.9 * n / np.maximum(rare, 1) + 0.1 * overall, overall)
+                counted = np.log((1 - novel) * np.column_stack([counted, overall]) + 1e-300)
+                costs = np.logaddexp(counted, np.log(novel) + bits[:, None])
+                columns = [part.column("word"), pa.array(np.log10((every + 0.1) / smooth)), pa.array((every > 0) * 1.0)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(list(costs), pa.list_(pa.float64()))], ["word", "base", "known", "costs"])
+
+    prices = vocabulary.mapInArrow(priced, fields)
     kind = docs.schema["doc_id"].dataType.simpleString()
+    columns = ["doc_id", "word", "language", "n", "tokens", "base", "known", "mixed"]
 
     def read(batches):
-        """Per text the costs of its common words, and its other words to be joined."""
-        index = {w: i for i, w in enumerate(words)}
+        """Per text the costs of its codes, and its other words to be joined."""
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                whole, who, rare, times = [], [], [], []
-                for i, text in enumerate(part.column(1).cast(pa.binary()).to_pylist()):
-                    tokens = _words(text)
-                    found = [*map(index.get, tokens)]
-                    if None in found:
-                        others = Counter(w for w, k in zip(tokens, found) if k is None)
-                        who += [i] * len(others)
-                        rare += others.keys()
-                        times += others.values()
-                        found = [k for k in found if k is not None]
-                    whole.append([len(text or b""), len(tokens) + 1, *table[[*found, -1]].sum(axis=0)])
-                whole = np.array(whole)
-                rows = [part.column(0), pa.nulls(len(part), pa.string()), pa.array(whole[:, 0].astype(np.int64)), *map(pa.array, whole[:, 1:].T)]
-                columns = ["doc_id", "word", "n", "tokens", *names]
-                yield pa.RecordBatch.from_arrays(rows, columns)
-                empty = [pa.nulls(len(rare), pa.float64())] * (len(names) + 1)
-                rows = [part.column(0).take(pa.array(who, pa.int32())), pa.array(rare, pa.binary()).cast(pa.string()), pa.array(times, pa.int64()), *empty]
-                yield pa.RecordBatch.from_arrays(rows, columns)
-
-    parts = written(docs.select("doc_id", "text").mapInArrow(read, f"doc_id {kind}, word string, n bigint, tokens double, {fields}"), "text-costs")
-    rare = parts.where("word is not null").select("doc_id", "word", F.col("n").alias("times")).join(prices.drop("n"), "word")
-    rare = rare.select("doc_id", F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("tokens"), *[(F.col(c) * F.col("times")).alias(c) for c in names])
-    total = parts.where("word is null").drop("word").unionByName(rare).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n", "tokens", *names)])
-    # the mixture over languages, its weights following the text: the sum of
-    # all languages' products, as each word's weight is what the words before gave
-    shares = (totals + 1e-9) / (totals + 1e-9).sum()
-    logs = F.array(*[F.col(f"g{g}") + float(np.log(shares[g])) for g in gates])
-    top = F.array_max("logs")
-    mixed = (top + F.log(F.aggregate("logs", F.lit(0.0), lambda a, x: a + F.exp(x - top)))) / float(np.log(10))
-    return total.withColumn("logs", logs).select(
+            for part, texts in _texts(batch, 1):
+                symbols, begins, others = codes.read(texts)
+                languages = codes.languages(symbols, begins)
+                cost = np.zeros(len(symbols))
+                for owner, ones, slots in codes.bits(symbols, begins, languages):
+                    cost += np.bincount(owner, words.cost(ones, slots), len(symbols))
+                if not len(begins):
+                    continue
+                sizes = np.diff(np.append(begins, len(symbols)))
+                known = (symbols < codes.end) | ((symbols == codes.end) & (ends > 0))
+                sums = [np.add.reduceat(v, begins) for v in (plain[symbols], known.astype(float), cost)]
+                size = pa.array([len(t or b"") for t in texts], pa.int64())
+                none = [pa.nulls(len(part), pa.string()), pa.nulls(len(part), pa.int32())]
+                yield pa.RecordBatch.from_arrays([part.column(0), *none, size, pa.array(sizes.astype(float)), *map(pa.array, sums)], columns)
+                who = np.repeat(np.arange(len(begins)), sizes)
+                counted = Counter((int(who[at]), word, int(languages[at])) for at, word in others)
+                whose, which, language = zip(*counted) if counted else ((), (), ())
+                rows = [part.column(0).take(pa.array(whose, pa.int32())), pa.array(which, pa.binary()).cast(pa.string())]
+                rows += [pa.array(language, pa.int32()), pa.array([*counted.values()], pa.int64())]
+                yield pa.RecordBatch.from_arrays([*rows, *[pa.nulls(len(counted), pa.float64())] * 4], columns)
+
+    layout = f"doc_id {kind}, word string, language int, n bigint, tokens double, base double, known double, mixed double"
+    parts = written(docs.select("doc_id", "text").mapInArrow(read, layout), "text-costs")
+    joined = parts.where("word is not null").select("doc_id", "word", "language", F.col("n").alias("times")).join(prices, "word")
+    joined = joined.select(
+        "doc_id", F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("tokens"),
+        *[(F.col(c) * F.col("times")).alias(c) for c in ("base", "known")],
+        (F.get("costs", F.col("language")) * F.col("times")).alias("mixed"),
+    )
+    total = parts.where("word is null").drop("word", "language").unionByName(joined)
+    total = total.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n", "tokens", "base", "known", "mixed")])
+    return total.select(
         "doc_id",
-        F.round("tokens").cast("bigint").alias("n_tokens"),
-        F.round("known").cast("bigint").alias("n_known"),
+        F.col("tokens").cast("bigint").alias("n_tokens"),
+        F.col("known").cast("bigint").alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         F.col("base").alias("base_score"),
-        mixed.alias("score"),
-        (-mixed * float(np.log2(10)) / F.greatest("n", F.lit(1))).alias("bits_per_byte"),
+        (F.col("mixed") / float(np.log(10))).alias("score"),
+        (-F.col("mixed") / float(np.log(2)) / F.greatest("n", F.lit(1))).alias("bits_per_byte"),
     )
