@@ -65,11 +65,11 @@ def test_codes_share_out_no_more_than_all_probability():
     times = [50, 30, 9, 5, 5]
     codes = lm_scoring.WordCodes([b"a", b"b", b"c", b"d", b"e"], times, 10, 7, np.zeros((5, 1)))
     rng = np.random.default_rng(5)
-    counts = rng.integers(0, 9, (lm_scoring.REACH, 2 * lm_scoring.SLOTS)).astype(np.float32)
+    counts = rng.integers(0, 9, (lm_scoring.REACH, 2 * lm_scoring.CODE_SLOTS)).astype(np.float32)
     mixer = lm_scoring.BitMixer(counts)
     total = 0.0
     for symbol in range(7):
         symbols, begins = np.array([2, 0, symbol]), np.array([0])
-        for owner, ones, slots in codes.bits(symbols, begins, np.zeros(3, np.int64)):
-            total += np.exp(mixer.cost(ones, slots)[owner == 2].sum())
+        for owner, ones, hashed in codes.bits(symbols, begins, np.zeros(3, np.int64)):
+            total += np.exp(mixer.cost(ones, hashed)[owner == 2].sum())
     assert 0 < total <= 1 + 1e-5

@@ -16,6 +16,7 @@ rare contexts would seem surer than they are.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.staging import written
 
-#: Slots of the hashed table of each context.
-SLOTS = 1 << 20
+#: Slots of the hashed table of each context, for words' codes and for spellings.
+CODE_SLOTS, SPELLING_SLOTS = 1 << 20, 1 << 19
 #: Lengths in bytes of the contexts that spellings are predicted from.
 ORDERS = (1, 2, 3, 5)
 #: Contexts of a word: the language so far, one word before, two words before.
@@ -39,12 +40,22 @@ LANGUAGES = 8
 _HELD = 500_000
 #: Steps of how well a context is known, and counts that a worker passes on in one row.
 _STEPS, _BLOCK = 6, 1 << 14
+#: Words whose bits are predicted at once; few, so that their arrays stay in the processor's cache.
+_AT_ONCE = 4_000
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _slot(context: np.ndarray, node: np.ndarray) -> np.ndarray:
-    mixed = (context + node) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed >> np.uint64(65 - SLOTS.bit_length())).astype(np.int64)
+def _folded(context: np.ndarray) -> np.ndarray:
+    return (context ^ (context >> np.uint64(29)) ^ (context >> np.uint64(47))).astype(np.uint32)
+
+
+def _hashed(context: np.ndarray, node: np.ndarray) -> np.ndarray:
+    return (context + node * np.uint32(0x9E3779B1)) * np.uint32(0x85EBCA6B)
+
+
+def _place(table: np.ndarray, hashed: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Where ``table`` counts these bits: zeros and ones of a slot lie side by side."""
+    return (hashed >> np.uint32(33 - (len(table) // 2).bit_length())).astype(np.int64) * 2 + ones
 
 
 class BitMixer:
@@ -58,22 +69,26 @@ class BitMixer:
         self.weights = np.full((size, _STEPS**2), 1 / size, np.float32) if weights is None else weights.astype(np.float32)
         self.trust = np.tile(np.eye(size) * 10, (_STEPS**2, 1, 1))
 
-    def _odds(self, ones: np.ndarray, slots: list[np.ndarray], left_out: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    def __reduce__(self):
+        """Travels to the workers compressed, as most counts are small."""
+        return _unpacked, (zlib.compress(self.counts.tobytes(), 1), len(self.counts), self.weights)
+
+    def _odds(self, ones: np.ndarray, hashed: list[np.ndarray], left_out: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Each predictor's log-odds for what the bit is, the gates, and the mixed log-odds."""
         odds, known = [], []
-        for table, s in zip(self.counts, slots):
-            at = s * 2 + ones
-            right, wrong = np.maximum(table[at] - np.float32(left_out), 0), table[at ^ 1]
+        for table, s in zip(self.counts, hashed):
+            at = _place(table, s, ones)
+            right, wrong = np.maximum(table.take(at) - np.float32(left_out), 0), table.take(at ^ 1)
             odds.append(np.log((right + np.float32(0.2)) / (wrong + np.float32(0.2))))
             known.append(right + wrong)
         # the exponents of floating-point numbers are their logarithms, rounded down
         steps = [np.minimum(((n + np.float32(1)).view(np.int32) >> 23) - 127, _STEPS - 1) for n in known[-2:]]
         gate = steps[1] * _STEPS + steps[0]
-        return odds, gate, sum(x * w[gate] for x, w in zip(odds, self.weights))
+        return odds, gate, sum(x * w.take(gate) for x, w in zip(odds, self.weights))
 
-    def learn(self, ones: np.ndarray, slots: list[np.ndarray]) -> None:
+    def learn(self, ones: np.ndarray, hashed: list[np.ndarray]) -> None:
         """Refine the weights by some bits that are part of the counts."""
-        odds, gate, mixed = self._odds(ones, slots, 1)
+        odds, gate, mixed = self._odds(ones, hashed, 1)
         error = 1 / (1 + np.exp(np.clip(mixed, -30, 30)))
         slope = np.empty((_STEPS**2, len(odds), 1))
         for i, x in enumerate(odds):
@@ -84,22 +99,26 @@ class BitMixer:
                 self.trust[:, j, i] = self.trust[:, i, j]
         self.weights = self.weights + np.linalg.solve(self.trust, slope)[:, :, 0].T.astype(np.float32)
 
-    def cost(self, ones: np.ndarray, slots: list[np.ndarray]) -> np.ndarray:
+    def cost(self, ones: np.ndarray, hashed: list[np.ndarray]) -> np.ndarray:
         """Natural log-probability of each bit."""
-        mixed = self._odds(ones, slots, 0)[2]
+        mixed = self._odds(ones, hashed, 0)[2]
         return np.minimum(mixed, 0) - np.log1p(np.exp(-np.abs(mixed)))
 
 
-def trained(rows: DataFrame, contexts: int, bits) -> BitMixer:
+def _unpacked(counts: bytes, contexts: int, weights: np.ndarray) -> BitMixer:
+    return BitMixer(np.frombuffer(zlib.decompress(counts), np.float32).reshape(contexts, -1), weights)
+
+
+def trained(rows: DataFrame, contexts: int, slots: int, bits) -> BitMixer:
     """A mixer of all ``rows``, whose batches ``bits`` turns into
-    ``owner, ones, slots``. Its size is fixed: ``contexts`` tables of ``SLOTS``."""
+    ``owner, ones, hashed``. Its size is fixed: ``contexts`` tables of ``slots``."""
 
     def tally(batches):
-        counts = np.zeros((contexts, SLOTS * 2), np.int32)
+        counts = np.zeros((contexts, slots * 2), np.int32)
         for batch in batches:
-            for _, ones, slots in bits(batch):
-                for table, s in zip(counts, slots):
-                    np.add.at(table, s * 2 + ones, np.int32(1))
+            for _, ones, hashed in bits(batch):
+                for table, s in zip(counts, hashed):
+                    np.add.at(table, _place(table, s, ones), np.int32(1))
         blocks = counts.reshape(-1, _BLOCK)
         for at in np.flatnonzero(blocks.any(axis=1)):
             yield pa.RecordBatch.from_pydict({"block": pa.array([at], pa.int64()), "counts": [blocks[at].tobytes()]})
@@ -114,23 +133,24 @@ def trained(rows: DataFrame, contexts: int, bits) -> BitMixer:
 
     layout = "block bigint, counts binary"
     parts = rows.mapInArrow(tally, layout).repartition("block").mapInArrow(add, layout).toArrow()
-    counts = np.zeros((contexts * SLOTS * 2 // _BLOCK, _BLOCK), np.float32)
+    counts = np.zeros((contexts * slots * 2 // _BLOCK, _BLOCK), np.float32)
     for at, block in zip(parts.column("block").to_pylist(), parts.column("counts")):
         counts[at] = np.frombuffer(block.as_py(), np.float32)
-    counts = counts.reshape(contexts, SLOTS * 2)
+    counts = counts.reshape(contexts, slots * 2)
+
+    start = BitMixer(counts)
 
     def refine(batches):
-        mixer = BitMixer(counts)
+        mixer = BitMixer(start.counts)
         for batch in batches:
-            for _, ones, slots in bits(batch):
-                for at in range(0, len(ones), 30_000):
-                    mixer.learn(ones[at : at + 30_000], [s[at : at + 30_000] for s in slots])
+            for _, ones, hashed in bits(batch):
+                mixer.learn(ones, hashed)
         found = np.concatenate([mixer.trust, mixer.trust @ mixer.weights.T[:, :, None]], axis=2).ravel()
         yield pa.RecordBatch.from_pydict({"cell": np.arange(len(found)), "value": found})
 
     cells = rows.mapInArrow(refine, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value")).orderBy("cell").toArrow()
     if not len(cells):
-        return BitMixer(counts)
+        return start
     found = cells.column("value").to_numpy().reshape(_STEPS**2, contexts, contexts + 1)
     return BitMixer(counts, np.linalg.solve(found[:, :, :-1], found[:, :, -1:])[:, :, 0].T)
 
@@ -147,17 +167,17 @@ def spelled(words: list[str]):
     for k in range(1, pad + 1):
         value = (value + data[at - k] + np.uint64(1)) * _SPREAD
         if k in ORDERS:
-            contexts.append(value ^ (value >> np.uint64(29)))
-    byte = data[at]
+            contexts.append(_folded(value))
+    byte = data[at].astype(np.uint32)
     for bit in range(8):
-        node = (byte | np.uint64(256)) >> np.uint64(8 - bit)
-        yield owner, (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64), [_slot(c, node) for c in contexts]
+        node = (byte | np.uint32(256)) >> np.uint32(8 - bit)
+        yield owner, (byte >> np.uint32(7 - bit) & np.uint32(1)).astype(np.int64), [_hashed(c, node) for c in contexts]
 
 
 def _spellings(batch):
     words = batch.column(0).to_pylist()
-    for at in range(0, len(words), 20_000):
-        yield from spelled(words[at : at + 20_000])
+    for at in range(0, len(words), _AT_ONCE):
+        yield from spelled(words[at : at + _AT_ONCE])
 
 
 class WordCodes:
@@ -165,11 +185,13 @@ class WordCodes:
 
     def __init__(self, words: list[bytes], times: list[int], ends: int, others: int, leaning: np.ndarray):
         self.words, self.end, self.other = words, len(words), len(words) + 1
-        #: how much each word speaks for each language
-        self.leaning = np.vstack([leaning, np.zeros((2, leaning.shape[1]))])
-        n = [t + 1 for t in [*times, ends, others]]
+        #: the language that each word tells, or -1
+        self.tells = np.append(np.where(leaning.max(axis=1) > np.log(1.5), leaning.argmax(axis=1), -1), [-1, -1]).astype(np.int32)
+        self.unknown = leaning.shape[1]
+        n = [*times, ends, others]
+        n = [max(t + 1, sum(n) >> 24) for t in n]  # no code is longer than 26 bits
         total, before = sum(n), 0
-        self.lengths, self.codes = np.zeros(len(n), np.int64), np.zeros(len(n), np.uint64)
+        self.lengths, self.codes = np.zeros(len(n), np.int64), np.zeros(len(n), np.uint32)
         for i in sorted(range(len(n)), key=lambda i: -n[i]):
             # a word's share of all words, rounded down to a power of two
             length = (-(-total // n[i]) - 1).bit_length()
@@ -194,14 +216,14 @@ class WordCodes:
         return np.array(symbols, np.int64), np.array(begins, np.int64), others
 
     def languages(self, symbols: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """At each word the language of the words before it; one more than the last if they tell nothing."""
-        sizes = np.diff(np.append(begins, len(symbols)))
-        sums = np.vstack([np.zeros(self.leaning.shape[1]), np.cumsum(self.leaning[symbols], axis=0)])
-        sums = sums[:-1] - np.repeat(sums[begins], sizes, axis=0)
-        return np.where(np.abs(sums).max(axis=1) > 1e-6, sums.argmax(axis=1), sums.shape[1])
+        """At each word the language that the last telling word before it in the text tells."""
+        tells, places = self.tells[symbols], np.arange(len(symbols))
+        last = np.append(-1, np.maximum.accumulate(np.where(tells >= 0, places, -1))[:-1])
+        first = np.repeat(begins, np.diff(np.append(begins, len(symbols))))
+        return np.where(last >= first, tells[last], self.unknown)
 
     def bits(self, symbols: np.ndarray, begins: np.ndarray, languages: np.ndarray):
-        """``owner, ones, slots``, the owner being the symbol's place."""
+        """``owner, ones, hashed``, the owner being the symbol's place."""
         start = np.uint64(len(self.codes) + 1)
         before = np.append(start, symbols[:-1].astype(np.uint64))
         before[begins] = start
@@ -209,16 +231,15 @@ class WordCodes:
         earlier[begins] = start
         one = (before + np.uint64(1)) * _SPREAD
         two = (one ^ (one >> np.uint64(31))) + (earlier + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F)
-        contexts = [c ^ (c >> np.uint64(29)) for c in ((languages.astype(np.uint64) + np.uint64(1)) * _SPREAD, one, two * _SPREAD)]
-        for at in range(0, len(symbols), 50_000):
-            part = symbols[at : at + 50_000]
+        contexts = [_folded(c) for c in ((languages.astype(np.uint64) + np.uint64(1)) * _SPREAD, one, two * _SPREAD)]
+        for at in range(0, len(symbols), _AT_ONCE):
+            part = symbols[at : at + _AT_ONCE]
             lengths = self.lengths[part]
             owner = np.repeat(np.arange(len(part)), lengths)
-            left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(owner))  # bits from here to the code's end
-            code, left = self.codes[part][owner], left.astype(np.uint64)
-            node = (code | np.uint64(1) << self.lengths[part][owner].astype(np.uint64)) >> left
-            ones = (code >> (left - np.uint64(1)) & np.uint64(1)).astype(np.int64)
-            yield owner + at, ones, [_slot(c[at : at + 50_000][owner], node) for c in contexts]
+            left = (np.repeat(np.cumsum(lengths), lengths) - np.arange(len(owner))).astype(np.uint32)  # bits to the code's end
+            code = (self.codes[part] | np.uint32(1) << lengths.astype(np.uint32)).take(owner)
+            ones = (code >> (left - np.uint32(1)) & np.uint32(1)).astype(np.int64)
+            yield owner + at, ones, [_hashed(c[at : at + _AT_ONCE].take(owner), code >> left) for c in contexts]
 
 
 def _words(text: bytes | None) -> list[bytes]:
@@ -294,8 +315,8 @@ def score(docs: DataFrame) -> DataFrame:
             symbols, begins, _ = codes.read(texts)
             yield from codes.bits(symbols, begins, codes.languages(symbols, begins))
 
-    words = trained(docs.where(learn).select("text"), REACH, coded)
-    spelling = trained(vocabulary.where("n > 0").select("word"), len(ORDERS), _spellings)
+    words = trained(docs.where(learn).select("text"), REACH, CODE_SLOTS, coded)
+    spelling = trained(vocabulary.where("n > 0").select("word"), len(ORDERS), SPELLING_SLOTS, _spellings)
 
     # Other words: by their counts in the text's language, or, as often as such words have been new, by spelling.
     novel = min(0.999, max(1e-3, sums[1] / max(1, rare.sum()))) if rare.sum() else 1.0
@@ -303,12 +324,12 @@ def score(docs: DataFrame) -> DataFrame:
 
     def priced(batches):
         for batch in batches:
-            for at in range(0, len(batch), 20_000):
-                part = batch.slice(at, 20_000)
+            for at in range(0, len(batch), _AT_ONCE):
+                part = batch.slice(at, _AT_ONCE)
                 n = np.column_stack([part.column(g).to_numpy() for g in gates])
                 every, bits = n.sum(axis=1), np.zeros(len(part))
-                for owner, ones, slots in spelled(part.column("word").to_pylist()):
-                    bits += np.bincount(owner, spelling.cost(ones, slots), len(part))
+                for owner, ones, hashed in spelled(part.column("word").to_pylist()):
+                    bits += np.bincount(owner, spelling.cost(ones, hashed), len(part))
                 overall = (every / max(1, rare.sum()))[:, None]
                 counted = np.where(rare > 0, 0.9 * n / np.maximum(rare, 1) + 0.1 * overall, overall)
                 counted = np.log((1 - novel) * np.column_stack([counted, overall]) + 1e-300)
@@ -327,8 +348,8 @@ def score(docs: DataFrame) -> DataFrame:
                 symbols, begins, others = codes.read(texts)
                 languages = codes.languages(symbols, begins)
                 cost = np.zeros(len(symbols))
-                for owner, ones, slots in codes.bits(symbols, begins, languages):
-                    cost += np.bincount(owner, words.cost(ones, slots), len(symbols))
+                for owner, ones, hashed in codes.bits(symbols, begins, languages):
+                    cost += np.bincount(owner, words.cost(ones, hashed), len(symbols))
                 if not len(begins):
                     continue
                 sizes = np.diff(np.append(begins, len(symbols)))
