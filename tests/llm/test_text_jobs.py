@@ -296,6 +296,19 @@ def test_one_long_vector_hides_no_others(spark):
     assert {len(v) for v in found.values()} == {20} and recall >= 0.9
 
 
+def test_vectors_that_are_never_near_change_no_result(spark):
+    rng = np.random.default_rng(10)
+    x = rng.normal(size=(300, 64))
+    tiny = rng.normal(size=(1500, 64)) * 1e-9
+    near = [(i, v.tolist()) for i, v in enumerate(x)]
+    far = [(1001 + i * 20, v.tolist()) for i, v in enumerate(tiny)]
+    alone, among = (
+        sorted((r.query_id, r["rank"], r.vec_id) for r in vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect())
+        for rows in (near, near + far)
+    )
+    assert len(alone) == 300 and among == alone
+
+
 def test_a_query_that_points_away_still_finds_all_it_can(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK", 16)  # several blocks of queries and of stored vectors
     x = np.random.default_rng(8).normal(size=(300, 64)) * 0.01 + np.eye(64)[0]

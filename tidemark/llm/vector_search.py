@@ -12,8 +12,6 @@ others and are found as well. A query that finds too few is compared with all ve
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +21,10 @@ from tidemark.llm.staging import written
 
 #: Tables, and coordinates of the turned vectors whose axes are used, at most.
 TABLES, COORDINATES = 4, 64
+#: The share of the buckets that a query looks into in each table, whatever the number of
+#: vectors. On random directions in 64 dimensions, a hard case, this finds 0.92 of the 20
+#: nearest among 100 vectors and more among more, 0.98 among 2,000.
+PROBED = 5 / 16
 #: Stored vectors, and queries, of a bucket that meet in one task, about.
 BLOCK = 4_096
 _SALTS = 64
@@ -50,16 +52,6 @@ def nearest_axes(x: np.ndarray, table: int, share: float) -> np.ndarray:
     return np.argsort(-both, axis=1, kind="stable")[:, : max(1, int(share * both.shape[1]))]
 
 
-def probed(vectors: int, k: int) -> float:
-    """The share of the buckets that a query looks into in each table.
-
-    The more vectors there are, the closer are the ``k`` nearest, and the fewer buckets
-    hold them. On random directions in 64 dimensions, a hard case, this finds over nine
-    tenths of them, with half as many inner products as there are vectors at 50,000.
-    """
-    return min(1.0, 8 / math.log(max(vectors / k, math.e)) ** 2)
-
-
 def _matrix(column: pa.Array) -> np.ndarray:
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(float)
     return flat.reshape(len(column), -1)
@@ -172,8 +164,8 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, id_col: str = "vec
     sized = distinct.withColumn("band", _band(F.col("length")))
     stored = written(_hashed(sized, 0), "vector-buckets")
     bands = F.broadcast(sized.select("dim", "band").distinct())  # a handful for each dimension
-    asking, share = distinct.where("asks and n = 1"), probed(distinct.count(), k)
-    asked, keys = (_hashed(asking.join(bands, "dim"), share, bare) for bare in (False, True))
+    asking = distinct.where("asks and n = 1")
+    asked, keys = (_hashed(asking.join(bands, "dim"), PROBED, bare) for bare in (False, True))
     best = written(_ranked(_compared(asked, keys, stored, k + 1), k + 1), "vector-found")
     enough = best.where(F.col("n") == k + 1).select(F.col("query").alias("id"))
     short = written(_together(asking.join(enough, "id", "left_anti")), "vector-queries")
