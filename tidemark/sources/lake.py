@@ -11,12 +11,16 @@ written by one task as one file.  The shuffle has an explicit width (the
 session's shuffle partitions by default): left to adaptive coalescing, the
 small rows of many partitions would be packed into one task that writes every
 file in turn.
+
+A lake has one small file per base and day, so its cost is that of making files.
+On local and mounted disks Hadoop would put a checksum file beside each and start a
+process for the mode of either one; the lake is written without, as Parquet
+keeps checksums of its own pages.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.sources import snapshots
@@ -25,6 +29,9 @@ PARTITIONS = ["base_currency", "date"]
 FILE_COLUMNS = ["currency_code", "rate_date", "rate"]
 COLUMNS = ["base_currency", "date", "currency_code", "rate_date", "rate"]
 
+#: Local and mounted disks are written to directly; other file systems are not concerned.
+PLAIN_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 SCHEMA = T.StructType(
     [
         T.StructField("currency_code", T.StringType()),
@@ -48,8 +55,9 @@ def write(rows: DataFrame, path: str, writers: int | None = None) -> None:
     n = writers or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     (
         rows.select(*COLUMNS)
-        .repartition(n, *[F.col(c) for c in PARTITIONS])
+        .repartition(n, *PARTITIONS)
         .write.mode("overwrite")
+        .options(**PLAIN_FILES)
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy(*PARTITIONS)
