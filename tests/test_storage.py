@@ -33,3 +33,10 @@ def test_a_lake_partition_is_one_file_alone(spark, scratch_dir):
     lake.write(_rates(spark, 2.0), path)
     assert [len(files) for _, folders, files in os.walk(path) if not folders] == [1] * 72
     assert sorted(tuple(r) for r in lake.read(spark, path).collect()) == sorted(tuple(r) for r in _rates(spark, 2.0).select(*lake.COLUMNS).collect())
+
+
+def test_few_tasks_share_the_folder_of_a_base(spark, scratch_dir):
+    path = f"{scratch_dir}/lake"
+    lake.write(_rates(spark, 1.0), path, writers=4)
+    tasks = {(folder.split("base_currency=")[1][:3], files[0][:10]) for folder, _, files in os.walk(path) if files}
+    assert len({base for base, _ in tasks}) == 6 and 4 <= len(tasks) <= 6 + 4 - 1

@@ -6,8 +6,9 @@ name, so reading the partition column cannot shadow a file column.
 
 Writes use dynamic partition overwrite: a run replaces exactly the partitions
 it produces rows for and leaves every other partition as it was.  Before the
-write, rows are shuffled on the partition columns, so each partition is
-written by one task as one file.  The shuffle has an explicit width (the
+write, rows are dealt to tasks by ranges of the partition columns, so each
+partition is written by one task as one file, and the folder of a base is made by
+one task or two instead of all.  The shuffle has an explicit width (the
 session's shuffle partitions by default): left to adaptive coalescing, the
 small rows of many partitions would be packed into one task that writes every
 file in turn.
@@ -55,7 +56,7 @@ def write(rows: DataFrame, path: str, writers: int | None = None) -> None:
     n = writers or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     (
         rows.select(*COLUMNS)
-        .repartition(n, *PARTITIONS)
+        .repartitionByRange(n, *PARTITIONS)
         .write.mode("overwrite")
         .options(**PLAIN_FILES)
         .option("partitionOverwriteMode", "dynamic")
