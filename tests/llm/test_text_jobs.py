@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from tidemark.llm import decontamination, language_id, line_dedup, lm_scoring, packing, sharding, simhash
+from tidemark.llm import decontamination, language_id, line_dedup, lm_scoring, packing, sharding, simhash, token_ids
 from tidemark.llm import substring_dedup, toxicity, vector_search
 from tidemark.llm.components import components
 from tidemark.llm.token_ids import WordEncoder
@@ -127,6 +127,17 @@ def test_token_ids_match_the_tokenizer(tokenizer):
         assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_full_encoder_keeps_the_words_it_met_first(tokenizer, monkeypatch):
+    monkeypatch.setattr(token_ids, "MAX_WORDS", 40)
+    encoder = WordEncoder(tokenizer)
+    encoder.encode([b"the common words"])
+    for i in range(9):
+        text = " ".join(f"rare{i}x{j}" for j in range(9))
+        (ids,) = encoder.encode([text.encode()])
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.ids) <= 40 and {"the", "common", "words"} <= {*encoder.ids}
+
+
 def test_packing_is_gapless_and_tight(spark, tokenizer):
     docs = _docs(spark, _texts(4, 60, 90) + ODD)
     rows = packing.pack(docs, tokenizer, size=256, with_ids=True).collect()

@@ -107,7 +107,7 @@ def pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int, with_ids: bo
             for at in range(0, len(batch), _TEXTS):
                 part = batch.slice(at, _TEXTS)
                 rows = []
-                for i, ids in enumerate(encoder.encode(part.column(1).cast(pa.binary()).to_pylist())):
+                for i, ids in enumerate(encoder.encode(part.column(1))):
                     ids += end
                     for n, start in enumerate(range(0, len(ids), 4 * size)):
                         cut = ids[start : start + 4 * size]

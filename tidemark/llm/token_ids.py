@@ -8,13 +8,17 @@ looking them up is several times faster than encoding whole texts.
 from __future__ import annotations
 
 import os
+from itertools import compress, islice
+from string import punctuation
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from tidemark.llm.words import words_of
+
 #: distinct words kept in memory by one worker
 MAX_WORDS = 1_000_000
-_ENDING = b".,!?;:"
 
 
 class WordEncoder:
@@ -35,7 +39,7 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
         self.is_end[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
-        self.ids: dict[bytes, bytes] = {}
+        self.ids: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -48,35 +52,44 @@ class WordEncoder:
             ends = ((np.flatnonzero(self.is_end[ids]) + 1) * 4).tolist()
             if len(ends) == len(run):
                 data = ids.tobytes()
-                self.ids.update(zip(map(str.encode, run), [data[a:b] for a, b in zip([0, *ends], ends)]))
+                self.ids.update(zip(run, [data[a:b] for a, b in zip([0, *ends], ends)]))
             else:
                 self._learn_whole(run)
 
     def _learn_whole(self, words: list[str]) -> None:
-        self.ids.update(zip(map(str.encode, words), (ids.tobytes() for ids in self._encode(words))))
+        self.ids.update(zip(words, (ids.tobytes() for ids in self._encode(words))))
 
-    def _learn(self, words: set[bytes]) -> None:
-        split, letters, whole = [], set(), []
-        for word in words:
-            stem = word.rstrip(_ENDING)
-            text = stem.decode()
-            if text.isalpha():
-                letters.add(text)
-                if stem != word:
-                    split.append((word, stem, word[len(stem) :]))
-            else:
-                whole.append(word.decode())
-        self._learn_letters([w for w in letters if w.encode() not in self.ids])
-        self._learn_whole(whole + [e.decode() for e in {e for _, _, e in split} - self.ids.keys()])
-        for word, stem, end in split:
-            self.ids[word] = self.ids[stem] + self.ids[end]
+    def _learn(self, words: list[str]) -> None:
+        """Letters and the ASCII punctuation after them are never joined, so each
+        is encoded alone."""
+        stems = [w.rstrip(punctuation) for w in words]
+        lettered = [*map(str.isalpha, stems)]
+        split = [(w, s) for w, s in zip(compress(words, lettered), compress(stems, lettered)) if w != s]
+        self._learn_letters([*{s for s in compress(stems, lettered) if s not in self.ids}])
+        whole = [w for w, a in zip(words, lettered) if not a]
+        endings = {w[len(s) :] for w, s in split}
+        self._learn_whole(whole + [e for e in endings if e not in self.ids])
+        for word, stem in split:
+            self.ids[word] = self.ids[stem] + self.ids[word[len(stem) :]]
 
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array | list[bytes | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; NULL is empty."""
-        split = [(t or b"").lower().split() for t in texts]
-        new = set().union(*split).difference(self.ids)
-        if len(self.ids) + len(new) > MAX_WORDS:
-            self.ids.clear()
-            new = set().union(*split)
-        self._learn(new)
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
+        if not isinstance(texts, pa.Array):
+            texts = pa.array(texts, pa.binary()).cast(pa.string())
+        words, sizes = words_of(texts)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = [*map(self.ids.get, distinct)]
+        if new := [i for i, f in enumerate(found) if f is None]:
+            if len(self.ids) + len(new) > MAX_WORDS:
+                # the words met first are mostly the common ones
+                self.ids = dict(islice(self.ids.items(), MAX_WORDS // 4))
+            unknown = [distinct[i] for i in new]
+            self._learn(unknown)
+            for i, word in zip(new, unknown):
+                found[i] = self.ids[word]
+        ids = pa.array(found, pa.large_binary()).take(coded.indices)
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[np.append(0, np.cumsum(sizes))].tolist() if len(ids) else [0] * (len(sizes) + 1)
+        data = memoryview(data or b"")
+        return [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
