@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -73,3 +74,15 @@ def test_codes_share_out_no_more_than_all_probability():
         for owner, ones, hashed in codes.bits(symbols, begins, np.zeros(3, np.int64)):
             total += np.exp(mixer.cost(ones, hashed)[owner == 2].sum())
     assert 0 < total <= 1 + 1e-5
+
+
+def test_codes_of_many_words_are_made_in_one_pass():
+    """Ten times the words take about ten times as long, not a hundred times."""
+
+    def seconds(n: int) -> float:
+        words, times = [b"w%d" % i for i in range(n)], [*range(n, 0, -1)]
+        begin = time.process_time()
+        lm_scoring.WordCodes(words, times, 10, 7, np.zeros((n, 1)))
+        return time.process_time() - begin
+
+    assert seconds(30_000) < 40 * min(seconds(3_000) for _ in range(3))

@@ -17,14 +17,15 @@ rare contexts would seem surer than they are.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.staging import written
+from tidemark.llm.words import words_of
 
 #: Slots of the hashed table of each context, for words' codes and for spellings.
 CODE_SLOTS, SPELLING_SLOTS = 1 << 20, 1 << 19
@@ -36,26 +37,32 @@ REACH = 3
 COMMON_WORDS, COMMON_TIMES = 100_000, 5
 #: Languages with counts of their own, the most common ones.
 LANGUAGES = 8
-#: Distinct words that a worker counts before it passes them on.
-_HELD = 500_000
+#: Counts of words by text part that a worker holds before it adds them up and passes them on.
+_HELD = 2_000_000
 #: Steps of how well a context is known, and counts that a worker passes on in one row.
 _STEPS, _BLOCK = 6, 1 << 14
 #: Words whose bits are predicted at once; few, so that their arrays stay in the processor's cache.
 _AT_ONCE = 4_000
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_MIX = np.uint32(0x85EBCA6B)
 
 
 def _folded(context: np.ndarray) -> np.ndarray:
     return (context ^ (context >> np.uint64(29)) ^ (context >> np.uint64(47))).astype(np.uint32)
 
 
-def _hashed(context: np.ndarray, node: np.ndarray) -> np.ndarray:
-    return (context + node * np.uint32(0x9E3779B1)) * np.uint32(0x85EBCA6B)
+def _node(node: np.ndarray) -> np.ndarray:
+    """A code's bits so far, to be added to a context times ``_MIX``."""
+    return node.astype(np.uint32) * np.uint32(0x9E3779B1) * _MIX
 
 
 def _place(table: np.ndarray, hashed: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Where ``table`` counts these bits: zeros and ones of a slot lie side by side."""
-    return (hashed >> np.uint32(33 - (len(table) // 2).bit_length())).astype(np.int64) * 2 + ones
+    at = hashed >> np.uint32(32 - (len(table) // 2).bit_length())
+    at |= np.uint32(1)
+    at -= np.uint32(1)
+    at += ones
+    return at.astype(np.intp)
 
 
 class BitMixer:
@@ -68,23 +75,34 @@ class BitMixer:
         self.counts, size = counts, len(counts)
         self.weights = np.full((size, _STEPS**2), 1 / size, np.float32) if weights is None else weights.astype(np.float32)
         self.trust = np.tile(np.eye(size) * 10, (_STEPS**2, 1, 1))
+        self.tables = None
 
     def __reduce__(self):
         """Travels to the workers compressed, as most counts are small."""
         return _unpacked, (zlib.compress(self.counts.tobytes(), 1), len(self.counts), self.weights)
 
+    def _known(self, left_out: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each place of the counts, the log-odds of its bit and the step of
+        how well its context is known. Made once, as there are more bits than places."""
+        if self.tables is None or self.tables[0] != left_out:
+            tables = []
+            for table in self.counts:
+                right = np.maximum(table - np.float32(left_out), 0)
+                wrong = table.reshape(-1, 2)[:, ::-1].ravel()
+                # the exponents of floating-point numbers are their logarithms, rounded down
+                step = np.minimum(((right + wrong + np.float32(1)).view(np.int32) >> 23) - 127, _STEPS - 1)
+                tables.append((np.log((right + np.float32(0.2)) / (wrong + np.float32(0.2))), step.astype(np.uint8)))
+            self.tables = left_out, tables
+        return self.tables[1]
+
     def _odds(self, ones: np.ndarray, hashed: list[np.ndarray], left_out: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Each predictor's log-odds for what the bit is, the gates, and the mixed log-odds."""
-        odds, known = [], []
-        for table, s in zip(self.counts, hashed):
-            at = _place(table, s, ones)
-            right, wrong = np.maximum(table.take(at) - np.float32(left_out), 0), table.take(at ^ 1)
-            odds.append(np.log((right + np.float32(0.2)) / (wrong + np.float32(0.2))))
-            known.append(right + wrong)
-        # the exponents of floating-point numbers are their logarithms, rounded down
-        steps = [np.minimum(((n + np.float32(1)).view(np.int32) >> 23) - 127, _STEPS - 1) for n in known[-2:]]
-        gate = steps[1] * _STEPS + steps[0]
-        return odds, gate, sum(x * w.take(gate) for x, w in zip(odds, self.weights))
+        tables = self._known(left_out)
+        places = [_place(table, s, ones) for table, s in zip(self.counts, hashed)]
+        odds = [x.take(at) for (x, _), at in zip(tables, places)]
+        steps = [step.take(at) for (_, step), at in zip(tables[-2:], places[-2:])]
+        gate = (steps[1] * np.uint8(_STEPS) + steps[0]).astype(np.intp)
+        return odds, gate, sum(x * w[gate] for x, w in zip(odds, self.weights))
 
     def learn(self, ones: np.ndarray, hashed: list[np.ndarray]) -> None:
         """Refine the weights by some bits that are part of the counts."""
@@ -155,41 +173,43 @@ def trained(rows: DataFrame, contexts: int, slots: int, bits) -> BitMixer:
     return BitMixer(counts, np.linalg.solve(found[:, :, :-1], found[:, :, -1:])[:, :, 0].T)
 
 
-def spelled(words: list[str]):
+def spelled(words: pa.Array):
     """The bits of words and of the space that ends each, by place in the byte."""
     pad = max(ORDERS)
-    coded = [w.encode() for w in words]
-    data = np.frombuffer(b"".join([b"\0" * pad + w + b" " for w in coded]), np.uint8).astype(np.uint64)
-    lengths = np.fromiter(map(len, coded), np.int64, len(coded)) + 1
-    owner = np.repeat(np.arange(len(coded)), lengths)
+    coded = pc.binary_join_element_wise(b"\0" * pad, words.cast(pa.binary()), b" ", b"")
+    ends = np.frombuffer(coded.buffers()[1], np.int32)[coded.offset : coded.offset + len(coded) + 1]
+    data = np.frombuffer(coded.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]].astype(np.uint64)
+    owner = np.repeat(np.arange(len(coded)), np.diff(ends) - pad)
     at = (owner + 1) * pad + np.arange(len(owner))
     contexts, value = [], np.zeros(len(at), np.uint64)
     for k in range(1, pad + 1):
         value = (value + data[at - k] + np.uint64(1)) * _SPREAD
         if k in ORDERS:
-            contexts.append(_folded(value))
+            contexts.append(_folded(value) * _MIX)
     byte = data[at].astype(np.uint32)
     for bit in range(8):
-        node = (byte | np.uint32(256)) >> np.uint32(8 - bit)
-        yield owner, (byte >> np.uint32(7 - bit) & np.uint32(1)).astype(np.int64), [_hashed(c, node) for c in contexts]
+        node = _node((byte | np.uint32(256)) >> np.uint32(8 - bit))
+        yield owner, byte >> np.uint32(7 - bit) & np.uint32(1), [c + node for c in contexts]
 
 
 def _spellings(batch):
-    words = batch.column(0).to_pylist()
-    for at in range(0, len(words), _AT_ONCE):
-        yield from spelled(words[at : at + _AT_ONCE])
+    for at in range(0, len(batch), _AT_ONCE):
+        yield from spelled(batch.column(0).slice(at, _AT_ONCE))
 
 
 class WordCodes:
     """Codes of the common words, of a text's end and of all other words."""
 
     def __init__(self, words: list[bytes], times: list[int], ends: int, others: int, leaning: np.ndarray):
-        self.words, self.end, self.other = words, len(words), len(words) + 1
+        self.words = pa.array(words, pa.binary()).cast(pa.string())
+        self.end, self.other = len(words), len(words) + 1
         #: the language that each word tells, or -1
         self.tells = np.append(np.where(leaning.max(axis=1) > np.log(1.5), leaning.argmax(axis=1), -1), [-1, -1]).astype(np.int32)
         self.unknown = leaning.shape[1]
         n = [*times, ends, others]
-        n = [max(t + 1, sum(n) >> 24) for t in n]  # no code is longer than 26 bits
+        least = sum(n) >> 24  # no code is longer than 26 bits
+        n = [max(t + 1, least) for t in n]
+        self.branches = None
         total, before = sum(n), 0
         self.lengths, self.codes = np.zeros(len(n), np.int64), np.zeros(len(n), np.uint32)
         for i in sorted(range(len(n)), key=lambda i: -n[i]):
@@ -198,22 +218,16 @@ class WordCodes:
             self.lengths[i], self.codes[i] = length, (before << length) // total
             before += n[i]
 
-    def read(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, list[tuple[int, bytes]]]:
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
         """Symbols of all texts one after another, where each text begins, and the
-        other words with their places."""
-        if not hasattr(self, "index"):
-            self.index = {w: i for i, w in enumerate(self.words)}
-        symbols, begins, others = [], [], []
-        for text in texts:
-            begins.append(len(symbols))
-            words = _words(text)
-            found = [*map(self.index.get, words)]
-            if None in found:
-                others += [(begins[-1] + i, words[i]) for i, s in enumerate(found) if s is None]
-                found = [self.other if s is None else s for s in found]
-            symbols += found
-            symbols.append(self.end)
-        return np.array(symbols, np.int64), np.array(begins, np.int64), others
+        places of the other words with these words."""
+        words, sizes = words_of(texts)
+        found = pc.index_in(words, value_set=self.words).fill_null(self.other).to_numpy()
+        places = np.arange(len(words)) + np.repeat(np.arange(len(sizes)), sizes)  # each text before has an end
+        symbols = np.full(len(words) + len(sizes), self.end, np.int64)
+        symbols[places] = found
+        others = found == self.other
+        return symbols, np.cumsum(sizes + 1) - sizes - 1, places[others], words.filter(pa.array(others))
 
     def languages(self, symbols: np.ndarray, begins: np.ndarray) -> np.ndarray:
         """At each word the language that the last telling word before it in the text tells."""
@@ -231,44 +245,58 @@ class WordCodes:
         earlier[begins] = start
         one = (before + np.uint64(1)) * _SPREAD
         two = (one ^ (one >> np.uint64(31))) + (earlier + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F)
-        contexts = [_folded(c) for c in ((languages.astype(np.uint64) + np.uint64(1)) * _SPREAD, one, two * _SPREAD)]
+        contexts = [_folded(c) * _MIX for c in ((languages.astype(np.uint64) + np.uint64(1)) * _SPREAD, one, two * _SPREAD)]
+        firsts, all_ones, nodes = self._branches()
         for at in range(0, len(symbols), _AT_ONCE):
             part = symbols[at : at + _AT_ONCE]
             lengths = self.lengths[part]
             owner = np.repeat(np.arange(len(part)), lengths)
-            left = (np.repeat(np.cumsum(lengths), lengths) - np.arange(len(owner))).astype(np.uint32)  # bits to the code's end
-            code = (self.codes[part] | np.uint32(1) << lengths.astype(np.uint32)).take(owner)
-            ones = (code >> (left - np.uint32(1)) & np.uint32(1)).astype(np.int64)
-            yield owner + at, ones, [_hashed(c[at : at + _AT_ONCE].take(owner), code >> left) for c in contexts]
-
-
-def _words(text: bytes | None) -> list[bytes]:
-    return (text or b"").lower().split()
+            branch = np.repeat(firsts[part] - np.cumsum(lengths) + lengths, lengths) + np.arange(len(owner))
+            node = nodes.take(branch)
+            yield owner + at, all_ones.take(branch), [c[at : at + _AT_ONCE].take(owner) + node for c in contexts]
+
+    def _branches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each symbol's bits begin in a list of all symbols' bits; these
+        bits; and the nodes of the code tree that they leave."""
+        if self.branches is None:
+            ends = np.cumsum(self.lengths)
+            left = (np.repeat(ends, self.lengths) - np.arange(ends[-1])).astype(np.uint32)  # bits to the code's end
+            code = np.repeat(self.codes | np.uint32(1) << self.lengths.astype(np.uint32), self.lengths)
+            self.branches = ends - self.lengths, code >> (left - np.uint32(1)) & np.uint32(1), _node(code >> left)
+        return self.branches
+
+
+def _parts(batch):
+    """A batch in parts of few texts."""
+    for at in range(0, len(batch), 500):
+        yield batch.slice(at, 500)
 
 
-def _texts(batch, column: int):
-    """Parts of a batch with their texts as bytes."""
-    for at in range(0, len(batch), 500):
-        part = batch.slice(at, 500)
-        yield part, part.column(column).cast(pa.binary()).to_pylist()
+def _tallied(**columns) -> pa.Table:
+    """Distinct rows and, as ``count_all``, how often each occurs."""
+    return pa.table(columns).group_by([*columns], use_threads=False).aggregate([([], "count_all")])
 
 
 def _counts(batches):
     """Words with their counts by language; words kept from learning count 0."""
-    seen: dict[int, Counter] = {}
+    held: list[pa.Table] = []
 
     def rows():
-        for gate, words in seen.items():
-            n = np.fromiter(words.values(), np.int64, len(words)) * (gate >= 0)
-            columns = [pa.array([*words], pa.binary()).cast(pa.string()), pa.array(np.full(len(words), gate, np.int32)), pa.array(n)]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "gate", "n"])
-        seen.clear()
+        if held:
+            sums = pa.concat_tables(held).group_by(["word", "gate"], use_threads=False).aggregate([("count_all", "sum")])
+            # one language after another: the weights of spellings depend on the words' order
+            met = pc.index_in(sums.column("gate"), value_set=sums.column("gate").unique()).to_numpy()
+            sums = sums.take(pa.array(np.argsort(met, kind="stable")))
+            n = sums.column("count_all_sum").to_numpy() * (sums.column("gate").to_numpy() >= 0)
+            yield from pa.table({"word": sums.column("word"), "gate": sums.column("gate"), "n": n}).to_batches(100_000)
+        held.clear()
 
     for batch in batches:
-        for text, gate in zip(batch.column(0).cast(pa.binary()), batch.column(1).to_pylist()):
-            seen.setdefault(gate, Counter()).update(_words(text.as_py()))
-        if sum(map(len, seen.values())) > _HELD:
-            yield from rows()
+        for part in _parts(batch):
+            words, sizes = words_of(part.column(0))
+            held.append(_tallied(word=words, gate=np.repeat(part.column(1).to_numpy(), sizes)))
+            if sum(map(len, held)) > _HELD:
+                yield from rows()
     yield from rows()
 
 
@@ -311,8 +339,8 @@ def score(docs: DataFrame) -> DataFrame:
     plain[codes.other] = 0
 
     def coded(batch):
-        for _, texts in _texts(batch, 0):
-            symbols, begins, _ = codes.read(texts)
+        for part in _parts(batch):
+            symbols, begins, *_ = codes.read(part.column(0))
             yield from codes.bits(symbols, begins, codes.languages(symbols, begins))
 
     words = trained(docs.where(learn).select("text"), REACH, CODE_SLOTS, coded)
@@ -328,14 +356,16 @@ def score(docs: DataFrame) -> DataFrame:
                 part = batch.slice(at, _AT_ONCE)
                 n = np.column_stack([part.column(g).to_numpy() for g in gates])
                 every, bits = n.sum(axis=1), np.zeros(len(part))
-                for owner, ones, hashed in spelled(part.column("word").to_pylist()):
+                for owner, ones, hashed in spelled(part.column("word")):
                     bits += np.bincount(owner, spelling.cost(ones, hashed), len(part))
                 overall = (every / max(1, rare.sum()))[:, None]
                 counted = np.where(rare > 0, 0.9 * n / np.maximum(rare, 1) + 0.1 * overall, overall)
                 counted = np.log((1 - novel) * np.column_stack([counted, overall]) + 1e-300)
                 costs = np.logaddexp(counted, np.log(novel) + bits[:, None])
                 columns = [part.column("word"), pa.array(np.log10((every + 0.1) / smooth)), pa.array((every > 0) * 1.0)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(list(costs), pa.list_(pa.float64()))], ["word", "base", "known", "costs"])
+                ends_at = np.arange(len(part) + 1, dtype=np.int32) * costs.shape[1]
+                columns.append(pa.ListArray.from_arrays(ends_at, costs.ravel()))
+                yield pa.RecordBatch.from_arrays(columns, ["word", "base", "known", "costs"])
 
     prices = vocabulary.mapInArrow(priced, fields)
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -344,26 +374,25 @@ def score(docs: DataFrame) -> DataFrame:
     def read(batches):
         """Per text the costs of its codes, and its other words to be joined."""
         for batch in batches:
-            for part, texts in _texts(batch, 1):
-                symbols, begins, others = codes.read(texts)
+            for part in _parts(batch):
+                symbols, begins, places, others = codes.read(part.column(1))
                 languages = codes.languages(symbols, begins)
                 cost = np.zeros(len(symbols))
                 for owner, ones, hashed in codes.bits(symbols, begins, languages):
-                    cost += np.bincount(owner, words.cost(ones, hashed), len(symbols))
-                if not len(begins):
-                    continue
+                    first, last = owner[0], owner[-1] + 1
+                    cost[first:last] = np.bincount(owner - first, words.cost(ones, hashed), last - first)
                 sizes = np.diff(np.append(begins, len(symbols)))
                 known = (symbols < codes.end) | ((symbols == codes.end) & (ends > 0))
                 sums = [np.add.reduceat(v, begins) for v in (plain[symbols], known.astype(float), cost)]
-                size = pa.array([len(t or b"") for t in texts], pa.int64())
+                size = pc.binary_length(part.column(1)).fill_null(0).cast(pa.int64())
                 none = [pa.nulls(len(part), pa.string()), pa.nulls(len(part), pa.int32())]
                 yield pa.RecordBatch.from_arrays([part.column(0), *none, size, pa.array(sizes.astype(float)), *map(pa.array, sums)], columns)
                 who = np.repeat(np.arange(len(begins)), sizes)
-                counted = Counter((int(who[at]), word, int(languages[at])) for at, word in others)
-                whose, which, language = zip(*counted) if counted else ((), (), ())
-                rows = [part.column(0).take(pa.array(whose, pa.int32())), pa.array(which, pa.binary()).cast(pa.string())]
-                rows += [pa.array(language, pa.int32()), pa.array([*counted.values()], pa.int64())]
-                yield pa.RecordBatch.from_arrays([*rows, *[pa.nulls(len(counted), pa.float64())] * 4], columns)
+                counted = _tallied(who=who[places], word=others, language=languages[places].astype(np.int32)).combine_chunks()
+                for found in counted.to_batches():
+                    whose, word, language, n = found.columns
+                    rows = [part.column(0).take(whose), word, language, n]
+                    yield pa.RecordBatch.from_arrays([*rows, *[pa.nulls(len(found), pa.float64())] * 4], columns)
 
     layout = f"doc_id {kind}, word string, language int, n bigint, tokens double, base double, known double, mixed double"
     parts = written(docs.select("doc_id", "text").mapInArrow(read, layout), "text-costs")
