@@ -2,9 +2,12 @@
 
 import math
 import random
+import subprocess
+import sys
 import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 
@@ -86,3 +89,32 @@ def test_codes_of_many_words_are_made_in_one_pass():
         return time.process_time() - begin
 
     assert seconds(30_000) < 40 * min(seconds(3_000) for _ in range(3))
+
+
+#: Counts made-up words as a worker does, then prints the MB that the process still holds more than before.
+_COUNTING = """
+import resource
+import numpy as np, pyarrow as pa
+from tidemark.llm import lm_scoring
+
+def resident():
+    return int(open("/proc/self/statm").read().split()[1]) * resource.getpagesize() / 1e6
+
+def batches():
+    rng = np.random.default_rng(1)
+    for _ in range(4):
+        texts = [" ".join(map(str, rng.integers(0, 10**9, 200))) for _ in range(1000)]
+        yield pa.RecordBatch.from_pydict({"text": texts, "gate": np.zeros(1000, np.int32)})
+
+for _ in lm_scoring._counts([next(batches())]):
+    pass
+before = resident()
+words = sum(len(found) for found in lm_scoring._counts(batches()))
+print(words, resident() - before)
+"""
+
+
+def test_a_worker_gives_memory_back_after_counting():
+    ran = subprocess.run([sys.executable, "-c", _COUNTING], cwd=Path(__file__).parents[2], capture_output=True, text=True, check=True)
+    words, kept = map(float, ran.stdout.split())
+    assert words > 790_000 and kept < 50

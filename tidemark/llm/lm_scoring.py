@@ -87,11 +87,15 @@ class BitMixer:
         if self.tables is None or self.tables[0] != left_out:
             tables = []
             for table in self.counts:
-                right = np.maximum(table - np.float32(left_out), 0)
-                wrong = table.reshape(-1, 2)[:, ::-1].ravel()
-                # the exponents of floating-point numbers are their logarithms, rounded down
-                step = np.minimum(((right + wrong + np.float32(1)).view(np.int32) >> 23) - 127, _STEPS - 1)
-                tables.append((np.log((right + np.float32(0.2)) / (wrong + np.float32(0.2))), step.astype(np.uint8)))
+                odds, steps = np.empty(len(table), np.float32), np.empty(len(table), np.uint8)
+                for at in range(0, len(table), _BLOCK):
+                    block = table[at : at + _BLOCK]
+                    right = np.maximum(block - np.float32(left_out), 0)
+                    wrong = block.reshape(-1, 2)[:, ::-1].ravel()
+                    # the exponents of floating-point numbers are their logarithms, rounded down
+                    steps[at : at + _BLOCK] = np.minimum(((right + wrong + np.float32(1)).view(np.int32) >> 23) - 127, _STEPS - 1)
+                    odds[at : at + _BLOCK] = np.log((right + np.float32(0.2)) / (wrong + np.float32(0.2)))
+                tables.append((odds, steps))
             self.tables = left_out, tables
         return self.tables[1]
 
@@ -266,10 +270,17 @@ class WordCodes:
         return self.branches
 
 
+def _give_back() -> None:
+    """Return freed memory to the system. Arrow keeps it otherwise, and a worker
+    that goes on to other tasks would hold the most that any of them took."""
+    pa.default_memory_pool().release_unused()
+
+
 def _parts(batch):
     """A batch in parts of few texts."""
     for at in range(0, len(batch), 500):
         yield batch.slice(at, 500)
+    _give_back()
 
 
 def _tallied(**columns) -> pa.Table:
@@ -284,12 +295,12 @@ def _counts(batches):
     def rows():
         if held:
             sums = pa.concat_tables(held).group_by(["word", "gate"], use_threads=False).aggregate([("count_all", "sum")])
+            held.clear()
             # one language after another: the weights of spellings depend on the words' order
             met = pc.index_in(sums.column("gate"), value_set=sums.column("gate").unique()).to_numpy()
             sums = sums.take(pa.array(np.argsort(met, kind="stable")))
             n = sums.column("count_all_sum").to_numpy() * (sums.column("gate").to_numpy() >= 0)
             yield from pa.table({"word": sums.column("word"), "gate": sums.column("gate"), "n": n}).to_batches(100_000)
-        held.clear()
 
     for batch in batches:
         for part in _parts(batch):
@@ -298,6 +309,7 @@ def _counts(batches):
             if sum(map(len, held)) > _HELD:
                 yield from rows()
     yield from rows()
+    _give_back()
 
 
 def score(docs: DataFrame) -> DataFrame:
